@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are broadcast; beyond it the join is
+# left to a shuffle (sort-merge, or whatever adaptive execution picks).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only if it has at most `max_rows` rows.
+
+    The check reads at most `max_rows + 1` rows, so it stays cheap however
+    large the table turns out to be."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
