@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import fleet, silver, tracks
+from transitlake.functions import shift_of_day
+from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
+from transitlake.operators import silver, spatial, tracks
+from transitlake.plans import landing, layout, map_layers, registry_job, silver_jobs
+from transitlake.plans.workspace import run_folder
+from transitlake.sources import gtfs as gtfs_io
 from transitlake.sources.bronze import read_bronze_table
-from transitlake.sources.registry import read_registry
-from transitlake.sources.tables import table_path
+from transitlake.sources.payloads import read_payloads
+from transitlake.sources.registry import read_line_pages, read_registry
+from transitlake.sources.tables import table_glob, table_path
+from transitlake.streaming import bronze_stream, silver_stream, views
 
 # Default report parameters: one evening of one line and one vehicle.
 REPORT_DATE = "2024-04-10"
@@ -42,6 +49,30 @@ def positions(spark: SparkSession, root: str) -> DataFrame:
     return silver.vehicle_positions(bronze(spark, root), registry(spark, root))
 
 
+def routes(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs_io.read_routes(spark, table_path(root, "gtfs_routes"), fmt="parquet")
+
+
+def trips(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs_io.read_trips(spark, table_path(root, "gtfs_trips"), fmt="parquet")
+
+
+def raw_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs_io.read_shapes_raw(spark, table_path(root, "gtfs_shapes"), fmt="parquet")
+
+
+def shapes(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs_io.type_shapes(raw_shapes(spark, root))
+
+
+def pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_line_pages(spark, table_path(root, "line_pages"))
+
+
+def payloads(spark: SparkSession, root: str) -> DataFrame:
+    return read_payloads(spark, table_path(root, "feed_payloads"))
+
+
 # ---- silver -----------------------------------------------------------------
 
 def flatten_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -216,3 +247,303 @@ def distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:
 def filter_track(spark: SparkSession, root: str, vehicle_id: int = REPORT_VEHICLE,
                  date: str = REPORT_DATE, shift: str = REPORT_SHIFT) -> DataFrame:
     return tracks.filter_track(positions(spark, root), vehicle_id, date, shift)
+
+
+def approx_distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct vehicles per date and area (HyperLogLog++, 1% relative error)."""
+    return (positions(spark, root).groupBy("service_date", "area_code")
+            .agg(F.approx_count_distinct("vehicle_id", rsd=0.01).alias("vehicles")))
+
+
+def approx_step_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of step length per date and line."""
+    steps = tracks.step_distance(positions(spark, root)).where(
+        (F.col("seq") > 1) & F.col("step_km").isNotNull())
+    q = F.percentile_approx("step_km", [0.5, 0.95], 10000)
+    return (steps.groupBy("service_date", "line_code").agg(F.count(F.lit(1)).alias("steps"), q.alias("q"))
+            .select("service_date", "line_code", "steps", F.col("q")[0].alias("p50_km"),
+                    F.col("q")[1].alias("p95_km")))
+
+
+def vehicles_in_service(spark: SparkSession, root: str) -> DataFrame:
+    return (positions(spark, root).withColumn("shift", shift_of_day("api_time"))
+            .groupBy("service_date", "shift", "line_code")
+            .agg(F.countDistinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("observations")))
+
+
+def position_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.position_heatmap(positions(spark, root))
+
+
+def bus_bunching(spark: SparkSession, root: str, max_km: float = 0.2) -> DataFrame:
+    return spatial.bus_bunching(positions(spark, root), max_km)
+
+
+def off_route_positions(spark: SparkSession, root: str, max_km: float = 0.3) -> DataFrame:
+    geometry = gtfs.route_geometry(trips(spark, root), shapes(spark, root))
+    return spatial.off_route_positions(positions(spark, root), geometry, max_km)
+
+
+def depot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.depot_clusters(positions(spark, root))
+
+
+def line_vehicle_components(spark: SparkSession, root: str) -> DataFrame:
+    """Lines linked by sharing a vehicle on a date, grouped into components.
+    Lines and vehicle-days form a bipartite graph, so no line pairs are listed."""
+    pos = positions(spark, root).where(F.col("line_code").isNotNull())
+    lines = pos.select("line_code").distinct()
+    uses = (pos.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull())
+            .select(F.concat(F.lit("l:"), "line_code").alias("src"),
+                    F.concat(F.lit("v:"), F.col("vehicle_id").cast("string"), F.lit("@"),
+                             F.col("service_date").cast("string")).alias("dst")).distinct())
+    line_nodes = lines.select(F.concat(F.lit("l:"), "line_code").alias("id"))
+    nodes = line_nodes.unionByName(uses.select(F.col("dst").alias("id")).distinct()).withColumn("label", F.col("id"))
+    comp = graph.connected_components(nodes, uses)
+    of_lines = (comp.where(F.col("id").startswith("l:"))
+                .select(F.expr("substring(id, 3)").alias("line_code"),
+                        F.expr("substring(component, 3)").alias("component")))
+    sizes = of_lines.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return of_lines.join(sizes, "component").select("line_code", "component", "size")
+
+
+def fleet_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.fleet_forecast(activity(spark, root))
+
+
+# ---- quality ----------------------------------------------------------------
+
+def polls_by_shift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.polls_by_shift(bronze(spark, root))
+
+
+def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return quality.scan_snapshots(bronze(spark, root))
+
+
+def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_quality(bronze(spark, root))
+
+
+def payload_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payload_quality(payloads(spark, root))
+
+
+def reported_vs_listed(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reported_vs_listed(bronze(spark, root))
+
+
+def stale_positions(spark: SparkSession, root: str, max_minutes: int = 4) -> DataFrame:
+    return quality.stale_positions(positions(spark, root), max_minutes)
+
+
+def missed_polls(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missed_polls(bronze(spark, root))
+
+
+def quarantine_bad_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean and quarantined positions apart and returns the quarantined."""
+    out = run_folder(spark, "quarantine_bad_positions")
+    pos = positions(spark, root).withColumn("reason", quality.quarantine_reason()).checkpoint()
+    pos.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
+    pos.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantined")
+    return quality.quarantine_bad_positions(spark.read.parquet(f"{out}/quarantined").drop("reason"))
+
+
+def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return registry_ops.registry_conflicts(registry(spark, root))
+
+
+def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return registry_ops.registry_coverage(quality.registry_feed_lines(bronze(spark, root)), registry(spark, root))
+
+
+def dedupe_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Writes deduplicated bronze as JSON lines and returns what it reads back as."""
+    out = run_folder(spark, "dedupe_bronze")
+    landing.write_dedupe_bronze(bronze(spark, root), out)
+    back = landing.read_landed(spark, out)
+    return back.select("doc", "extract_date")
+
+
+# ---- schedule and registry --------------------------------------------------
+
+def route_lookup(spark: SparkSession, root: str, line_code: str = REPORT_LINE) -> DataFrame:
+    return gtfs.route_lookup(routes(spark, root), line_code)
+
+
+def route_geometry(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs.route_geometry(trips(spark, root), shapes(spark, root))
+
+
+def shape_segments(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs.shape_segments(trips(spark, root), shapes(spark, root))
+
+
+def route_length(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs.route_length(shapes(spark, root))
+
+
+def shape_quality(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_shapes(spark, root)
+    return gtfs.shape_quality(raw, gtfs_io.type_shapes(raw))
+
+
+def load_gtfs_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return shapes(spark, root)
+
+
+def pending_routes(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs.pending_routes(routes(spark, root), registry(spark, root))
+
+
+def track_route(spark: SparkSession, root: str) -> DataFrame:
+    return gtfs.track_route(tracks.track_line(positions(spark, root)), routes(spark, root))
+
+
+def extract_line_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return registry_ops.extract_line_attributes(pages(spark, root))
+
+
+def build_registry(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "build_registry")
+    return registry_job.build_registry(routes(spark, root), registry(spark, root), pages(spark, root),
+                                       f"{out}/registry", f"{out}/failed")
+
+
+def vehicle_map_layers(spark: SparkSession, root: str, date: str = REPORT_DATE, shift: str = REPORT_SHIFT,
+                       vehicle_id: int | None = None) -> DataFrame:
+    return map_layers.vehicle_map_layers(positions(spark, root), routes(spark, root), trips(spark, root),
+                                         shapes(spark, root), date, shift, vehicle_id)
+
+
+# ---- writing jobs -----------------------------------------------------------
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild both silver tables from the bronze table; returns line activity read back."""
+    out = run_folder(spark, "bronze_to_silver")
+    run = silver_jobs.build_silver(bronze(spark, root), registry(spark, root),
+                                   f"{out}/line_activity", f"{out}/vehicle_positions")
+    return silver_jobs.read_activity(spark, run.activity_root)
+
+
+def reprocess_late_day(spark: SparkSession, root: str, folder: str = REPORT_FOLDER) -> DataFrame:
+    """Rebuild the dates that documents of one landing folder touch; returns
+    their line activity read back."""
+    out = run_folder(spark, "reprocess_late_day")
+    run = silver_jobs.reprocess_late_day(bronze(spark, root), registry(spark, root), folder,
+                                         f"{out}/line_activity", f"{out}/vehicle_positions")
+    act = silver_jobs.read_activity(spark, run.activity_root)
+    return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
+
+
+def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land every payload that is a JSON object; returns the landed lines read back."""
+    out = run_folder(spark, "land_snapshots")
+    landing.land_snapshots(spark, payloads(spark, root), out, idempotent=False)
+    return landing.read_landed(spark, out)
+
+
+def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The five-minute refresh: land new payloads next to the landed bronze,
+    then rebuild silver for the dates they touch; returns those dates' activity."""
+    out = run_folder(spark, "feed_to_silver")
+    landed_root = f"{out}/bronze"
+    new = landing.land_snapshots(spark, payloads(spark, root), landed_root)
+    touched = silver_jobs.dates_of(new.select("extract_date", "doc"))
+    whole = bronze(spark, root).unionByName(landing.read_landed(spark, landed_root).select("extract_date", "doc"))
+    run = silver_jobs.rebuild_dates(whole, registry(spark, root), touched,
+                                    f"{out}/line_activity", f"{out}/vehicle_positions")
+    if not touched:
+        return silver.line_activity(bronze(spark, root), registry(spark, root)).limit(0)
+    act = silver_jobs.read_activity(spark, run.activity_root)
+    return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in touched]))
+
+
+def write_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Write both silver tables in the year/month/day/shift layout; returns activity read back."""
+    out = run_folder(spark, "write_hierarchy")
+    layout.write_hierarchy(activity(spark, root), positions(spark, root), f"{out}/line_activity",
+                           f"{out}/vehicle_positions")
+    return layout.read_hierarchy_activity(spark, f"{out}/line_activity")
+
+
+def union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Line activity built per landing folder, then combined by column name."""
+    b = bronze(spark, root)
+    reg = registry(spark, root)
+    folders = [r[0] for r in b.select("extract_date").distinct().orderBy("extract_date").collect()]
+    return silver.union_all([silver.line_activity(b.where(F.col("extract_date") == F.lit(f)), reg)
+                             for f in folders])
+
+
+# ---- streaming --------------------------------------------------------------
+
+def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the payload table through the streaming job; returns the landed lines."""
+    out = run_folder(spark, "stream_bronze")
+    q = bronze_stream.stream_bronze(spark, table_glob(root, "feed_payloads"), f"{out}/bronze", f"{out}/checkpoint",
+                                    base_path=root)
+    q.awaitTermination()
+    return bronze_stream.read_stream_bronze(spark, f"{out}/bronze")
+
+
+def _run_stream_silver(spark: SparkSession, root: str, out: str) -> None:
+    qs = silver_stream.stream_silver(spark, table_glob(root, "bronze_snapshots"), registry(spark, root),
+                                     f"{out}/line_activity", f"{out}/vehicle_positions", f"{out}/checkpoints",
+                                     base_path=root)
+    for q in qs:
+        q.awaitTermination()
+
+
+def stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Run both silver streams over the bronze table; returns streamed line activity."""
+    out = run_folder(spark, "stream_silver")
+    _run_stream_silver(spark, root, out)
+    return silver_jobs.read_activity(spark, f"{out}/line_activity")
+
+
+def stream_fleet_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver streams, then the 15-minute window stream over streamed activity."""
+    out = run_folder(spark, "stream_fleet_windows")
+    _run_stream_silver(spark, root, out)
+    views.stream_fleet_windows(spark, f"{out}/line_activity", f"{out}/windows",
+                               f"{out}/checkpoints/windows").awaitTermination()
+    return views.fleet_windows(spark, f"{out}/windows")
+
+
+def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Silver streams, then the latest-position upsert stream over streamed positions."""
+    out = run_folder(spark, "stream_latest_positions")
+    _run_stream_silver(spark, root, out)
+    views.stream_latest_positions(spark, f"{out}/vehicle_positions", f"{out}/latest",
+                                  f"{out}/checkpoints/latest").awaitTermination()
+    return views.latest_positions(spark, f"{out}/latest")
+
+
+def scan_registry_uri(spark: SparkSession, root: str) -> DataFrame:
+    """Write the registry as headerless CSV to a URI in the shared folder and read it back with inference."""
+    from transitlake.sources.registry import read_csv_uri
+    out = run_folder(spark, "scan_registry_uri")
+    uri = out if "://" in out else f"file://{out}"
+    registry(spark, root).write.option("header", False).csv(uri)
+    return read_csv_uri(spark, uri, header=False, infer_schema=True)
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per service date: observations, activity rows, lines,
+    vehicles, positions and kilometres."""
+    zero = F.lit(0).cast("bigint")
+    act = (activity(spark, root).where(F.col("service_date").isNotNull()).groupBy("service_date")
+           .agg(fleet.observations_or_zero().alias("observations"), F.count(F.lit(1)).alias("activity_rows"),
+                F.countDistinct("line_code").alias("lines")))
+    pos = positions(spark, root)
+    per_pos = (pos.where(F.col("service_date").isNotNull()).groupBy("service_date")
+               .agg(F.countDistinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("positions")))
+    km = tracks.track_distance(pos).groupBy("service_date").agg(F.sum("distance_km").alias("distance_km"))
+    return (act.join(per_pos, "service_date", "full_outer").join(km, "service_date", "left")
+            .select("service_date", F.coalesce("observations", zero).alias("observations"),
+                    F.coalesce("activity_rows", zero).alias("activity_rows"),
+                    F.coalesce("lines", zero).alias("lines"), F.coalesce("vehicles", zero).alias("vehicles"),
+                    F.coalesce("positions", zero).alias("positions"),
+                    F.coalesce("distance_km", F.lit(0.0)).alias("distance_km")))

@@ -120,3 +120,15 @@ def sort_positions(positions: DataFrame) -> DataFrame:
 def drop_helper_columns(df: DataFrame, names=("_c0", "_c1", "LINHA")) -> DataFrame:
     """Drop CSV index columns and a duplicated join key; absent names are ignored."""
     return df.drop(*names)
+
+
+def union_all(dfs) -> DataFrame:
+    """Concatenate datasets, matching columns by name and keeping duplicates.
+    An empty list is an error."""
+    dfs = list(dfs)
+    if not dfs:
+        raise ValueError("union_all needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

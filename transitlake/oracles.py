@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw
+tables registered as views under their own names. Tests compare each job
+with its SQL."""
+
+ORACLE_SQL: dict[str, str] = {}
