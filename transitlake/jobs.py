@@ -468,15 +468,6 @@ def write_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return layout.read_hierarchy_activity(spark, f"{out}/line_activity")
 
 
-def union_all(spark: SparkSession, root: str) -> DataFrame:
-    """Line activity built per landing folder, then combined by column name."""
-    b = bronze(spark, root)
-    reg = registry(spark, root)
-    folders = [r[0] for r in b.select("extract_date").distinct().orderBy("extract_date").collect()]
-    return silver.union_all([silver.line_activity(b.where(F.col("extract_date") == F.lit(f)), reg)
-                             for f in folders])
-
-
 # ---- streaming --------------------------------------------------------------
 
 def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -521,15 +512,6 @@ def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     return views.latest_positions(spark, f"{out}/latest")
 
 
-def scan_registry_uri(spark: SparkSession, root: str) -> DataFrame:
-    """Write the registry as headerless CSV to a URI in the shared folder and read it back with inference."""
-    from transitlake.sources.registry import read_csv_uri
-    out = run_folder(spark, "scan_registry_uri")
-    uri = out if "://" in out else f"file://{out}"
-    registry(spark, root).write.option("header", False).csv(uri)
-    return read_csv_uri(spark, uri, header=False, infer_schema=True)
-
-
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per service date: observations, activity rows, lines,
     vehicles, positions and kilometres."""

@@ -16,6 +16,9 @@ from transitlake.functions import haversine_km, iso_instant, shift_of_day
 
 TRACK_KEY = ["vehicle_id", "service_date", "shift"]
 TRACK_ORDER = ["polled_at", "captured_at", "line_id", "latitude", "longitude"]
+# Rows equal in track order differ only when a line is registered twice; these
+# columns order such rows so that which one carries the step is deterministic.
+TIE_BREAK = ["area_code", "consortium", "company"]
 
 
 def _order(cols=TRACK_ORDER) -> list[Column]:
@@ -30,7 +33,7 @@ def track_points_of(positions: DataFrame) -> DataFrame:
 
 
 def track_window() -> Window:
-    return Window.partitionBy(*TRACK_KEY).orderBy(*_order())
+    return Window.partitionBy(*TRACK_KEY).orderBy(*_order(TRACK_ORDER + TIE_BREAK))
 
 
 def with_steps(points: DataFrame) -> DataFrame:
