@@ -10,7 +10,6 @@ Spark's VARIANT type, so every field, number and non-ASCII character is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from transitlake.functions import local_stamp
@@ -40,7 +39,8 @@ def write_bronze_lines(landed: DataFrame, root: str) -> None:
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines read back as (extract_date, data_extracao, doc)."""
     raw = spark.read.text(root)
-    return raw.select(F.col("extract_date").cast("string").alias("extract_date"),
+    folder = F.col("extract_date") if "extract_date" in raw.columns else F.lit(None)
+    return raw.select(folder.cast("string").alias("extract_date"),
                       F.get_json_object("value", "$.data_extracao").alias("data_extracao"),
                       F.col("value").alias("doc"))
 
@@ -66,14 +66,9 @@ def not_yet_landed(stamped: DataFrame, landed: DataFrame | None) -> DataFrame:
             .drop("_copy"))
 
 
-def landed_in_folders(spark: SparkSession, root: str, folders) -> DataFrame | None:
-    """Lines already landed under `root` in the given extract_date folders, or
-    None when nothing has been landed there yet."""
-    try:
-        landed = read_landed(spark, root)
-    except AnalysisException:
-        return None
-    return landed.where(F.col("extract_date").isin(list(folders)))
+def landed_in_folders(spark: SparkSession, root: str, folders) -> DataFrame:
+    """Lines already landed under `root` in the given extract_date folders."""
+    return read_landed(spark, root).where(F.col("extract_date").isin(list(folders)))
 
 
 def land_snapshots(spark: SparkSession, payloads: DataFrame, root: str, zone: str = SAO_PAULO,
@@ -82,6 +77,8 @@ def land_snapshots(spark: SparkSession, payloads: DataFrame, root: str, zone: st
     landed. With `idempotent`, payloads already landed under `root` are not
     landed again."""
     stamped = stamp_payloads(payloads, zone)
+    # an empty bronze root to compare with, unless one exists
+    spark.createDataFrame([], "value string").write.mode("ignore").text(root)
     if idempotent:
         stamped = stamped.checkpoint()
         folders = [r[0] for r in stamped.select("extract_date").distinct().collect()]

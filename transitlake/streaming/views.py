@@ -11,20 +11,26 @@ row by a total order, which is idempotent.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake.schemas import LINE_ACTIVITY, VEHICLE_POSITIONS
 from transitlake.operators.tracks import TRACK_ORDER
 
 LATEST_COLUMNS = ["vehicle_id", "polled_at", "captured_at", "line_code", "latitude", "longitude"]
+# The stored table also keeps line_id, which the order of reports needs.
+_STORED = LATEST_COLUMNS + ["line_id"]
+LATEST_TABLE = T.StructType([VEHICLE_POSITIONS[c] for c in _STORED] + [T.StructField("bucket", T.IntegerType())])
 
 
-def silver_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+def silver_stream(spark: SparkSession, root: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A silver table written by a streaming sink, read as a stream."""
     schema = LINE_ACTIVITY if table == "line_activity" else VEHICLE_POSITIONS
-    return spark.readStream.schema(schema).parquet(root)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(root)
 
 
 def window_partials(activity: DataFrame, minutes: int = 15) -> DataFrame:
@@ -38,14 +44,16 @@ def window_partials(activity: DataFrame, minutes: int = 15) -> DataFrame:
 
 
 def stream_fleet_windows(spark: SparkSession, activity_root: str, partials_root: str, checkpoint: str,
-                         minutes: int = 15, available_now: bool = True, processing_time: str = "5 minutes"):
+                         minutes: int = 15, available_now: bool = True, processing_time: str = "5 minutes",
+                         files_per_trigger: int | None = None):
     """Start the windowed-count stream over streamed line activity."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (window_partials(batch, minutes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(partials_root))
 
-    w = (silver_stream(spark, activity_root, "line_activity").writeStream.foreachBatch(write_batch)
+    w = (silver_stream(spark, activity_root, "line_activity", files_per_trigger).writeStream
+         .foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
@@ -62,9 +70,9 @@ def fleet_windows(spark: SparkSession, partials_root: str) -> DataFrame:
 
 def _latest(df: DataFrame) -> DataFrame:
     order = F.struct(*[F.col(c) for c in TRACK_ORDER])
-    last = F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS[1:]]), order)
+    last = F.max_by(F.struct(*[F.col(c) for c in _STORED[1:]]), order)
     return (df.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(last.alias("p"))
-            .select("vehicle_id", *[F.col(f"p.{c}").alias(c) for c in LATEST_COLUMNS[1:]]))
+            .select("vehicle_id", *[F.col(f"p.{c}").alias(c) for c in _STORED[1:]]))
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, table_root: str, buckets: int) -> None:
@@ -75,24 +83,25 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_root: str, buckets
     touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        current = spark.read.parquet(table_root).where(F.col("bucket").isin(touched))
-        merged = _latest(current.select(*LATEST_COLUMNS).unionByName(fresh.select(*LATEST_COLUMNS)))
-        merged = merged.withColumn("bucket", bucket).checkpoint()
-    except AnalysisException:
-        merged = fresh
+    current = spark.read.schema(LATEST_TABLE).parquet(table_root).where(F.col("bucket").isin(touched))
+    merged = _latest(current.select(*_STORED).unionByName(fresh.select(*_STORED)))
+    merged = merged.withColumn("bucket", bucket).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_root))
 
 
 def stream_latest_positions(spark: SparkSession, positions_root: str, table_root: str, checkpoint: str,
                             buckets: int = 64, available_now: bool = True,
-                            processing_time: str = "1 minute"):
+                            processing_time: str = "1 minute", files_per_trigger: int | None = None):
     """Start the latest-position upsert stream over streamed positions."""
+    # an empty table to merge into, unless one exists
+    spark.createDataFrame([], LATEST_TABLE).write.mode("ignore").partitionBy("bucket").parquet(table_root)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, table_root, buckets)
 
-    w = (silver_stream(spark, positions_root, "vehicle_positions").writeStream.foreachBatch(write_batch)
+    w = (silver_stream(spark, positions_root, "vehicle_positions", files_per_trigger).writeStream
+         .foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
@@ -100,4 +109,4 @@ def stream_latest_positions(spark: SparkSession, positions_root: str, table_root
 
 def latest_positions(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest-position table."""
-    return spark.read.parquet(table_root).select(*LATEST_COLUMNS)
+    return spark.read.schema(LATEST_TABLE).parquet(table_root).select(*LATEST_COLUMNS)
