@@ -372,6 +372,14 @@ def route_lookup(spark: SparkSession, root: str, line_code: str = REPORT_LINE) -
     return gtfs.route_lookup(routes(spark, root), line_code)
 
 
+def route_shape_ids(spark: SparkSession, root: str, route_id: str = REPORT_LINE) -> DataFrame:
+    return gtfs.route_shape_ids(trips(spark, root), route_id)
+
+
+def shape_points(spark: SparkSession, root: str, route_id: str = REPORT_LINE) -> DataFrame:
+    return gtfs.shape_points(trips(spark, root), shapes(spark, root), route_id)
+
+
 def route_geometry(spark: SparkSession, root: str) -> DataFrame:
     return gtfs.route_geometry(trips(spark, root), shapes(spark, root))
 

@@ -35,6 +35,13 @@ def route_shape_ids(trips: DataFrame, route_id: str) -> DataFrame:
     return trips.where(F.col("route_id") == F.lit(route_id)).select("shape_id")
 
 
+def shape_points(trips: DataFrame, shapes: DataFrame, route_id: str) -> DataFrame:
+    """Vertices of every shape the trips of one route use (a semi-join, so a
+    shape shared by many trips contributes its vertices once)."""
+    ids = trips.where(F.col("route_id") == F.lit(route_id)).select("shape_id")
+    return shapes.join(ids, "shape_id", "left_semi")
+
+
 def route_geometry(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     """Every vertex of every shape a route's trips use, once per (route, shape)
     however many trips share the shape."""
