@@ -1,10 +1,13 @@
-"""Connected components by minimum-label propagation over an edge list.
+"""Connected components by minimum-label propagation with pointer jumping.
 
-Each round joins edges to the current labels and keeps, per node, the smallest
-label it sees; the labels are checkpointed to reliable storage each round so
-the plan does not grow. Rounds continue until no label changes, so the result
-is exact whatever the graph's diameter. A hub node (for example a busy line)
-is handled by the partial aggregation of the per-node minimum.
+Every label is the id of a node in the same component. Each round (1) sends
+each node's label across its edges and keeps, per node, the smallest label
+seen, then (2) replaces each label by its own label's label, which halves the
+remaining path to the component minimum. Rounds continue until no label
+changes, so the result is exact whatever the graph's shape, and the number of
+rounds grows with the logarithm of the diameter rather than the diameter.
+Labels are checkpointed to reliable storage each round so the plan stays
+small. A hub node (a busy line) only feeds a partial aggregation of minima.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from pyspark.sql import functions as F
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Label every node with the smallest node label of its component.
+    """Label every node with the smallest node id of its component.
 
-    `nodes` has columns (id, label); `edges` has (src, dst) and is treated as
-    undirected. Returns (id, component)."""
+    `nodes` has columns (id, label) with label == id; `edges` has (src, dst)
+    and is treated as undirected. Returns (id, component)."""
     e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     e = e.where(F.col("src") != F.col("dst")).distinct()
     if checkpoint:
@@ -25,8 +28,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
     labels = nodes.select("id", F.col("label").alias("component"))
     while True:
         sent = e.join(labels, e["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        new = labels.unionByName(sent).groupBy("id").agg(F.min("component").alias("component"))
-        new = new.checkpoint() if checkpoint else new.cache()
+        hop = labels.unionByName(sent).groupBy("id").agg(F.min("component").alias("component"))
+        parent = hop.select(F.col("id").alias("_p"), F.col("component").alias("_pc"))
+        jumped = (hop.join(parent, hop["component"] == parent["_p"], "left")
+                  .select("id", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component")))
+                          .alias("component")))
+        new = jumped.checkpoint() if checkpoint else jumped.cache()
         changed = (new.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         labels = new

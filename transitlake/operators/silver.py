@@ -38,7 +38,11 @@ def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str
     is_poll = (F.when(snap.isNull(), F.lit(False))
                .when(snap.getField(CORRUPT_COLUMN).isNull(), F.lit(True))
                .otherwise(F.json_object_keys(F.col(doc_col)).isNotNull()))
-    return (bronze.withColumn("_snap", parsed)
+    # The parse sits inside a one-element generator: filters on parsed fields
+    # then stay above it, instead of being pushed into the scan with the parse
+    # inlined once per predicate, so each document is parsed exactly once.
+    # Filters on bronze columns (the landing folder) still reach the scan.
+    return (bronze.select("*", F.explode(F.array(parsed)).alias("_snap"))
             .select(*[F.col(c) for c in bronze.columns],
                     snap.getField("hr").alias("hr"),
                     snap.getField("data_extracao").alias("data_extracao"),

@@ -95,10 +95,11 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
     nearest vertex of the same key, for points farther than `radius_km` from
     every vertex; nearer points are dropped.
 
-    Level L searches cells of size radius·4^L. A point whose best candidate at
-    level L lies within radius·4^L has found its true nearest vertex (every
-    vertex that close is in the searched cells); the rest move to the next,
-    coarser level. The coarsest level spans the globe, so every point ends."""
+    Level L searches cells of size radius·16^L. A point whose best candidate
+    at level L lies within radius·16^L has found its true nearest vertex
+    (every vertex that close is in the searched cells); the rest move to the
+    next, coarser level. The coarsest level spans the globe, so every point
+    ends. Typically all but a few faulty positions end at the first level."""
     pts = points.select(key, "latitude", "longitude").distinct()
     verts = vertices.select(key, F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lon")).distinct()
     found = []
@@ -111,9 +112,9 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
         best = (probe.join(home, [key, "_band", "_cell"])
                 .groupBy(key, "latitude", "longitude")
                 .agg(F.min(haversine_km("latitude", "longitude", "v_lat", "v_lon")).alias("nearest_km")))
-        resolved = best.where(F.col("nearest_km") <= F.lit(size))
         if checkpoint:
-            resolved = resolved.checkpoint()
+            best = best.checkpoint()
+        resolved = best.where(F.col("nearest_km") <= F.lit(size))
         found.append(resolved.where(F.col("nearest_km") > F.lit(radius_km)))
         if size >= 2 * math.pi * EARTH_RADIUS_KM:
             break
@@ -122,7 +123,7 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
             pts = pts.checkpoint()
         if pts.limit(1).count() == 0:
             break
-        size *= 4
+        size *= 16
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
