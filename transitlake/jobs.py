@@ -490,7 +490,7 @@ def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
 def _run_stream_silver(spark: SparkSession, root: str, out: str) -> None:
     qs = silver_stream.stream_silver(spark, table_glob(root, "bronze_snapshots"), registry(spark, root),
                                      f"{out}/line_activity", f"{out}/vehicle_positions", f"{out}/checkpoints",
-                                     base_path=root)
+                                     base_path=root, parse_partitions=spark.sparkContext.defaultParallelism)
     for q in qs:
         q.awaitTermination()
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.schemas import BRONZE
+from transitlake.sources.tables import spread_small_input
 
 
 def read_bronze_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,17 +30,6 @@ def read_bronze_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Parsing JSON is the costliest step of every job, and a Parquet row group
-    cannot be split. When a scan yields fewer splits than the cluster has
-    cores (a few large row groups), deal the rows out round-robin so every
-    core parses; a scan that is already wide is left as it is, with no shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
     """Columnar bronze: a Parquet dataset of `(extract_date, doc)` rows."""
     return spread_small_input(spark, spark.read.schema(BRONZE).parquet(path))

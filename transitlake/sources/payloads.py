@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.schemas import PAYLOADS
+from transitlake.sources.tables import spread_small_input
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     """Read stored payloads with their declared schema."""
-    return spark.read.schema(PAYLOADS).parquet(path)
+    return spread_small_input(spark, spark.read.schema(PAYLOADS).parquet(path))

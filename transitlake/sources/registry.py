@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.schemas import REGISTRY_WIRE_COLUMNS
+from transitlake.sources.tables import spread_small_input
 
 
 def select_registry(raw: DataFrame) -> DataFrame:
@@ -40,4 +41,4 @@ def read_csv_uri(spark: SparkSession, uri: str, header: bool = False,
 
 def read_line_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored registry pages: `(line_code, fetched_at, html)` rows."""
-    return spark.read.parquet(path).select("line_code", "fetched_at", "html")
+    return spread_small_input(spark, spark.read.parquet(path).select("line_code", "fetched_at", "html"))
