@@ -57,7 +57,7 @@ def vehicle_map_layers(positions: DataFrame, routes: DataFrame, trips: DataFrame
 
     distances = (steps.groupBy(*key).agg(F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("d"))
                  .select(*key, F.lit("distance").alias("layer"), F.lit(0).cast("bigint").alias("seq"),
-                         F.format_string("%.2f", F.col("d")).alias("label"), null_s.alias("color"),
+                         F.format_string("%.2f", F.round(F.col("d"), 2)).alias("label"), null_s.alias("color"),
                          null_s.alias("geometry")))
 
     line_of_track = (steps.groupBy(*key)

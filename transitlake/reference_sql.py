@@ -268,6 +268,153 @@ FROM (SELECT *, CASE WHEN ok THEN doc END AS d
       FROM (SELECT *, coalesce(json_valid(doc), false) AND coalesce(json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT', false) AS ok
             FROM bronze_snapshots))"""
 
+
+
+def with_more(ctes: str, select: str) -> str:
+    """Shared CTEs plus further ones, then the final select."""
+    return f"WITH {BASE_CTES},\n{ctes}\n{select}"
+
+
+_ORDER5 = ("polled_at NULLS FIRST, captured_at NULLS FIRST, line_id NULLS FIRST, latitude NULLS FIRST, "
+           "longitude NULLS FIRST")
+
+DAILY_KPIS_SQL = with_more("""
+a AS (SELECT service_date, CAST(coalesce(sum(vehicle_count), 0) AS BIGINT) AS observations,
+             CAST(count(*) AS BIGINT) AS activity_rows, CAST(count(DISTINCT line_code) AS BIGINT) AS lines
+      FROM activity WHERE service_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT service_date, CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles, CAST(count(*) AS BIGINT) AS positions
+      FROM positions WHERE service_date IS NOT NULL GROUP BY ALL),
+k AS (SELECT service_date, sum(d) AS distance_km FROM
+        (SELECT service_date, coalesce(sum(step_km), 0.0) AS d FROM steps GROUP BY vehicle_id, service_date, shift)
+      GROUP BY ALL)""", """
+SELECT coalesce(a.service_date, p.service_date) AS service_date, coalesce(observations, 0) AS observations,
+       coalesce(activity_rows, 0) AS activity_rows, coalesce(lines, 0) AS lines, coalesce(vehicles, 0) AS vehicles,
+       coalesce(positions, 0) AS positions, coalesce(k.distance_km, 0.0) AS distance_km
+FROM a FULL JOIN p ON a.service_date = p.service_date
+LEFT JOIN k ON k.service_date = coalesce(a.service_date, p.service_date)""")
+
+REGISTRY_COVERAGE_SQL = with_more("""
+f AS (SELECT line_code, CAST(count(*) AS BIGINT) AS feed_rows, CAST(sum(vehicle_count) AS BIGINT) AS feed_vehicle_count
+      FROM flat_lines WHERE line_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT LINHA AS line_code, CAST(count(*) AS BIGINT) AS registry_rows,
+             CAST(count(DISTINCT (CODIGO_AREA, CONSOCIO, EMPRESA)) AS BIGINT) AS registry_variants
+      FROM line_registry WHERE LINHA IS NOT NULL GROUP BY ALL)""", """
+SELECT coalesce(f.line_code, r.line_code) AS line_code, coalesce(feed_rows, 0) AS feed_rows, feed_vehicle_count,
+       coalesce(registry_rows, 0) AS registry_rows, coalesce(registry_variants, 0) AS registry_variants
+FROM f FULL JOIN r ON f.line_code = r.line_code""")
+
+TRACK_SESSIONS_SQL = with_more(f"""
+o AS (SELECT vehicle_id, service_date, polled_at, latitude, longitude,
+             lag(polled_at) OVER w AS prev_t, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+             row_number() OVER w AS rn
+      FROM positions WHERE vehicle_id IS NOT NULL AND service_date IS NOT NULL AND polled_at IS NOT NULL
+      WINDOW w AS (PARTITION BY vehicle_id, service_date ORDER BY {_ORDER5})),
+n AS (SELECT *, CASE WHEN prev_t IS NULL OR date_diff('second', prev_t, polled_at) > 1800 THEN 1 ELSE 0 END AS new_s
+      FROM o),
+s AS (SELECT *, sum(new_s) OVER (PARTITION BY vehicle_id, service_date ORDER BY rn
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM n)""", f"""
+SELECT vehicle_id, service_date, CAST(session AS BIGINT) AS session, min(polled_at) AS start_at, max(polled_at) AS end_at,
+       CAST(count(*) AS BIGINT) AS points,
+       coalesce(sum(CASE WHEN new_s = 0 THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} END), 0.0) AS distance_km
+FROM s GROUP BY ALL""")
+
+VEHICLE_ASSIGNMENTS_SQL = with_more(f"""
+o AS (SELECT vehicle_id, service_date, polled_at, line_code, row_number() OVER w AS rn,
+             lag(line_code) OVER w AS prev_line
+      FROM positions WHERE vehicle_id IS NOT NULL AND service_date IS NOT NULL
+      WINDOW w AS (PARTITION BY vehicle_id, service_date ORDER BY {_ORDER5})),
+r AS (SELECT *, sum(CASE WHEN rn = 1 OR prev_line IS DISTINCT FROM line_code THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY vehicle_id, service_date ORDER BY rn
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o)""", """
+SELECT vehicle_id, service_date, CAST(run AS BIGINT) AS run, any_value(line_code) AS line_code,
+       arg_min(polled_at, rn) AS first_polled_at, arg_max(polled_at, rn) AS last_polled_at,
+       CAST(count(*) AS BIGINT) AS points
+FROM r GROUP BY ALL""")
+
+SPEED_OUTLIERS_SQL = with_more(f"""
+o AS (SELECT vehicle_id, service_date, shift, seq, step_km,
+             epoch(try_strptime(captured_at, '%Y-%m-%dT%H:%M:%SZ')) AS cap
+      FROM steps),
+d AS (SELECT *, CAST(cap - lag(cap) OVER (PARTITION BY vehicle_id, service_date, shift ORDER BY seq) AS BIGINT) AS seconds
+      FROM o)""", """
+SELECT vehicle_id, service_date, shift, CAST(seq AS BIGINT) AS seq, step_km, seconds,
+       step_km / (seconds / 3600.0) AS speed_kmh
+FROM d WHERE seq > 1 AND step_km IS NOT NULL AND seconds > 0 AND step_km / (seconds / 3600.0) > 120""")
+
+STALE_POSITIONS_SQL = with_more("""
+a AS (SELECT service_date, polled_at, vehicle_id, line_code, captured_at,
+             CAST(trunc(epoch(timezone('America/Sao_Paulo', polled_at))
+                        - epoch(try_strptime(captured_at, '%Y-%m-%dT%H:%M:%SZ'))) AS BIGINT) AS age_seconds
+      FROM positions)""", """
+SELECT * FROM a WHERE age_seconds > 240""")
+
+TRACK_ROUTE_SQL = with_base("""
+SELECT s.vehicle_id, s.service_date, s.shift, s.line_code, r.route_id, r.route_long_name, r.route_color
+FROM steps s LEFT JOIN gtfs_routes r ON r.route_id = s.line_code WHERE s.seq = 1""")
+
+PARKED_VEHICLES_SQL = with_base("""
+SELECT * FROM (SELECT vehicle_id, service_date, shift, CAST(count(*) AS BIGINT) AS points,
+                      coalesce(sum(step_km), 0.0) AS distance_km FROM steps GROUP BY ALL)
+WHERE points >= 6 AND distance_km < 0.5""")
+
+PREVIEW_POSITIONS_SQL = with_base("""
+SELECT CAST(row_number() OVER w AS BIGINT) AS rank, polled_at, line_code, vehicle_id, captured_at, line_id, direction,
+       latitude, longitude, area_code, consortium, company
+FROM positions
+WINDOW w AS (ORDER BY polled_at DESC NULLS LAST, line_code NULLS FIRST, vehicle_id NULLS FIRST,
+             captured_at NULLS FIRST, line_id NULLS FIRST, direction NULLS FIRST, latitude NULLS FIRST,
+             longitude NULLS FIRST, area_code NULLS FIRST, consortium NULLS FIRST, company NULLS FIRST)
+QUALIFY rank <= 33""")
+
+LINE_ACTIVITY_BY_FOLDER_SQL = LINE_ACTIVITY_SQL
+
+WRITE_HIERARCHY_SQL = with_base(f"""
+SELECT *, CAST(year(service_date) AS INTEGER) AS year, CAST(month(service_date) AS INTEGER) AS month,
+       CAST(day(service_date) AS INTEGER) AS day, {shift_sql('api_time')} AS shift FROM activity""")
+
+REPROCESS_LATE_DAY_SQL = with_base("""
+SELECT * FROM activity WHERE service_date IN (
+  SELECT DISTINCT CAST(try_strptime(j.data_extracao, '%Y-%m-%d %H:%M') AS DATE) FROM polls
+  WHERE extract_date = '2024_04_10' AND j.data_extracao IS NOT NULL)""")
+
+LATEST_POSITIONS_SQL = LATEST_VEHICLE_POSITION_SQL
+
+FLEET_WINDOWS_SQL = with_base("""
+SELECT time_bucket(INTERVAL 15 MINUTE, polled_at) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, polled_at) + INTERVAL 15 MINUTE AS window_end, line_code,
+       CAST(coalesce(sum(vehicle_count), 0) AS BIGINT) AS observations, CAST(count(*) AS BIGINT) AS rows
+FROM activity WHERE line_code IS NOT NULL AND polled_at IS NOT NULL GROUP BY ALL""")
+
+DEDUPE_BRONZE_SQL = """
+SELECT doc, min(extract_date) AS extract_date FROM bronze_snapshots GROUP BY doc"""
+
+SHAPE_QUALITY_SQL = f"""
+WITH t AS ({LOAD_GTFS_SHAPES_SQL}),
+d AS (SELECT DISTINCT shape_id, shape_pt_lat, shape_pt_lon, shape_pt_sequence, shape_dist_traveled FROM gtfs_shapes),
+dt AS (SELECT shape_id, CASE WHEN regexp_full_match(shape_pt_sequence, '[+-]?[0-9]+') THEN TRY_CAST(shape_pt_sequence AS BIGINT) END AS q FROM d),
+sh AS (SELECT shape_id, count(*) AS shared_sequences FROM
+         (SELECT shape_id, q FROM dt WHERE q IS NOT NULL GROUP BY ALL HAVING count(*) >= 2) GROUP BY ALL),
+nd AS (SELECT shape_id, count(*) AS n FROM d GROUP BY ALL),
+a AS (SELECT shape_id, count(*) AS rows,
+             count(*) FILTER (WHERE shape_pt_lat IS NULL OR shape_pt_lon IS NULL) AS bad_coordinate_rows,
+             count(*) FILTER (WHERE shape_pt_sequence IS NULL) AS bad_sequence_rows,
+             min(shape_pt_sequence) AS min_sequence, max(shape_pt_sequence) AS max_sequence
+      FROM t GROUP BY ALL)
+SELECT a.shape_id, CAST(rows AS BIGINT) AS rows, CAST(rows - n AS BIGINT) AS repeated_rows,
+       CAST(bad_coordinate_rows AS BIGINT) AS bad_coordinate_rows, CAST(bad_sequence_rows AS BIGINT) AS bad_sequence_rows,
+       CAST(coalesce(shared_sequences, 0) AS BIGINT) AS shared_sequences, min_sequence, max_sequence
+FROM a JOIN nd USING (shape_id) LEFT JOIN sh USING (shape_id)"""
+
+MISSED_POLLS_SQL = """
+WITH t AS (SELECT try_strptime(json_extract_string(doc, '$.data_extracao'), '%Y-%m-%d %H:%M') AS ts
+           FROM (SELECT doc FROM bronze_snapshots WHERE json_valid(doc))
+           WHERE json_type(doc) = 'OBJECT'),
+c AS (SELECT DISTINCT CAST(ts AS DATE) AS service_date, time_bucket(INTERVAL 5 MINUTE, ts) AS slot FROM t WHERE ts IS NOT NULL),
+b AS (SELECT service_date, min(slot) AS lo, max(slot) AS hi FROM c GROUP BY ALL),
+e AS (SELECT service_date, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS slot FROM b)
+SELECT service_date, strftime(slot, '%H:%M') AS slot FROM e
+WHERE (service_date, slot) NOT IN (SELECT (service_date, slot) FROM c)"""
+
 ORACLE_SQL: dict[str, str] = {
     "flatten_lines": FLATTEN_LINES_SQL,
     "flatten_vehicles": FLATTEN_VEHICLES_SQL,
@@ -316,4 +463,22 @@ ORACLE_SQL: dict[str, str] = {
     "route_length": ROUTE_LENGTH_SQL,
     "registry_conflicts": REGISTRY_CONFLICTS_SQL,
     "scan_snapshots": SCAN_SNAPSHOTS_SQL,
+    "daily_kpis": DAILY_KPIS_SQL,
+    "registry_coverage": REGISTRY_COVERAGE_SQL,
+    "track_sessions": TRACK_SESSIONS_SQL,
+    "vehicle_assignments": VEHICLE_ASSIGNMENTS_SQL,
+    "speed_outliers": SPEED_OUTLIERS_SQL,
+    "stale_positions": STALE_POSITIONS_SQL,
+    "track_route": TRACK_ROUTE_SQL,
+    "parked_vehicles": PARKED_VEHICLES_SQL,
+    "preview_positions": PREVIEW_POSITIONS_SQL,
+    "union_all": LINE_ACTIVITY_BY_FOLDER_SQL,
+    "stream_silver": LINE_ACTIVITY_SQL,
+    "write_hierarchy": WRITE_HIERARCHY_SQL,
+    "reprocess_late_day": REPROCESS_LATE_DAY_SQL,
+    "stream_latest_positions": LATEST_POSITIONS_SQL,
+    "stream_fleet_windows": FLEET_WINDOWS_SQL,
+    "dedupe_bronze": DEDUPE_BRONZE_SQL,
+    "shape_quality": SHAPE_QUALITY_SQL,
+    "missed_polls": MISSED_POLLS_SQL,
 }
