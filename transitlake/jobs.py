@@ -289,22 +289,7 @@ def depot_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_vehicle_components(spark: SparkSession, root: str) -> DataFrame:
-    """Lines linked by sharing a vehicle on a date, grouped into components.
-    Lines and vehicle-days form a bipartite graph, so no line pairs are listed."""
-    pos = positions(spark, root).where(F.col("line_code").isNotNull())
-    lines = pos.select("line_code").distinct()
-    uses = (pos.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull())
-            .select(F.concat(F.lit("l:"), "line_code").alias("src"),
-                    F.concat(F.lit("v:"), F.col("vehicle_id").cast("string"), F.lit("@"),
-                             F.col("service_date").cast("string")).alias("dst")).distinct())
-    line_nodes = lines.select(F.concat(F.lit("l:"), "line_code").alias("id"))
-    nodes = line_nodes.unionByName(uses.select(F.col("dst").alias("id")).distinct()).withColumn("label", F.col("id"))
-    comp = graph.connected_components(nodes, uses)
-    of_lines = (comp.where(F.col("id").startswith("l:"))
-                .select(F.expr("substring(id, 3)").alias("line_code"),
-                        F.expr("substring(component, 3)").alias("component")))
-    sizes = of_lines.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return of_lines.join(sizes, "component").select("line_code", "component", "size")
+    return graph.line_vehicle_components(positions(spark, root))
 
 
 def fleet_forecast(spark: SparkSession, root: str) -> DataFrame:

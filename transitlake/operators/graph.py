@@ -39,3 +39,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
         labels = new
         if changed == 0:
             return labels
+
+
+def line_vehicle_components(positions: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Lines linked, directly or through other lines, by sharing a vehicle on
+    the same service date: (line_code, component, size), component being the
+    smallest line code of the group.
+
+    Each vehicle-day links every line it served to the smallest of those
+    lines: a star per vehicle-day rather than all pairs, with the same
+    components. Label propagation then runs on the line graph alone."""
+    triples = (positions.where(F.col("line_code").isNotNull())
+               .select("line_code", "vehicle_id", "service_date").distinct())
+    if checkpoint:
+        triples = triples.checkpoint()
+    lines = triples.select("line_code").distinct()
+    uses = triples.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull())
+    hub = uses.groupBy("vehicle_id", "service_date").agg(F.min("line_code").alias("hub"))
+    edges = (uses.join(hub, ["vehicle_id", "service_date"])
+             .select(F.col("line_code").alias("src"), F.col("hub").alias("dst"))
+             .where(F.col("src") != F.col("dst")).distinct())
+    nodes = lines.select(F.col("line_code").alias("id"), F.col("line_code").alias("label"))
+    comp = connected_components(nodes, edges, checkpoint)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (comp.join(sizes, "component")
+            .select(F.col("id").alias("line_code"), "component", "size"))
