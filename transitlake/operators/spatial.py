@@ -163,7 +163,7 @@ def rest_points(positions: DataFrame, min_gap_hours: float = 3.0) -> DataFrame:
                     F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude")))
 
 
-def depot_clusters(positions: DataFrame, cell_km: float = 0.5, min_rests: int = 3,
+def depot_clusters(positions: DataFrame, cell_km: float = 0.5, min_rests: int = 2,
                    min_gap_hours: float = 3.0, checkpoint: bool = True) -> DataFrame:
     """Garages located from where vehicles rest overnight: rest points are
     binned into cells of `cell_km`; cells holding at least `min_rests` rests
