@@ -3,16 +3,19 @@
 Track key = (vehicle_id, service_date, shift); track order = (polled_at,
 captured_at, line_id, latitude, longitude), ascending with nulls first. Every
 operator handles all tracks at once; one track is a filter on the input.
-A track is one vehicle's shift, so window partitions stay small however much
-history there is, and steps never cross tracks.
+Ordered steps run through `ordered.ordered_scan`, chunked by poll time, so no
+task ever holds more than one poll of one key or the poll summary of one
+track — even if a vehicle id were shared by many buses. Steps never cross
+tracks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions import haversine_km, iso_instant, shift_of_day
+from transitlake.operators.ordered import ordered_scan
 
 TRACK_KEY = ["vehicle_id", "service_date", "shift"]
 TRACK_ORDER = ["polled_at", "captured_at", "line_id", "latitude", "longitude"]
@@ -32,17 +35,19 @@ def track_points_of(positions: DataFrame) -> DataFrame:
                    & F.col("shift").isNotNull()))
 
 
-def track_window() -> Window:
-    return Window.partitionBy(*TRACK_KEY).orderBy(*_order(TRACK_ORDER + TIE_BREAK))
+def _within_poll(cols=TRACK_ORDER[1:] + TIE_BREAK) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def with_steps(points: DataFrame) -> DataFrame:
+def with_steps(points: DataFrame, extra_previous=()) -> DataFrame:
     """Add `seq` (rank in track order from 1) and `step_km` (distance from the
-    previous point; 0.0 for the first; null when a coordinate is missing)."""
-    w = track_window()
-    step = haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), "latitude", "longitude")
-    return (points.withColumn("seq", F.row_number().over(w).cast("bigint"))
-            .withColumn("step_km", F.when(F.col("seq") == 1, F.lit(0.0)).otherwise(step)))
+    previous point; 0.0 for the first; null when a coordinate is missing),
+    plus `prev_<c>` for each column in `extra_previous`."""
+    values = ["latitude", "longitude", *extra_previous]
+    out = ordered_scan(points, TRACK_KEY, "polled_at", _within_poll(), values)
+    step = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
+    return (out.withColumn("step_km", F.when(F.col("seq") == 1, F.lit(0.0)).otherwise(step))
+            .drop("prev_latitude", "prev_longitude"))
 
 
 def step_distance(positions: DataFrame) -> DataFrame:
@@ -118,10 +123,8 @@ def company_km(positions: DataFrame) -> DataFrame:
 def speed_outliers(positions: DataFrame, max_kmh: float = 120.0) -> DataFrame:
     """Track steps implying a speed above `max_kmh`, from capture times.
     Steps with no positive time difference are not judged."""
-    w = track_window()
-    steps = with_steps(track_points_of(positions)).withColumn(
-        "_cap", F.unix_seconds(iso_instant("captured_at")))
-    steps = steps.withColumn("seconds", F.col("_cap") - F.lag("_cap").over(w))
+    pts = track_points_of(positions).withColumn("_cap", F.unix_seconds(iso_instant("captured_at")))
+    steps = with_steps(pts, ["_cap"]).withColumn("seconds", F.col("_cap") - F.col("prev__cap"))
     speed = F.col("step_km") / (F.col("seconds") / F.lit(3600.0))
     return (steps.where((F.col("seq") > 1) & F.col("step_km").isNotNull() & (F.col("seconds") > 0))
             .withColumn("speed_kmh", speed).where(F.col("speed_kmh") > F.lit(max_kmh))
@@ -135,22 +138,22 @@ def parked_vehicles(positions: DataFrame, min_points: int = 6, max_km: float = 0
             .where((F.col("points") >= min_points) & (F.col("distance_km") < max_km)))
 
 
-def _day_order_window() -> Window:
-    return Window.partitionBy("vehicle_id", "service_date").orderBy(*_order())
+DAY_KEY = ["vehicle_id", "service_date"]
 
 
 def track_sessions(positions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each vehicle's day into sessions at reporting gaps longer than
     `gap_minutes`, with start, end, points and distance of each session."""
-    w = _day_order_window()
     rows = positions.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull()
                            & F.col("polled_at").isNotNull())
-    prev_t = F.lag("polled_at").over(w)
-    gap = F.timestamp_diff("SECOND", prev_t, F.col("polled_at")) > F.lit(gap_minutes * 60)
-    rows = (rows.withColumn("_new", F.when(prev_t.isNull() | gap, F.lit(1)).otherwise(F.lit(0)))
-            .withColumn("_step", haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w),
-                                              "latitude", "longitude")))
-    rows = rows.withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
+    within = _within_poll(TRACK_ORDER[1:])
+    rows = ordered_scan(rows, DAY_KEY, "polled_at", within, ["polled_at", "latitude", "longitude"])
+    gap = F.timestamp_diff("SECOND", F.col("prev_polled_at"), F.col("polled_at")) > F.lit(gap_minutes * 60)
+    rows = (rows.withColumn("_new", F.when(F.col("prev_polled_at").isNull() | gap, F.lit(1)).otherwise(F.lit(0)))
+            .withColumn("_step", haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude"))
+            .drop("seq", "prev_polled_at", "prev_latitude", "prev_longitude"))
+    rows = ordered_scan(rows, DAY_KEY, "polled_at", within, sums=["_new"]).withColumn(
+        "session", F.col("run__new").cast("bigint"))
     step_in_session = F.when(F.col("_new") == 0, F.col("_step"))
     return (rows.groupBy("vehicle_id", "service_date", "session")
             .agg(F.min("polled_at").alias("start_at"), F.max("polled_at").alias("end_at"),
@@ -161,18 +164,17 @@ def track_sessions(positions: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def vehicle_assignments(positions: DataFrame) -> DataFrame:
     """Per vehicle and date, the successive runs of one line code (null equals
     null), with first and last poll of each run."""
-    w = _day_order_window()
     rows = positions.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull())
-    prev = F.lag("line_code").over(w)
-    first = F.row_number().over(w) == 1
-    rows = rows.withColumn("_new", F.when(first | ~prev.eqNullSafe(F.col("line_code")), F.lit(1)).otherwise(F.lit(0)))
-    rows = rows.withColumn("run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    order = F.struct(*[F.col(c) for c in TRACK_ORDER])
+    within = _within_poll(TRACK_ORDER[1:])
+    rows = ordered_scan(rows, DAY_KEY, "polled_at", within, ["line_code"])
+    changed = (F.col("seq") == 1) | ~F.col("prev_line_code").eqNullSafe(F.col("line_code"))
+    rows = rows.withColumn("_new", F.when(changed, F.lit(1)).otherwise(F.lit(0))).drop("seq", "prev_line_code")
+    rows = ordered_scan(rows, DAY_KEY, "polled_at", within, sums=["_new"]).withColumn(
+        "run", F.col("run__new").cast("bigint"))
     # every row of a run carries the same line code, so any row's value is the run's
     return (rows.groupBy("vehicle_id", "service_date", "run")
             .agg(F.first("line_code", ignorenulls=False).alias("line_code"),
-                 F.min_by("polled_at", order).alias("first_polled_at"),
-                 F.max_by("polled_at", order).alias("last_polled_at"),
+                 F.min("polled_at").alias("first_polled_at"), F.max("polled_at").alias("last_polled_at"),
                  F.count(F.lit(1)).alias("points")))
 
 
