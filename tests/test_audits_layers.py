@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from transitlake import jobs
 from transitlake.operators import quality, tracks
 from transitlake.operators.registry import first_values_by_id
-from transitlake.plans import map_layers, registry_job
+from transitlake.plans import registry_job
 
 
 def _loads(text):

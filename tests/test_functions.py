@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from transitlake.functions import (decimal_text_to_double, haversine_km, integer_text_to_long, parse_stamp,
                                    shift_of_day)
