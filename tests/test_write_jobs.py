@@ -78,3 +78,17 @@ def test_feed_to_silver_returns_touched_dates(spark, sf001):
     touched = [r[0] for r in got.select("service_date").distinct().collect()]
     want = silver.line_activity(whole, reg).where(F.col("service_date").isin(touched))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_refresh_rerun_lands_nothing_and_keeps_silver(spark, sf001):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    b, reg, pay = jobs.bronze(spark, sf001), jobs.registry(spark, sf001), jobs.payloads(spark, sf001)
+    silver_jobs.append_folder_dates(silver_jobs.folder_dates(b), f"{out}/idx")
+    args = (reg, f"{out}/landed", f"{out}/idx", f"{out}/a", f"{out}/p")
+    first = silver_jobs.refresh(spark, pay, b, *args)
+    lines = landing.read_landed(spark, f"{out}/landed").count()
+    act = normalise(silver_jobs.read_activity(spark, f"{out}/a").collect())
+    second = silver_jobs.refresh(spark, pay, b, *args)
+    assert second.dates == [] and first.dates
+    assert landing.read_landed(spark, f"{out}/landed").count() == lines
+    assert normalise(silver_jobs.read_activity(spark, f"{out}/a").collect()) == act

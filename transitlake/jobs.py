@@ -424,8 +424,10 @@ def reprocess_late_day(spark: SparkSession, root: str, folder: str = REPORT_FOLD
     """Rebuild the dates that documents of one landing folder touch; returns
     their line activity read back."""
     out = run_folder(spark, "reprocess_late_day")
+    index_root = f"{out}/folder_dates"
+    silver_jobs.append_folder_dates(silver_jobs.folder_dates(bronze(spark, root)), index_root)
     run = silver_jobs.reprocess_late_day(bronze(spark, root), registry(spark, root), folder,
-                                         f"{out}/line_activity", f"{out}/vehicle_positions")
+                                         f"{out}/line_activity", f"{out}/vehicle_positions", index_root)
     act = silver_jobs.read_activity(spark, run.activity_root)
     return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
 
@@ -438,19 +440,16 @@ def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The five-minute refresh: land new payloads next to the landed bronze,
-    then rebuild silver for the dates they touch; returns those dates' activity."""
+    """The five-minute refresh over the bronze table plus newly landed payloads;
+    returns the line activity of the dates it touched. The folder index is
+    seeded from the bronze table, as a first run would."""
     out = run_folder(spark, "feed_to_silver")
-    landed_root = f"{out}/bronze"
-    new = landing.land_snapshots(spark, payloads(spark, root), landed_root)
-    touched = silver_jobs.dates_of(new.select("extract_date", "doc"))
-    whole = bronze(spark, root).unionByName(landing.read_landed(spark, landed_root).select("extract_date", "doc"))
-    run = silver_jobs.rebuild_dates(whole, registry(spark, root), touched,
-                                    f"{out}/line_activity", f"{out}/vehicle_positions")
-    if not touched:
-        return silver.line_activity(bronze(spark, root), registry(spark, root)).limit(0)
-    act = silver_jobs.read_activity(spark, run.activity_root)
-    return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in touched]))
+    landed_root, index_root = f"{out}/bronze", f"{out}/folder_dates"
+    silver_jobs.append_folder_dates(silver_jobs.folder_dates(bronze(spark, root)), index_root)
+    run = silver_jobs.refresh(spark, payloads(spark, root), bronze(spark, root), registry(spark, root), landed_root,
+                              index_root, f"{out}/line_activity", f"{out}/vehicle_positions")
+    act = silver_jobs.read_activity(spark, run.activity_root) if run.dates else activity(spark, root).limit(0)
+    return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
 
 
 def write_hierarchy(spark: SparkSession, root: str) -> DataFrame:

@@ -19,19 +19,23 @@ from transitlake.schemas import (
     LINE_ACTIVITY_COLUMNS,
     VEHICLE_POSITION_COLUMNS,
     snapshot_schema,
+    stamp_schema,
 )
 
 
-def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str = "doc") -> DataFrame:
+def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str = "doc",
+                    header_only: bool = False) -> DataFrame:
     """Parse each document with the declared schema.
 
-    Adds `hr`, `data_extracao`, `l` and `is_poll` to the bronze columns.
+    Adds `hr`, `data_extracao`, `l` and `is_poll` to the bronze columns
+    (`l` is null with `header_only`, which parses just the poll's header).
     The parser flags both malformed text and type mismatches as corrupt; only
     for flagged rows is the text checked again, to tell an object with an odd
     field (a poll, its odd field null) from text that is not an object at all.
     """
+    schema = stamp_schema() if header_only else snapshot_schema(with_vehicles)
     parsed = F.from_json(
-        F.col(doc_col), snapshot_schema(with_vehicles),
+        F.col(doc_col), schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
     snap = F.col("_snap")
@@ -46,13 +50,14 @@ def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str
             .select(*[F.col(c) for c in bronze.columns],
                     snap.getField("hr").alias("hr"),
                     snap.getField("data_extracao").alias("data_extracao"),
-                    snap.getField("l").alias("l"),
+                    (F.lit(None).cast(snapshot_schema(False)["l"].dataType) if header_only
+                     else snap.getField("l")).alias("l"),
                     is_poll.alias("is_poll")))
 
 
-def polls(bronze: DataFrame, with_vehicles: bool = True) -> DataFrame:
+def polls(bronze: DataFrame, with_vehicles: bool = True, header_only: bool = False) -> DataFrame:
     """Parsed documents that are polls."""
-    return parse_snapshots(bronze, with_vehicles).where(F.col("is_poll"))
+    return parse_snapshots(bronze, with_vehicles, header_only=header_only).where(F.col("is_poll"))
 
 
 def with_poll_time(df: DataFrame) -> DataFrame:

@@ -71,14 +71,19 @@ def landed_in_folders(spark: SparkSession, root: str, folders) -> DataFrame:
     return read_landed(spark, root).where(F.col("extract_date").isin(list(folders)))
 
 
+def ensure_root(spark: SparkSession, root: str) -> None:
+    """Create an empty bronze root unless one exists, so it can be read before
+    anything has landed."""
+    spark.createDataFrame([], "value string").write.mode("ignore").text(root)
+
+
 def land_snapshots(spark: SparkSession, payloads: DataFrame, root: str, zone: str = SAO_PAULO,
                    idempotent: bool = True) -> DataFrame:
     """Stamp payloads and append them under `root`; returns the rows this call
     landed. With `idempotent`, payloads already landed under `root` are not
     landed again."""
     stamped = stamp_payloads(payloads, zone)
-    # an empty bronze root to compare with, unless one exists
-    spark.createDataFrame([], "value string").write.mode("ignore").text(root)
+    ensure_root(spark, root)
     if idempotent:
         stamped = stamped.checkpoint()
         folders = [r[0] for r in stamped.select("extract_date").distinct().collect()]

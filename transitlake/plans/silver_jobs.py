@@ -80,10 +80,36 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, registry_path: str,
                         activity_root, positions_root)
 
 
+def folder_dates(bronze: DataFrame) -> DataFrame:
+    """Which service dates each landing folder holds: distinct (extract_date,
+    service_date) of its polls. Parsed from the poll headers only; small (one
+    row per folder and date), kept beside bronze and appended on landing."""
+    p = silver.with_poll_time(silver.polls(bronze, header_only=True))
+    return p.select("extract_date", "service_date").where(F.col("service_date").isNotNull()).distinct()
+
+
+def append_folder_dates(pairs: DataFrame, index_root: str) -> None:
+    """Add folder/date pairs to the index."""
+    pairs.select("extract_date", "service_date").write.mode("append").parquet(index_root)
+
+
+def folders_holding(spark: SparkSession, index_root: str, dates) -> list:
+    """Landing folders that hold any of `dates` (a short list: folders are days)."""
+    idx = spark.read.schema("extract_date string, service_date date").parquet(index_root)
+    wanted = [F.lit(d).cast("date") for d in dates]
+    return [r[0] for r in idx.where(F.col("service_date").isin(wanted)).select("extract_date").distinct().collect()]
+
+
+def only_folders(bronze: DataFrame, folders) -> DataFrame:
+    """Bronze rows of the given landing folders (and rows landed outside any
+    folder); on a folder-partitioned bronze this prunes the scan."""
+    return bronze.where(F.col("extract_date").isin(list(folders)) | F.col("extract_date").isNull())
+
+
 def dates_of(bronze: DataFrame) -> list:
     """Distinct non-null service dates of the polls in `bronze` (a short list:
     one entry per day)."""
-    p = silver.with_poll_time(silver.polls(bronze, with_vehicles=False))
+    p = silver.with_poll_time(silver.polls(bronze, header_only=True))
     return [r[0] for r in p.select("service_date").where(F.col("service_date").isNotNull())
             .distinct().orderBy("service_date").collect()]
 
@@ -97,8 +123,34 @@ def rebuild_dates(bronze: DataFrame, registry: DataFrame, dates, activity_root:
 
 
 def reprocess_late_day(bronze: DataFrame, registry: DataFrame, folder: str, activity_root: str,
-                       positions_root: str) -> SilverRun:
+                       positions_root: str, index_root: str | None = None) -> SilverRun:
     """After lines land late in `folder`, rebuild just the service dates its
-    documents touch, from the whole bronze."""
+    documents touch, from every bronze row of those dates. With the folder
+    index, only the folders holding those dates are read."""
     touched = dates_of(bronze.where(F.col("extract_date") == F.lit(folder)))
+    if index_root is not None and touched:
+        bronze = only_folders(bronze, folders_holding(bronze.sparkSession, index_root, touched))
     return rebuild_dates(bronze, registry, touched, activity_root, positions_root)
+
+
+def refresh(spark: SparkSession, payloads: DataFrame, history: DataFrame, registry: DataFrame, landed_root: str,
+            index_root: str, activity_root: str, positions_root: str, zone: str = "America/Sao_Paulo") -> SilverRun:
+    """The five-minute refresh: land payloads not landed before under
+    `landed_root`, record which dates their folders now hold, and rebuild
+    silver for the dates they touch from just the folders holding those dates.
+    The bronze is `history` (bronze kept elsewhere, possibly empty) plus
+    everything under `landed_root`; the index must cover both.
+
+    Work per run is the new payloads plus the folders of the touched dates,
+    however long the history grows."""
+    from transitlake.plans import landing
+    new = landing.land_snapshots(spark, payloads, landed_root, zone)
+    pairs = folder_dates(new.select("extract_date", "doc")).checkpoint()
+    append_folder_dates(pairs, index_root)
+    touched = [r[0] for r in pairs.select("service_date").distinct().orderBy("service_date").collect()]
+    if not touched:
+        return SilverRun(activity_root, positions_root, None, [])
+    landed = landing.read_landed(spark, landed_root).select("extract_date", "doc")
+    folders = folders_holding(spark, index_root, touched)
+    scoped = only_folders(history.unionByName(landed), folders)
+    return rebuild_dates(scoped, registry, touched, activity_root, positions_root)

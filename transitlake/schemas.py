@@ -40,6 +40,16 @@ def snapshot_schema(with_vehicles: bool = True) -> T.StructType:
     ])
 
 
+def stamp_schema() -> T.StructType:
+    """Schema of a poll's header only, for jobs that need just its stamp and
+    feed time; the parser skips the line arrays entirely."""
+    return T.StructType([
+        T.StructField("hr", T.StringType()),
+        T.StructField("data_extracao", T.StringType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ])
+
+
 # Landed bronze as a table: the landing folder and the raw JSON line.
 BRONZE = T.StructType([
     T.StructField("extract_date", T.StringType()),
