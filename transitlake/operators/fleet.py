@@ -171,14 +171,26 @@ def fleet_day_over_day(activity: DataFrame) -> DataFrame:
 
 def rolling_line_fleet(activity: DataFrame, minutes: int = 60) -> DataFrame:
     """Per line and poll, the observations at that poll (slices summed) and
-    their mean over the polls of the preceding `minutes`, current included."""
+    their mean over the polls of the preceding `minutes`, current included.
+
+    Windows are per (line, day), so none grows with the length of the history;
+    each day's last `minutes` of polls are copied into the next day as context
+    rows, which feed the frames after midnight and are not output."""
+    if not 0 < minutes <= 24 * 60:
+        raise ValueError("minutes must be within one day")
     per = (activity.where(F.col("line_code").isNotNull() & F.col("polled_at").isNotNull())
            .groupBy("line_code", "polled_at").agg(observations_or_zero().alias("observations"))
-           .withColumn("_t", ntz_epoch_seconds("polled_at")))
-    w = Window.partitionBy("line_code").orderBy("_t").rangeBetween(-(minutes * 60 - 1), 0)
-    return per.select("line_code", "polled_at", "observations",
-                      F.count(F.lit(1)).over(w).alias("polls_last_hour"),
-                      F.avg("observations").over(w).alias("avg_last_hour"))
+           .withColumn("_t", ntz_epoch_seconds("polled_at"))
+           .withColumn("_day", F.to_date("polled_at")).withColumn("_ctx", F.lit(False)))
+    next_midnight = ntz_epoch_seconds(F.date_add("_day", 1).cast("timestamp_ntz"))
+    context = (per.where(F.col("_t") > next_midnight - F.lit(minutes * 60))
+               .withColumn("_day", F.date_add("_day", 1)).withColumn("_ctx", F.lit(True)))
+    w = Window.partitionBy("line_code", "_day").orderBy("_t").rangeBetween(-(minutes * 60 - 1), 0)
+    return (per.unionByName(context)
+            .select("line_code", "polled_at", "observations", "_ctx",
+                    F.count(F.lit(1)).over(w).alias("polls_last_hour"),
+                    F.avg("observations").over(w).alias("avg_last_hour"))
+            .where(~F.col("_ctx")).drop("_ctx"))
 
 
 def peak_poll_per_area(activity: DataFrame) -> DataFrame:
