@@ -168,12 +168,6 @@ def polls_by_shift(bronze: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("polls"), F.sum("_n").cast("bigint").alias("line_entries")))
 
 
-def dedupe_bronze(bronze: DataFrame) -> DataFrame:
-    """One row per distinct document text (byte-exact), kept in the earliest
-    landing folder it appears in."""
-    return bronze.groupBy("doc").agg(F.min("extract_date").alias("extract_date"))
-
-
 def registry_feed_lines(bronze: DataFrame) -> DataFrame:
     """Line entries of every poll, before any registry join."""
     return flatten_lines(polls(bronze, with_vehicles=False))
