@@ -27,10 +27,12 @@ def test_bronze_to_silver_rerun_and_late_day(spark, sf001):
     # rebuilding one folder's dates from a bronze without other dates leaves those dates alone
     folder = "2024_04_11"
     touched = silver_jobs.dates_of(bronze.where(F.col("extract_date") == folder))
-    run = silver_jobs.reprocess_late_day(bronze.where(F.col("extract_date") == folder), reg, folder,
-                                         f"{out}/a", f"{out}/p")
+    silver_jobs.build_silver_one_pass(bronze, reg, f"{out}/s")
+    one = silver_jobs.read_activity(spark, silver_jobs.table_root(f"{out}/s", "line_activity"))
+    assert normalise(one.collect()) == first
+    run = silver_jobs.reprocess_late_day(bronze.where(F.col("extract_date") == folder), reg, folder, f"{out}/s")
     assert run.dates == touched
-    after = silver_jobs.read_activity(spark, f"{out}/a")
+    after = silver_jobs.read_activity(spark, run.activity_root)
     untouched = after.where(~F.col("service_date").isin(touched) | F.col("service_date").isNull())
     before = silver.line_activity(bronze, reg)
     before_untouched = before.where(~F.col("service_date").isin(touched) | F.col("service_date").isNull())
@@ -84,11 +86,11 @@ def test_refresh_rerun_lands_nothing_and_keeps_silver(spark, sf001):
     out = tempfile.mkdtemp(prefix="refresh-")
     b, reg, pay = jobs.bronze(spark, sf001), jobs.registry(spark, sf001), jobs.payloads(spark, sf001)
     silver_jobs.append_folder_dates(silver_jobs.folder_dates(b), f"{out}/idx")
-    args = (reg, f"{out}/landed", f"{out}/idx", f"{out}/a", f"{out}/p")
+    args = (reg, f"{out}/landed", f"{out}/idx", f"{out}/s")
     first = silver_jobs.refresh(spark, pay, b, *args)
     lines = landing.read_landed(spark, f"{out}/landed").count()
-    act = normalise(silver_jobs.read_activity(spark, f"{out}/a").collect())
+    act = normalise(silver_jobs.read_activity(spark, first.activity_root).collect())
     second = silver_jobs.refresh(spark, pay, b, *args)
     assert second.dates == [] and first.dates
     assert landing.read_landed(spark, f"{out}/landed").count() == lines
-    assert normalise(silver_jobs.read_activity(spark, f"{out}/a").collect()) == act
+    assert normalise(silver_jobs.read_activity(spark, first.activity_root).collect()) == act

@@ -415,8 +415,7 @@ def vehicle_map_layers(spark: SparkSession, root: str, date: str = REPORT_DATE,
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild both silver tables from the bronze table; returns line activity read back."""
     out = run_folder(spark, "bronze_to_silver")
-    run = silver_jobs.build_silver(bronze(spark, root), registry(spark, root),
-                                   f"{out}/line_activity", f"{out}/vehicle_positions")
+    run = silver_jobs.build_silver_one_pass(bronze(spark, root), registry(spark, root), f"{out}/silver")
     return silver_jobs.read_activity(spark, run.activity_root)
 
 
@@ -426,8 +425,8 @@ def reprocess_late_day(spark: SparkSession, root: str, folder: str = REPORT_FOLD
     out = run_folder(spark, "reprocess_late_day")
     index_root = f"{out}/folder_dates"
     silver_jobs.append_folder_dates(silver_jobs.folder_dates(bronze(spark, root)), index_root)
-    run = silver_jobs.reprocess_late_day(bronze(spark, root), registry(spark, root), folder,
-                                         f"{out}/line_activity", f"{out}/vehicle_positions", index_root)
+    run = silver_jobs.reprocess_late_day(bronze(spark, root), registry(spark, root), folder, f"{out}/silver",
+                                         index_root)
     act = silver_jobs.read_activity(spark, run.activity_root)
     return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
 
@@ -447,7 +446,7 @@ def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
     landed_root, index_root = f"{out}/bronze", f"{out}/folder_dates"
     silver_jobs.append_folder_dates(silver_jobs.folder_dates(bronze(spark, root)), index_root)
     run = silver_jobs.refresh(spark, payloads(spark, root), bronze(spark, root), registry(spark, root), landed_root,
-                              index_root, f"{out}/line_activity", f"{out}/vehicle_positions")
+                              index_root, f"{out}/silver")
     act = silver_jobs.read_activity(spark, run.activity_root) if run.dates else activity(spark, root).limit(0)
     return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
 

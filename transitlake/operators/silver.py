@@ -141,3 +141,49 @@ def union_all(dfs) -> DataFrame:
     for df in dfs[1:]:
         out = out.unionByName(df)
     return out
+
+
+SILVER_TABLE_COLUMN = "table"
+
+
+def silver_rows(poll_rows: DataFrame) -> DataFrame:
+    """Both silver tables' rows from one pass: per line entry one row tagged
+    `line_activity`, plus one row tagged `vehicle_positions` per listed
+    vehicle. Columns are the union of both tables' (others null)."""
+    ln = F.col("ln")
+
+    def record(table, direction, vehicle_id, captured_at, lat, lon, with_signs):
+        null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(table).alias(SILVER_TABLE_COLUMN),
+            ln.getField("c").alias("line_code"), ln.getField("cl").alias("line_id"),
+            (ln.getField("lt0") if with_signs else null_s).alias("origin_sign"),
+            (ln.getField("lt1") if with_signs else null_s).alias("destination_sign"),
+            (ln.getField("qv") if with_signs else null_l).alias("vehicle_count"),
+            direction.alias("direction"), vehicle_id.alias("vehicle_id"), captured_at.alias("captured_at"),
+            lat.alias("latitude"), lon.alias("longitude"))
+
+    null_d = F.lit(None).cast("double")
+    entry = record("line_activity", F.lit(None).cast("bigint"), F.lit(None).cast("bigint"),
+                   F.lit(None).cast("string"), null_d, null_d, True)
+    vehicles = F.transform(ln.getField("vs"), lambda v: record(
+        "vehicle_positions", ln.getField("sl"), v.getField("p"), v.getField("ta"), v.getField("py"),
+        v.getField("px"), False))
+    records = F.concat(F.array(entry), F.coalesce(vehicles, F.slice(F.array(entry), 1, 0)))
+    return (poll_rows.select("hr", "data_extracao", F.explode("l").alias("ln"))
+            .select(F.col("hr").alias("api_time"), "data_extracao", F.explode(records).alias("r"))
+            .select("api_time", "data_extracao", "r.*"))
+
+
+def both_silver_tables(bronze: DataFrame, registry: DataFrame, observation=None) -> DataFrame:
+    """Rows of both silver tables, tagged by table, from a single parse. With
+    an `Observation`, the number of documents that are not polls is counted
+    in the same pass, as `unparseable`."""
+    parsed = parse_snapshots(bronze)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count(F.when(~F.col("is_poll"), F.lit(1))).alias("unparseable"))
+    rows = with_poll_time(silver_rows(parsed.where(F.col("is_poll"))))
+    cols = [SILVER_TABLE_COLUMN] + [c for c in VEHICLE_POSITION_COLUMNS if c not in ("area_code", "consortium",
+                                                                                     "company")]
+    cols += ["origin_sign", "destination_sign", "vehicle_count", "area_code", "consortium", "company"]
+    return join_registry(rows, registry).select(*cols)

@@ -71,13 +71,33 @@ def build_silver(bronze: DataFrame, registry: DataFrame, activity_root: str, pos
                      None if dates is None else list(dates))
 
 
-def bronze_to_silver(spark: SparkSession, bronze_path: str, registry_path: str,
-                     activity_root: str, positions_root: str,
+def table_root(silver_root: str, table: str) -> str:
+    """Folder of one table inside a silver root written in one pass."""
+    return f"{silver_root.rstrip('/')}/{silver.SILVER_TABLE_COLUMN}={table}"
+
+
+def build_silver_one_pass(bronze: DataFrame, registry: DataFrame, silver_root: str, dates=None) -> SilverRun:
+    """Write both silver tables in one pass over bronze: each document is
+    parsed once, its line entries and vehicles come out of one explode, and
+    one write lays them out as `table=<name>/service_date=<date>` under
+    `silver_root`, each table its own date-partitioned folder. With `dates`,
+    only those dates are produced and replaced."""
+    obs = Observation("bronze")
+    rows = _only_dates(silver.both_silver_tables(bronze, registry, obs), dates)
+    (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, "service_date")
+     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "line_code", "vehicle_id", "polled_at")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(silver.SILVER_TABLE_COLUMN, "service_date").parquet(silver_root))
+    return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"),
+                     obs.get.get("unparseable"), None if dates is None else list(dates))
+
+
+def bronze_to_silver(spark: SparkSession, bronze_path: str, registry_path: str, silver_root: str,
                      bronze_format: str = "json", registry_format: str = "csv") -> SilverRun:
-    """Rebuild both silver tables for every date in the given bronze."""
-    return build_silver(read_bronze(spark, bronze_path, bronze_format),
-                        read_registry(spark, registry_path, registry_format),
-                        activity_root, positions_root)
+    """Rebuild both silver tables for every date in the given bronze, in one
+    pass, under `silver_root` (see `build_silver_one_pass`)."""
+    return build_silver_one_pass(read_bronze(spark, bronze_path, bronze_format),
+                                 read_registry(spark, registry_path, registry_format), silver_root)
 
 
 def folder_dates(bronze: DataFrame) -> DataFrame:
@@ -114,27 +134,27 @@ def dates_of(bronze: DataFrame) -> list:
             .distinct().orderBy("service_date").collect()]
 
 
-def rebuild_dates(bronze: DataFrame, registry: DataFrame, dates, activity_root: str,
-                  positions_root: str) -> SilverRun:
+def rebuild_dates(bronze: DataFrame, registry: DataFrame, dates, silver_root: str) -> SilverRun:
     """Rebuild the given service dates from all of `bronze`; other dates stay."""
     if not dates:
-        return SilverRun(activity_root, positions_root, None, [])
-    return build_silver(bronze, registry, activity_root, positions_root, dates)
+        return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"),
+                         None, [])
+    return build_silver_one_pass(bronze, registry, silver_root, dates)
 
 
-def reprocess_late_day(bronze: DataFrame, registry: DataFrame, folder: str, activity_root: str,
-                       positions_root: str, index_root: str | None = None) -> SilverRun:
+def reprocess_late_day(bronze: DataFrame, registry: DataFrame, folder: str, silver_root: str,
+                       index_root: str | None = None) -> SilverRun:
     """After lines land late in `folder`, rebuild just the service dates its
     documents touch, from every bronze row of those dates. With the folder
     index, only the folders holding those dates are read."""
     touched = dates_of(bronze.where(F.col("extract_date") == F.lit(folder)))
     if index_root is not None and touched:
         bronze = only_folders(bronze, folders_holding(bronze.sparkSession, index_root, touched))
-    return rebuild_dates(bronze, registry, touched, activity_root, positions_root)
+    return rebuild_dates(bronze, registry, touched, silver_root)
 
 
 def refresh(spark: SparkSession, payloads: DataFrame, history: DataFrame, registry: DataFrame, landed_root: str,
-            index_root: str, activity_root: str, positions_root: str, zone: str = "America/Sao_Paulo") -> SilverRun:
+            index_root: str, silver_root: str, zone: str = "America/Sao_Paulo") -> SilverRun:
     """The five-minute refresh: land payloads not landed before under
     `landed_root`, record which dates their folders now hold, and rebuild
     silver for the dates they touch from just the folders holding those dates.
@@ -149,8 +169,8 @@ def refresh(spark: SparkSession, payloads: DataFrame, history: DataFrame, regist
     append_folder_dates(pairs, index_root)
     touched = [r[0] for r in pairs.select("service_date").distinct().orderBy("service_date").collect()]
     if not touched:
-        return SilverRun(activity_root, positions_root, None, [])
+        return rebuild_dates(history, registry, [], silver_root)
     landed = landing.read_landed(spark, landed_root).select("extract_date", "doc")
     folders = folders_holding(spark, index_root, touched)
     scoped = only_folders(history.unionByName(landed), folders)
-    return rebuild_dates(scoped, registry, touched, activity_root, positions_root)
+    return rebuild_dates(scoped, registry, touched, silver_root)
