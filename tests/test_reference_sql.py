@@ -15,9 +15,10 @@ from transitlake.reference_sql import ORACLE_SQL
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
-    if not hasattr(jobs, name):
+    job = {"shift_of_day": jobs.shift_of_day_values}.get(name) or getattr(jobs, name, None)
+    if job is None:
         pytest.skip(f"{name} is built from inputs prepared outside the library")
-    df = getattr(jobs, name)(spark, tables_dir)
+    df = job(spark, tables_dir)
     cols, expected = duck_rows(tables_dir, ORACLE_SQL[name], TABLES)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]

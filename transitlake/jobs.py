@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.functions import day_key as day_key_of
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
 from transitlake.operators import silver, spatial, tracks
@@ -520,3 +521,100 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("lines", zero).alias("lines"), F.coalesce("vehicles", zero).alias("vehicles"),
                     F.coalesce("positions", zero).alias("positions"),
                     F.coalesce("distance_km", F.lit(0.0)).alias("distance_km")))
+
+
+# ---- building blocks, each exposed over the whole tables ----------------------
+
+def scan_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry rows selected by header name, index columns left out."""
+    return registry(spark, root)
+
+
+def scan_gtfs_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routes(spark, root).select("route_id", "route_short_name", "route_long_name", "route_color",
+                                      "route_text_color")
+
+
+def scan_gtfs_trips(spark: SparkSession, root: str) -> DataFrame:
+    return trips(spark, root).select("route_id", "trip_id", "shape_id")
+
+
+def scan_gtfs_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return shapes(spark, root).select("shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence")
+
+
+def drop_helper_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The raw registry without its unnamed index columns."""
+    raw = spark.read.parquet(table_path(root, "line_registry"))
+    return silver.drop_helper_columns(raw, ("_c0", "_c1"))
+
+
+def write_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Line activity written partitioned by service date, read back."""
+    out = run_folder(spark, "write_silver")
+    silver_jobs.write_by_date(activity(spark, root), out, ["line_code", "polled_at"])
+    return silver_jobs.read_activity(spark, out)
+
+
+def scan_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Both silver tables written in one pass, then the position history read
+    back as one table."""
+    out = run_folder(spark, "scan_silver")
+    run = silver_jobs.build_silver_one_pass(bronze(spark, root), registry(spark, root), out)
+    return silver_jobs.read_positions(spark, run.positions_root)
+
+
+def enrich_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Line entries with their poll date and time and registry attributes."""
+    return activity(spark, root)
+
+
+def join_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Line entries joined to the registry by exact line code (inner)."""
+    lines = silver.flatten_lines(silver.polls(bronze(spark, root), with_vehicles=False))
+    return silver.join_registry(lines, registry(spark, root))
+
+
+def filter_activity(spark: SparkSession, root: str, date: str = REPORT_DATE, shift: str = REPORT_SHIFT) -> DataFrame:
+    """Activity of one date and shift, with the report columns."""
+    return (fleet.filter_activity(activity(spark, root), date, shift)
+            .select("area_code", "consortium", "company", shift_of_day("api_time").alias("shift"), "service_date",
+                    "origin_sign", "destination_sign", "api_time", "line_code", "vehicle_count", "line_id"))
+
+
+def filter_activity_line(spark: SparkSession, root: str, line_code: str = REPORT_LINE, date: str = REPORT_DATE,
+                         shift: str = REPORT_SHIFT) -> DataFrame:
+    """Activity of one line, date and shift, with the report columns."""
+    return filter_activity(spark, root, date, shift).where(F.col("line_code") == F.lit(line_code))
+
+
+def fleet_totals(spark: SparkSession, root: str, date: str = REPORT_DATE, shift: str = REPORT_SHIFT) -> DataFrame:
+    """Observations of one date and shift by date, area and company."""
+    return fleet.fleet_totals(activity(spark, root), date, shift, ["service_date", "area_code", "company"])
+
+
+def sort_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions, newest poll first, then by line."""
+    return silver.sort_positions(positions(spark, root))
+
+
+def stamp_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload that is a JSON object, stamped with its receive minute."""
+    return landing.stamp_payloads(payloads(spark, root))
+
+
+def service_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each poll's stamp text with the timestamp and date read from it."""
+    p = silver.with_poll_time(silver.polls(bronze(spark, root), header_only=True))
+    return p.select("data_extracao", "polled_at", "service_date")
+
+
+def day_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each payload's receive instant with the landing-folder key of its local day."""
+    return payloads(spark, root).select("received_at", day_key_of("received_at", "America/Sao_Paulo").alias("day_key"))
+
+
+def shift_of_day_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct feed time in the polls with its shift."""
+    p = silver.polls(bronze(spark, root), header_only=True)
+    return p.select(F.col("hr").alias("api_time")).distinct().select("api_time", shift_of_day("api_time").alias("shift"))

@@ -415,6 +415,38 @@ e AS (SELECT service_date, unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS
 SELECT service_date, strftime(slot, '%H:%M') AS slot FROM e
 WHERE (service_date, slot) NOT IN (SELECT (service_date, slot) FROM c)"""
 
+
+SCAN_REGISTRY_SQL = "SELECT LINHA, CODIGO_AREA, CONSOCIO, EMPRESA FROM line_registry"
+SCAN_GTFS_ROUTES_SQL = (
+    "SELECT route_id, route_short_name, route_long_name, route_color, route_text_color FROM gtfs_routes")
+SCAN_GTFS_TRIPS_SQL = "SELECT route_id, trip_id, shape_id FROM gtfs_trips"
+SCAN_GTFS_SHAPES_SQL = f"""
+SELECT shape_id, shape_pt_lat, shape_pt_lon, shape_pt_sequence FROM ({LOAD_GTFS_SHAPES_SQL})"""
+DROP_HELPER_COLUMNS_SQL = SCAN_REGISTRY_SQL
+JOIN_REGISTRY_SQL = with_base("""
+SELECT api_time, data_extracao, line_code, line_id, origin_sign, destination_sign, vehicle_count,
+       area_code, consortium, company FROM flat_lines JOIN reg ON line_code = LINHA""")
+FILTER_ACTIVITY_SQL = with_base(f"""
+SELECT area_code, consortium, company, {shift_sql('api_time')} AS shift, service_date, origin_sign, destination_sign,
+       api_time, line_code, vehicle_count, line_id FROM activity WHERE {_REPORT}""")
+FILTER_ACTIVITY_LINE_SQL = with_base(f"""
+SELECT area_code, consortium, company, {shift_sql('api_time')} AS shift, service_date, origin_sign, destination_sign,
+       api_time, line_code, vehicle_count, line_id FROM activity WHERE {_REPORT} AND {_LINE}""")
+FLEET_TOTALS_SQL = with_base(f"""
+SELECT service_date, area_code, company, CAST(sum(vehicle_count) AS BIGINT) AS vehicles_in_operation
+FROM activity WHERE {_REPORT} GROUP BY ALL""")
+SERVICE_DATE_SQL = """
+SELECT json_extract_string(doc, '$.data_extracao') AS data_extracao,
+       try_strptime(json_extract_string(doc, '$.data_extracao'), '%Y-%m-%d %H:%M') AS polled_at,
+       CAST(try_strptime(json_extract_string(doc, '$.data_extracao'), '%Y-%m-%d %H:%M') AS DATE) AS service_date
+FROM (SELECT doc FROM bronze_snapshots WHERE json_valid(doc)) WHERE json_type(doc) = 'OBJECT'"""
+DAY_KEY_SQL = """
+SELECT received_at, strftime(received_at AT TIME ZONE 'America/Sao_Paulo', '%Y_%m_%d') AS day_key FROM feed_payloads"""
+SHIFT_OF_DAY_SQL = f"""
+SELECT api_time, {shift_sql('api_time')} AS shift FROM (
+  SELECT DISTINCT json_extract_string(doc, '$.hr') AS api_time
+  FROM (SELECT doc FROM bronze_snapshots WHERE json_valid(doc)) WHERE json_type(doc) = 'OBJECT')"""
+
 ORACLE_SQL: dict[str, str] = {
     "flatten_lines": FLATTEN_LINES_SQL,
     "flatten_vehicles": FLATTEN_VEHICLES_SQL,
@@ -481,4 +513,20 @@ ORACLE_SQL: dict[str, str] = {
     "dedupe_bronze": DEDUPE_BRONZE_SQL,
     "shape_quality": SHAPE_QUALITY_SQL,
     "missed_polls": MISSED_POLLS_SQL,
+    "scan_registry": SCAN_REGISTRY_SQL,
+    "scan_gtfs_routes": SCAN_GTFS_ROUTES_SQL,
+    "scan_gtfs_trips": SCAN_GTFS_TRIPS_SQL,
+    "scan_gtfs_shapes": SCAN_GTFS_SHAPES_SQL,
+    "drop_helper_columns": DROP_HELPER_COLUMNS_SQL,
+    "write_silver": LINE_ACTIVITY_SQL,
+    "scan_silver": VEHICLE_POSITIONS_SQL,
+    "enrich_activity": LINE_ACTIVITY_SQL,
+    "join_registry": JOIN_REGISTRY_SQL,
+    "filter_activity": FILTER_ACTIVITY_SQL,
+    "filter_activity_line": FILTER_ACTIVITY_LINE_SQL,
+    "fleet_totals": FLEET_TOTALS_SQL,
+    "sort_positions": VEHICLE_POSITIONS_SQL,
+    "service_date": SERVICE_DATE_SQL,
+    "day_key": DAY_KEY_SQL,
+    "shift_of_day": SHIFT_OF_DAY_SQL,
 }
