@@ -27,9 +27,9 @@ def _rows():
 
 def test_chunked_scan_equals_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k long, t timestamp_ntz, a long, v double, flag int").repartition(7)
-    within = [F.col("a").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    got = ordered_scan(df, ["k"], "t", within, ["v"], ["flag"]).select("k", "t", "a", "v", "seq", "prev_v", "run_flag")
-    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), *within)
+    got = ordered_scan(df, ["k"], "t", ["a", "v"], ["v"], ["flag"]).select("k", "t", "a", "v", "seq", "prev_v", "run_flag")
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("a").asc_nulls_first(),
+                                        F.col("v").asc_nulls_first())
     want = df.select("k", "t", "a", "v", F.row_number().over(w).cast("bigint").alias("seq"),
                      F.lag("v").over(w).alias("prev_v"), F.sum("flag").over(w).alias("run_flag"))
     # rows tied in the whole order may swap seq and prev_v; compare what is tie-invariant exactly

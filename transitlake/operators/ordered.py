@@ -14,11 +14,15 @@ window's under any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _chunk_summary(rows: DataFrame, keys: list[str], chunk: str, values: list[str], sums: list[str]) -> DataFrame:
+def _chunk_summary(rows: DataFrame, keys: list[str], chunk: str, within: list[str],
+                   values: list[str], sums: list[str]) -> DataFrame:
+    """One row per (key, chunk): its row count, the sums' totals and the
+    values of its last row in order. Built from the windowed rows, whose
+    shuffle it shares, so the input is parsed and shuffled once."""
     last = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_lrn")) if values else F.lit(None)
     agg = [F.count(F.lit(1)).alias("_n"), last.alias("_last")] + [F.sum(s).alias(f"_tot_{s}") for s in sums]
     summary = rows.groupBy(*keys, chunk).agg(*agg)
@@ -31,14 +35,15 @@ def _chunk_summary(rows: DataFrame, keys: list[str], chunk: str, values: list[st
         *[F.coalesce(F.sum(f"_tot_{s}").over(before), F.lit(0)).alias(f"_cbase_{s}") for s in sums])
 
 
-def ordered_scan(df: DataFrame, keys: list[str], chunk: str, order_within: list[Column],
+def ordered_scan(df: DataFrame, keys: list[str], chunk: str, within: list[str],
                  values: list[str] = (), sums: list[str] = ()) -> DataFrame:
-    """Within each group of `keys`, ordered by `chunk` then `order_within`, add
+    """Within each group of `keys`, ordered by `chunk` then the columns
+    `within` (all ascending, nulls first), add
     `seq` (row number from 1), `prev_<v>` (value on the previous row, null on
     the first) for each of `values`, and `run_<s>` (running sum including the
     row) for each of `sums`."""
     values, sums = list(values), list(sums)
-    local = Window.partitionBy(*keys, chunk).orderBy(*order_within)
+    local = Window.partitionBy(*keys, chunk).orderBy(*[F.col(c).asc_nulls_first() for c in within])
     rows = df.withColumn("_lrn", F.row_number().over(local))
     for v in values:
         rows = rows.withColumn(f"_lprev_{v}", F.lag(v).over(local))
@@ -46,7 +51,7 @@ def ordered_scan(df: DataFrame, keys: list[str], chunk: str, order_within: list[
         # the default frame runs to the last row tied with the current one, so
         # rows equal in the whole order get equal sums whatever their tie order
         rows = rows.withColumn(f"_lrun_{s}", F.sum(s).over(local))
-    summary = _chunk_summary(rows, keys, chunk, values, sums)
+    summary = _chunk_summary(rows, keys, chunk, list(within), values, sums)
     out = rows.join(summary, [*keys, chunk], "left")
     first = F.col("_lrn") == 1
     out = out.withColumn("seq", (F.col("_offset") + F.col("_lrn")).cast("bigint"))

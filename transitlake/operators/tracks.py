@@ -35,16 +35,12 @@ def track_points_of(positions: DataFrame) -> DataFrame:
                    & F.col("shift").isNotNull()))
 
 
-def _within_poll(cols=TRACK_ORDER[1:] + TIE_BREAK) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
-
-
 def with_steps(points: DataFrame, extra_previous=()) -> DataFrame:
     """Add `seq` (rank in track order from 1) and `step_km` (distance from the
     previous point; 0.0 for the first; null when a coordinate is missing),
     plus `prev_<c>` for each column in `extra_previous`."""
     values = ["latitude", "longitude", *extra_previous]
-    out = ordered_scan(points, TRACK_KEY, "polled_at", _within_poll(), values)
+    out = ordered_scan(points, TRACK_KEY, "polled_at", TRACK_ORDER[1:] + TIE_BREAK, values)
     step = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     return (out.withColumn("step_km", F.when(F.col("seq") == 1, F.lit(0.0)).otherwise(step))
             .drop("prev_latitude", "prev_longitude"))
@@ -146,7 +142,7 @@ def track_sessions(positions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     `gap_minutes`, with start, end, points and distance of each session."""
     rows = positions.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull()
                            & F.col("polled_at").isNotNull())
-    within = _within_poll(TRACK_ORDER[1:])
+    within = TRACK_ORDER[1:]
     rows = ordered_scan(rows, DAY_KEY, "polled_at", within, ["polled_at", "latitude", "longitude"])
     gap = F.timestamp_diff("SECOND", F.col("prev_polled_at"), F.col("polled_at")) > F.lit(gap_minutes * 60)
     rows = (rows.withColumn("_new", F.when(F.col("prev_polled_at").isNull() | gap, F.lit(1)).otherwise(F.lit(0)))
@@ -165,7 +161,7 @@ def vehicle_assignments(positions: DataFrame) -> DataFrame:
     """Per vehicle and date, the successive runs of one line code (null equals
     null), with first and last poll of each run."""
     rows = positions.where(F.col("vehicle_id").isNotNull() & F.col("service_date").isNotNull())
-    within = _within_poll(TRACK_ORDER[1:])
+    within = TRACK_ORDER[1:]
     rows = ordered_scan(rows, DAY_KEY, "polled_at", within, ["line_code"])
     changed = (F.col("seq") == 1) | ~F.col("prev_line_code").eqNullSafe(F.col("line_code"))
     rows = rows.withColumn("_new", F.when(changed, F.lit(1)).otherwise(F.lit(0))).drop("seq", "prev_line_code")
