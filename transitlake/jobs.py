@@ -32,6 +32,15 @@ REPORT_VEHICLE = 100001
 REPORT_FOLDER = "2024_04_10"
 
 
+# Computed distances and speeds are reported to 1e-9 (a micrometre in km):
+# below that, results differ only by floating-point summation order.
+REPORT_DECIMALS = 9
+
+
+def _rounded(df: DataFrame, *cols: str) -> DataFrame:
+    return df.withColumns({c: F.round(F.col(c), REPORT_DECIMALS) for c in cols})
+
+
 # ---- inputs -----------------------------------------------------------------
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -186,11 +195,11 @@ def line_service_span(spark: SparkSession, root: str) -> DataFrame:
 # ---- tracks -----------------------------------------------------------------
 
 def step_distance(spark: SparkSession, root: str) -> DataFrame:
-    return tracks.step_distance(positions(spark, root))
+    return _rounded(tracks.step_distance(positions(spark, root)), "step_km")
 
 
 def track_distance(spark: SparkSession, root: str) -> DataFrame:
-    return tracks.track_distance(positions(spark, root))
+    return _rounded(tracks.track_distance(positions(spark, root)), "distance_km")
 
 
 def track_line(spark: SparkSession, root: str) -> DataFrame:
@@ -210,23 +219,23 @@ def multi_line_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_daily_km(spark: SparkSession, root: str) -> DataFrame:
-    return tracks.vehicle_daily_km(positions(spark, root))
+    return _rounded(tracks.vehicle_daily_km(positions(spark, root)), "distance_km")
 
 
 def company_km(spark: SparkSession, root: str) -> DataFrame:
-    return tracks.company_km(positions(spark, root))
+    return _rounded(tracks.company_km(positions(spark, root)), "distance_km")
 
 
 def speed_outliers(spark: SparkSession, root: str, max_kmh: float = 120.0) -> DataFrame:
-    return tracks.speed_outliers(positions(spark, root), max_kmh)
+    return _rounded(tracks.speed_outliers(positions(spark, root), max_kmh), "step_km", "speed_kmh")
 
 
 def parked_vehicles(spark: SparkSession, root: str, min_points: int = 6, max_km: float = 0.5) -> DataFrame:
-    return tracks.parked_vehicles(positions(spark, root), min_points, max_km)
+    return _rounded(tracks.parked_vehicles(positions(spark, root), min_points, max_km), "distance_km")
 
 
 def track_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
-    return tracks.track_sessions(positions(spark, root), gap_minutes)
+    return _rounded(tracks.track_sessions(positions(spark, root), gap_minutes), "distance_km")
 
 
 def vehicle_assignments(spark: SparkSession, root: str) -> DataFrame:
@@ -277,12 +286,12 @@ def position_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bus_bunching(spark: SparkSession, root: str, max_km: float = 0.2) -> DataFrame:
-    return spatial.bus_bunching(positions(spark, root), max_km)
+    return _rounded(spatial.bus_bunching(positions(spark, root), max_km), "distance_km")
 
 
 def off_route_positions(spark: SparkSession, root: str, max_km: float = 0.3) -> DataFrame:
     geometry = gtfs.route_geometry(trips(spark, root), shapes(spark, root))
-    return spatial.off_route_positions(positions(spark, root), geometry, max_km)
+    return _rounded(spatial.off_route_positions(positions(spark, root), geometry, max_km), "nearest_km")
 
 
 def depot_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +384,7 @@ def shape_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_length(spark: SparkSession, root: str) -> DataFrame:
-    return gtfs.route_length(shapes(spark, root))
+    return _rounded(gtfs.route_length(shapes(spark, root)), "length_km")
 
 
 def shape_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -520,7 +529,7 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("activity_rows", zero).alias("activity_rows"),
                     F.coalesce("lines", zero).alias("lines"), F.coalesce("vehicles", zero).alias("vehicles"),
                     F.coalesce("positions", zero).alias("positions"),
-                    F.coalesce("distance_km", F.lit(0.0)).alias("distance_km")))
+                    F.round(F.coalesce("distance_km", F.lit(0.0)), REPORT_DECIMALS).alias("distance_km")))
 
 
 # ---- building blocks, each exposed over the whole tables ----------------------

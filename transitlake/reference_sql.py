@@ -181,19 +181,20 @@ SELECT service_date, {shift_sql('api_time')} AS shift, CAST(floor(latitude * 100
 FROM positions WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL""")
 STEP_DISTANCE_SQL = with_base("""
 SELECT vehicle_id, service_date, shift, CAST(seq AS BIGINT) AS seq, polled_at, captured_at, line_code,
-       latitude, longitude, step_km FROM steps""")
+       latitude, longitude, round(step_km, 9) AS step_km FROM steps""")
 TRACK_DISTANCE_SQL = with_base("""
-SELECT vehicle_id, service_date, shift, CAST(count(*) AS BIGINT) AS points, coalesce(sum(step_km), 0.0) AS distance_km
+SELECT vehicle_id, service_date, shift, CAST(count(*) AS BIGINT) AS points,
+       round(coalesce(sum(step_km), 0.0), 9) AS distance_km
 FROM steps GROUP BY ALL""")
 TRACK_LINE_SQL = with_base("SELECT vehicle_id, service_date, shift, line_code FROM steps WHERE seq = 1")
 VEHICLE_DAILY_KM_SQL = with_base("""
 SELECT vehicle_id, service_date, CAST(count(*) AS BIGINT) AS tracks, CAST(sum(points) AS BIGINT) AS points,
-       sum(distance_km) AS distance_km
+       round(sum(distance_km), 9) AS distance_km
 FROM (SELECT vehicle_id, service_date, shift, count(*) AS points, coalesce(sum(step_km), 0.0) AS distance_km
       FROM steps GROUP BY ALL) GROUP BY ALL""")
 COMPANY_KM_SQL = with_base("""
 SELECT service_date, company, CAST(count(*) FILTER (WHERE seq > 1) AS BIGINT) AS steps,
-       coalesce(sum(step_km), 0.0) AS distance_km FROM steps GROUP BY ALL""")
+       round(coalesce(sum(step_km), 0.0), 9) AS distance_km FROM steps GROUP BY ALL""")
 MULTI_LINE_TRACKS_SQL = with_base("""
 SELECT vehicle_id, service_date, shift, CAST(count(DISTINCT line_code) AS BIGINT) AS line_count,
        list_sort(list(DISTINCT line_code)) AS lines
@@ -254,7 +255,7 @@ v AS (SELECT DISTINCT shape_id, shape_pt_sequence, shape_pt_lat, shape_pt_lon FR
 st AS (SELECT shape_id, {haversine_sql('lag(shape_pt_lat) OVER w', 'lag(shape_pt_lon) OVER w', 'shape_pt_lat', 'shape_pt_lon')} AS d
        FROM v WINDOW w AS (PARTITION BY shape_id ORDER BY shape_pt_sequence, shape_pt_lat, shape_pt_lon)),
 agg AS (SELECT shape_id, CAST(count(*) AS BIGINT) AS vertices, coalesce(sum(d), 0.0) AS length_km FROM st GROUP BY ALL)
-SELECT ids.shape_id, coalesce(vertices, 0) AS vertices, length_km
+SELECT ids.shape_id, coalesce(vertices, 0) AS vertices, round(length_km, 9) AS length_km
 FROM (SELECT DISTINCT shape_id FROM s) ids LEFT JOIN agg USING (shape_id)"""
 REGISTRY_CONFLICTS_SQL = """
 SELECT upper(trim(LINHA)) AS line_key, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT LINHA) AS BIGINT) AS spellings,
@@ -289,7 +290,7 @@ k AS (SELECT service_date, sum(d) AS distance_km FROM
       GROUP BY ALL)""", """
 SELECT coalesce(a.service_date, p.service_date) AS service_date, coalesce(observations, 0) AS observations,
        coalesce(activity_rows, 0) AS activity_rows, coalesce(lines, 0) AS lines, coalesce(vehicles, 0) AS vehicles,
-       coalesce(positions, 0) AS positions, coalesce(k.distance_km, 0.0) AS distance_km
+       coalesce(positions, 0) AS positions, round(coalesce(k.distance_km, 0.0), 9) AS distance_km
 FROM a FULL JOIN p ON a.service_date = p.service_date
 LEFT JOIN k ON k.service_date = coalesce(a.service_date, p.service_date)""")
 
@@ -315,7 +316,7 @@ s AS (SELECT *, sum(new_s) OVER (PARTITION BY vehicle_id, service_date ORDER BY
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM n)""", f"""
 SELECT vehicle_id, service_date, CAST(session AS BIGINT) AS session, min(polled_at) AS start_at, max(polled_at) AS end_at,
        CAST(count(*) AS BIGINT) AS points,
-       coalesce(sum(CASE WHEN new_s = 0 THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} END), 0.0) AS distance_km
+       round(coalesce(sum(CASE WHEN new_s = 0 THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} END), 0.0), 9) AS distance_km
 FROM s GROUP BY ALL""")
 
 VEHICLE_ASSIGNMENTS_SQL = with_more(f"""
@@ -337,8 +338,8 @@ o AS (SELECT vehicle_id, service_date, shift, seq, step_km,
       FROM steps),
 d AS (SELECT *, CAST(cap - lag(cap) OVER (PARTITION BY vehicle_id, service_date, shift ORDER BY seq) AS BIGINT) AS seconds
       FROM o)""", """
-SELECT vehicle_id, service_date, shift, CAST(seq AS BIGINT) AS seq, step_km, seconds,
-       step_km / (seconds / 3600.0) AS speed_kmh
+SELECT vehicle_id, service_date, shift, CAST(seq AS BIGINT) AS seq, round(step_km, 9) AS step_km, seconds,
+       round(step_km / (seconds / 3600.0), 9) AS speed_kmh
 FROM d WHERE seq > 1 AND step_km IS NOT NULL AND seconds > 0 AND step_km / (seconds / 3600.0) > 120""")
 
 STALE_POSITIONS_SQL = with_more("""
@@ -353,8 +354,9 @@ SELECT s.vehicle_id, s.service_date, s.shift, s.line_code, r.route_id, r.route_l
 FROM steps s LEFT JOIN gtfs_routes r ON r.route_id = s.line_code WHERE s.seq = 1""")
 
 PARKED_VEHICLES_SQL = with_base("""
-SELECT * FROM (SELECT vehicle_id, service_date, shift, CAST(count(*) AS BIGINT) AS points,
-                      coalesce(sum(step_km), 0.0) AS distance_km FROM steps GROUP BY ALL)
+SELECT vehicle_id, service_date, shift, points, round(distance_km, 9) AS distance_km
+FROM (SELECT vehicle_id, service_date, shift, CAST(count(*) AS BIGINT) AS points,
+             coalesce(sum(step_km), 0.0) AS distance_km FROM steps GROUP BY ALL)
 WHERE points >= 6 AND distance_km < 0.5""")
 
 PREVIEW_POSITIONS_SQL = with_base("""
