@@ -89,3 +89,29 @@ def test_stream_bronze_restart_equals_landing(spark, sf001, work):
     def parsed(rows):
         return sorted((r.extract_date, r.data_extracao, json.dumps(json.loads(r.doc), sort_keys=True)) for r in rows)
     assert parsed(got) == parsed(want)
+
+
+def test_foreach_batch_sinks_ignore_a_replayed_batch(spark, sf001, work):
+    """A batch applied twice (as after a restart between writing and
+    committing) leaves both view tables as they were after the first time."""
+    pos = jobs.positions(spark, sf001)
+    half = pos.where(F.col("vehicle_id") % 2 == 0)
+    rest = pos.where(F.col("vehicle_id") % 2 == 1)
+    latest_root = os.path.join(work, "replay_latest")
+    spark.createDataFrame([], views.LATEST_TABLE).write.mode("ignore").partitionBy("bucket").parquet(latest_root)
+    views.merge_latest(spark, half, latest_root, 4)
+    views.merge_latest(spark, rest, latest_root, 4)
+    once = normalise(views.latest_positions(spark, latest_root).collect())
+    views.merge_latest(spark, rest, latest_root, 4)
+    assert normalise(views.latest_positions(spark, latest_root).collect()) == once
+    assert once == normalise(tracks.latest_vehicle_position(pos).collect())
+
+    act = jobs.activity(spark, sf001)
+    windows_root = os.path.join(work, "replay_windows")
+    for batch_id, part in ((0, act.where(F.col("line_id") % 2 == 0)), (1, act.where(F.col("line_id") % 2 == 1)),
+                           (1, act.where(F.col("line_id") % 2 == 1))):
+        views.write_window_partials(part, batch_id, windows_root)
+    batch = views.window_partials(act).select(
+        "window_start", "window_end", "line_code",
+        F.coalesce("observations", F.lit(0).cast("bigint")).alias("observations"), "rows")
+    assert normalise(views.fleet_windows(spark, windows_root).collect()) == normalise(batch.collect())

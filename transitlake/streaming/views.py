@@ -43,14 +43,20 @@ def window_partials(activity: DataFrame, minutes: int = 15) -> DataFrame:
                     "line_code", "observations", "rows"))
 
 
+def write_window_partials(batch: DataFrame, batch_id: int, partials_root: str, minutes: int = 15) -> None:
+    """Write one micro-batch's partial counts under its batch-id partition,
+    replacing that partition if the batch is replayed."""
+    (window_partials(batch, minutes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(partials_root))
+
+
 def stream_fleet_windows(spark: SparkSession, activity_root: str, partials_root: str, checkpoint: str,
                          minutes: int = 15, available_now: bool = True, processing_time: str = "5 minutes",
                          files_per_trigger: int | None = None):
     """Start the windowed-count stream over streamed line activity."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (window_partials(batch, minutes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials_root))
+        write_window_partials(batch, batch_id, partials_root, minutes)
 
     w = (silver_stream(spark, activity_root, "line_activity", files_per_trigger).writeStream
          .foreachBatch(write_batch)
