@@ -15,7 +15,7 @@ from transitlake.reference_sql import ORACLE_SQL
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
-    job = {"shift_of_day": jobs.shift_of_day_values}.get(name) or getattr(jobs, name, None)
+    job = {"shift_of_day": jobs.shift_of_day_values, "haversine_km": jobs.haversine_km}.get(name) or getattr(jobs, name, None)
     if job is None:
         pytest.skip(f"{name} is built from inputs prepared outside the library")
     df = job(spark, tables_dir)

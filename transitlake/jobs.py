@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions import day_key as day_key_of
+from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
 from transitlake.operators import silver, spatial, tracks
@@ -627,3 +628,16 @@ def shift_of_day_values(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct feed time in the polls with its shift."""
     p = silver.polls(bronze(spark, root), header_only=True)
     return p.select(F.col("hr").alias("api_time")).distinct().select("api_time", shift_of_day("api_time").alias("shift"))
+
+
+def haversine_km(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle length of every route shape segment."""
+    segs = gtfs.shape_segments(trips(spark, root), shapes(spark, root))
+    return _rounded(segs.select("route_id", "shape_id", "seg",
+                                haversine("from_lat", "from_lon", "to_lat", "to_lon").alias("segment_km")),
+                    "segment_km")
+
+
+def cast_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Shape coordinates typed from text; unreadable text gives null."""
+    return shapes(spark, root).select("shape_id", "shape_pt_lat", "shape_pt_lon")

@@ -449,6 +449,12 @@ SELECT api_time, {shift_sql('api_time')} AS shift FROM (
   SELECT DISTINCT json_extract_string(doc, '$.hr') AS api_time
   FROM (SELECT doc FROM bronze_snapshots WHERE json_valid(doc)) WHERE json_type(doc) = 'OBJECT')"""
 
+HAVERSINE_KM_SQL = f"""
+SELECT route_id, shape_id, seg, round({haversine_sql('from_lat', 'from_lon', 'to_lat', 'to_lon')}, 9) AS segment_km
+FROM ({SHAPE_SEGMENTS_SQL})"""
+CAST_COORDINATES_SQL = f"""
+SELECT shape_id, shape_pt_lat, shape_pt_lon FROM ({LOAD_GTFS_SHAPES_SQL})"""
+
 ORACLE_SQL: dict[str, str] = {
     "flatten_lines": FLATTEN_LINES_SQL,
     "flatten_vehicles": FLATTEN_VEHICLES_SQL,
@@ -531,4 +537,6 @@ ORACLE_SQL: dict[str, str] = {
     "service_date": SERVICE_DATE_SQL,
     "day_key": DAY_KEY_SQL,
     "shift_of_day": SHIFT_OF_DAY_SQL,
+    "haversine_km": HAVERSINE_KM_SQL,
+    "cast_coordinates": CAST_COORDINATES_SQL,
 }
