@@ -90,7 +90,8 @@ def bus_bunching(positions: DataFrame, max_km: float = 0.2) -> DataFrame:
 
 
 def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
-                      key: str = "route_id", checkpoint: bool = True) -> DataFrame:
+                      key: str = "route_id", checkpoint: bool = True,
+                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Exact distance from each distinct point (key, latitude, longitude) to the
     nearest vertex of the same key, for points farther than `radius_km` from
     every vertex; nearer points are dropped.
@@ -102,6 +103,11 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
     ends. Typically all but a few faulty positions end at the first level."""
     pts = points.select(key, "latitude", "longitude").distinct()
     verts = vertices.select(key, F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lon")).distinct()
+    if checkpoint:
+        verts = verts.checkpoint()
+    # schedule geometry is small next to the positions: broadcast it when its
+    # size is proven, so the nine copies of each point never cross the network
+    small = verts.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     found = []
     size = radius_km
     while True:
@@ -109,7 +115,7 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
         home = grid_home(verts.select(key, F.col("v_lat").alias("latitude"), F.col("v_lon").alias("longitude")),
                          size).select(key, "_band", "_cell", F.col("latitude").alias("v_lat"),
                                       F.col("longitude").alias("v_lon"))
-        best = (probe.join(home, [key, "_band", "_cell"])
+        best = (probe.join(F.broadcast(home) if small else home, [key, "_band", "_cell"])
                 .groupBy(key, "latitude", "longitude")
                 .agg(F.min(haversine_km("latitude", "longitude", "v_lat", "v_lon")).alias("nearest_km")))
         if checkpoint:
