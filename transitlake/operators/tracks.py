@@ -24,10 +24,6 @@ TRACK_ORDER = ["polled_at", "captured_at", "line_id", "latitude", "longitude"]
 TIE_BREAK = ["area_code", "consortium", "company"]
 
 
-def _order(cols=TRACK_ORDER) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
-
-
 def track_points_of(positions: DataFrame) -> DataFrame:
     """Positions with their shift, keeping only rows with a full track key."""
     return (positions.withColumn("shift", shift_of_day("api_time"))
