@@ -94,3 +94,14 @@ def test_refresh_rerun_lands_nothing_and_keeps_silver(spark, sf001):
     assert second.dates == [] and first.dates
     assert landing.read_landed(spark, f"{out}/landed").count() == lines
     assert normalise(silver_jobs.read_activity(spark, first.activity_root).collect()) == act
+
+
+def test_quarantine_split_keeps_every_row(spark, odd):
+    from transitlake.operators import quality
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    pos = jobs.positions(spark, odd)
+    clean, bad = quality.write_quarantine(pos, f"{out}/q")
+    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
+    assert n_clean + n_bad == pos.count()
+    assert n_bad == quality.quarantine_bad_positions(pos).count()
+    assert spark.read.parquet(clean).where(F.col("reason").isNotNull()).count() == 0

@@ -339,11 +339,9 @@ def missed_polls(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_positions(spark: SparkSession, root: str) -> DataFrame:
     """Writes clean and quarantined positions apart and returns the quarantined."""
-    out = run_folder(spark, "quarantine_bad_positions")
-    pos = positions(spark, root).withColumn("reason", quality.quarantine_reason()).checkpoint()
-    pos.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    pos.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantined")
-    return quality.quarantine_bad_positions(spark.read.parquet(f"{out}/quarantined").drop("reason"))
+    _, quarantined = quality.write_quarantine(positions(spark, root), run_folder(spark, "quarantine_bad_positions"))
+    return (spark.read.parquet(quarantined)
+            .select("service_date", "polled_at", "vehicle_id", "line_code", "latitude", "longitude", "reason"))
 
 
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:

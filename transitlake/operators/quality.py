@@ -137,6 +137,17 @@ def quarantine_bad_positions(positions: DataFrame, region=DEFAULT_REGION) -> Dat
             .select("service_date", "polled_at", "vehicle_id", "line_code", "latitude", "longitude", "reason"))
 
 
+def write_quarantine(positions: DataFrame, root: str, region=DEFAULT_REGION) -> tuple[str, str]:
+    """Write clean and quarantined positions apart in one pass, as
+    `status=clean` and `status=quarantined` folders under `root` (the
+    quarantined rows keep their reason). Returns the two folders."""
+    reason = quarantine_reason(region=region)
+    status = F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    (positions.withColumn("reason", reason).withColumn("status", status)
+     .hint("rebalance", "status").write.mode("overwrite").partitionBy("status").parquet(root))
+    return f"{root.rstrip('/')}/status=clean", f"{root.rstrip('/')}/status=quarantined"
+
+
 def clean_positions(positions: DataFrame, region=DEFAULT_REGION) -> DataFrame:
     """Positions with usable coordinates."""
     return positions.where(quarantine_reason(region=region).isNull())
