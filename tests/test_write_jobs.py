@@ -70,6 +70,12 @@ def test_write_hierarchy_round_trip(spark, sf001):
     assert normalise(layout.read_hierarchy_positions(spark, f"{out}/p").collect()) == \
         normalise(layout.with_hierarchy(pos).collect())
     assert not any(d.startswith("line_code=") for _, dirs, _ in os.walk(f"{out}/a") for d in dirs)
+    a_root, p_root = layout.write_hierarchy_one_pass(jobs.bronze(spark, sf001), jobs.registry(spark, sf001),
+                                                     f"{out}/one")
+    assert normalise(layout.read_hierarchy_activity(spark, a_root).collect()) == \
+        normalise(layout.with_hierarchy(act).collect())
+    assert normalise(layout.read_hierarchy_positions(spark, p_root).collect()) == \
+        normalise(layout.with_hierarchy(pos).collect())
 
 
 def test_feed_to_silver_returns_touched_dates(spark, sf001):

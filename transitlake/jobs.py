@@ -461,11 +461,11 @@ def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    """Write both silver tables in the year/month/day/shift layout; returns activity read back."""
-    out = run_folder(spark, "write_hierarchy")
-    layout.write_hierarchy(activity(spark, root), positions(spark, root), f"{out}/line_activity",
-                           f"{out}/vehicle_positions")
-    return layout.read_hierarchy_activity(spark, f"{out}/line_activity")
+    """Write both silver tables in the year/month/day/shift layout in one
+    pass; returns the activity read back."""
+    activity_root, _ = layout.write_hierarchy_one_pass(bronze(spark, root), registry(spark, root),
+                                                       run_folder(spark, "write_hierarchy"))
+    return layout.read_hierarchy_activity(spark, activity_root)
 
 
 # ---- streaming --------------------------------------------------------------

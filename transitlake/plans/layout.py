@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.functions import shift_of_day
+from transitlake.operators import silver
 from transitlake.schemas import LINE_ACTIVITY, VEHICLE_POSITIONS
 
 HIERARCHY = ["year", "month", "day", "shift"]
@@ -30,6 +31,20 @@ def _write(df: DataFrame, root: str, sort_cols) -> None:
      .partitionBy(*HIERARCHY).parquet(root))
 
 
+def write_hierarchy_one_pass(bronze: DataFrame, registry: DataFrame, root: str) -> tuple[str, str]:
+    """Write both tables in the layout from one parse of bronze, in one job:
+    `table=<name>/year=/month=/day=/shift=` under `root`, rows ordered by line
+    (and vehicle) inside files. Returns the activity and positions folders."""
+    rows = with_hierarchy(silver.both_silver_tables(bronze, registry))
+    (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, *HIERARCHY)
+     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "line_code", "vehicle_id", "polled_at")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(silver.SILVER_TABLE_COLUMN, *HIERARCHY).parquet(root))
+    base = root.rstrip("/")
+    return (f"{base}/{silver.SILVER_TABLE_COLUMN}=line_activity",
+            f"{base}/{silver.SILVER_TABLE_COLUMN}=vehicle_positions")
+
+
 def _schema(base: T.StructType) -> T.StructType:
     return T.StructType(list(base.fields) + [
         T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
