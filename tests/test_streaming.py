@@ -115,3 +115,15 @@ def test_foreach_batch_sinks_ignore_a_replayed_batch(spark, sf001, work):
         "window_start", "window_end", "line_code",
         F.coalesce("observations", F.lit(0).cast("bigint")).alias("observations"), "rows")
     assert normalise(views.fleet_windows(spark, windows_root).collect()) == normalise(batch.collect())
+
+
+def test_compacted_windows_equal_uncompacted(spark, sf001, work):
+    act = jobs.activity(spark, sf001)
+    root, compacted = os.path.join(work, "compact_partials"), os.path.join(work, "compacted")
+    for batch_id in range(4):
+        views.write_window_partials(act.where(F.pmod(F.col("line_id"), F.lit(4)) == batch_id), batch_id, root)
+    want = normalise(views.fleet_windows(spark, root).collect())
+    views.compact_fleet_windows(spark, root, compacted, 1)
+    assert normalise(views.fleet_windows(spark, root, compacted).collect()) == want
+    views.compact_fleet_windows(spark, root, compacted, 3)
+    assert normalise(views.fleet_windows(spark, root, compacted).collect()) == want

@@ -65,13 +65,56 @@ def stream_fleet_windows(spark: SparkSession, activity_root: str, partials_root:
     return w.start()
 
 
-def fleet_windows(spark: SparkSession, partials_root: str) -> DataFrame:
-    """The current windowed counts: partials of all batches summed."""
+WINDOW_TOTALS = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("line_code", T.StringType()), T.StructField("observations", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("upto", T.LongType())])
+
+
+def _sum_partials(df: DataFrame) -> DataFrame:
+    return (df.groupBy("window_start", "window_end", "line_code")
+            .agg(F.sum("observations").alias("observations"), F.sum("rows").alias("rows")))
+
+
+def _latest_compaction(spark: SparkSession, compacted_root: str):
+    totals = spark.read.schema(WINDOW_TOTALS).parquet(compacted_root)
+    upto = totals.agg(F.max("upto")).first()[0]
+    return totals, upto
+
+
+def compact_fleet_windows(spark: SparkSession, partials_root: str, compacted_root: str, upto_batch: int) -> None:
+    """Fold the partials of batches up to `upto_batch` into running totals
+    under `compacted_root` (partition `upto=<batch>`), starting from the
+    latest earlier compaction, so readers no longer scan old partials.
+    Nothing is deleted; old partials can be expired by retention."""
+    spark.createDataFrame([], WINDOW_TOTALS).write.mode("ignore").partitionBy("upto").parquet(compacted_root)
+    totals, prev = _latest_compaction(spark, compacted_root)
+    parts = spark.read.parquet(partials_root).where(F.col("batch_id") <= F.lit(upto_batch))
+    base = None
+    if prev is not None:
+        parts = parts.where(F.col("batch_id") > F.lit(prev))
+        base = totals.where(F.col("upto") == F.lit(prev)).drop("upto")
+    cols = ["window_start", "window_end", "line_code", "observations", "rows"]
+    merged = parts.select(*cols) if base is None else base.select(*cols).unionByName(parts.select(*cols))
+    (_sum_partials(merged).withColumn("upto", F.lit(upto_batch).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto")
+     .parquet(compacted_root))
+
+
+def fleet_windows(spark: SparkSession, partials_root: str, compacted_root: str | None = None) -> DataFrame:
+    """The current windowed counts: the latest compaction (if any) plus the
+    partials of later batches, summed."""
     p = spark.read.parquet(partials_root)
-    return (p.groupBy("window_start", "window_end", "line_code")
-            .agg(F.coalesce(F.sum("observations"), F.lit(0).cast("bigint")).alias("observations"),
-                 F.sum("rows").alias("rows"))
-            .select("window_start", "window_end", "line_code", "observations", "rows"))
+    cols = ["window_start", "window_end", "line_code", "observations", "rows"]
+    merged = p.select(*cols)
+    if compacted_root is not None:
+        totals, upto = _latest_compaction(spark, compacted_root)
+        if upto is not None:
+            merged = (totals.where(F.col("upto") == F.lit(upto)).select(*cols)
+                      .unionByName(p.where(F.col("batch_id") > F.lit(upto)).select(*cols)))
+    return (_sum_partials(merged)
+            .select("window_start", "window_end", "line_code",
+                    F.coalesce("observations", F.lit(0).cast("bigint")).alias("observations"), "rows"))
 
 
 def _latest(df: DataFrame) -> DataFrame:
