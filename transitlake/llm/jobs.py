@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontaminate, language_id, line_templates, mixing, simhash_dedup
+from transitlake.llm import decontaminate, language_id, language_model, line_templates, mixing, simhash_dedup, token_counts
+from transitlake.plans.workspace import run_folder
 from transitlake.sources.tables import read_table
 
 
@@ -41,3 +42,18 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document and benchmark item that it leaks."""
     return decontaminate.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability under a model of six folds out of seven."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         "lm.base_score", "lm.score")
+
+
+def token_counts_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of tokens, counted in flat token files."""
+    return token_counts.tokens_per_document(read_table(spark, root, "documents"), run_folder(spark, "token_files"))

@@ -5,9 +5,13 @@ outlive any executor, and the shuffle data behind them can go at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +40,30 @@ def saved(df: DataFrame, path: str) -> DataFrame:
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system that holds `path` (a URI or an absolute path), and the path within it."""
     return pafs.FileSystem.from_uri(path)
+
+
+def write_file(folder: str, name: str, parts: Iterable[bytes]) -> str:
+    """Write the parts as one new file in `folder` and return its path.
+
+    The name gets a random end, so a task that runs twice never writes to the
+    same file. Readers learn from the rows that the successful run returned
+    which files count."""
+    path = f"{folder}/{name}-{uuid.uuid4().hex}"
+    fs, inner = file_system(path)
+    fs.create_dir(inner.rpartition("/")[0], recursive=True)
+    with fs.open_output_stream(inner) as out:
+        for part in parts:
+            out.write(part)
+    return path
+
+
+def mapped_array(path: str, dtype: type) -> np.ndarray:
+    """A file's numbers, memory-mapped. From a store that can't be mapped, the file is first copied to this machine."""
+    fs, inner = file_system(path)
+    if not isinstance(fs, pafs.LocalFileSystem):
+        with fs.open_input_stream(inner) as remote, tempfile.NamedTemporaryFile() as local:
+            while part := remote.read(1 << 24):
+                local.write(part)
+            local.flush()
+            return np.memmap(local.name, dtype, "r") if os.path.getsize(local.name) else np.empty(0, dtype)
+    return np.memmap(inner, dtype, "r") if os.path.getsize(inner) else np.empty(0, dtype)
