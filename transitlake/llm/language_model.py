@@ -20,17 +20,18 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.elias_fano import EliasFano, U
 from transitlake.llm.storage import mapped_array, saved, write_file
+from transitlake.llm.word_hashes import word_hashes
 from transitlake.plans.workspace import run_folder
 
-END = b" "                    # can't be a word
-BLOCK_WORDS, BLOCK_TOKENS = 300_000, 2_000_000
+END = np.uint64(1)            # stands for the end mark among the words' hashes
+BLOCK_BYTES = 8_000_000
 VOCABULARY_RANGE, TRIE_RANGE = 4_000_000, 6_000_000
 DISCOUNT = 0.75
 CODES_PER_DECADE = 6_000      # of the 16-bit codes for probabilities down to 1e-10
@@ -41,31 +42,27 @@ class Block:
     """Some texts: the hashes of their distinct words, all tokens as places in that list, tokens per text."""
     words: np.ndarray
     tokens: np.ndarray
-    lengths: list[int]
+    lengths: np.ndarray
 
 
 def token_blocks(texts: pa.Array) -> Iterator[Block]:
-    index, parts = {END: 0}, []
-
-    def finish() -> Block:
-        digest = xxhash.xxh64_intdigest
-        block = Block(np.array([digest(w) for w in index], U), np.concatenate(parts), [len(p) for p in parts])
-        index.clear()
-        index[END] = 0
-        parts.clear()
-        return block
-
-    size = 0
+    """The texts in blocks of about BLOCK_BYTES; the first word of each block's list is the end mark."""
+    def block(own: list[bytes]) -> Block:
+        hashes, starts = word_hashes(b"\n".join(own).lower())
+        first = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in own]))
+        tokens = np.insert(hashes, first[1:], END)
+        codes, words = pd.factorize(np.concatenate(([END], tokens)))
+        return Block(words, codes[1:], np.diff(first) + 1)
+
+    own, size = [], 0
     for text in texts:
-        words = (text.as_py() or b"").lower().split()
-        words.append(END)
-        parts.append(np.array([index.setdefault(w, len(index)) for w in words], np.int32))
-        size += len(words)
-        if len(index) > BLOCK_WORDS or size > BLOCK_TOKENS:
-            yield finish()
-            size = 0
-    if parts:
-        yield finish()
+        own.append(text.as_py() or b"")
+        size += len(own[-1])
+        if size > BLOCK_BYTES:
+            yield block(own)
+            own, size = [], 0
+    if own:
+        yield block(own)
 
 
 @dataclass
@@ -230,13 +227,14 @@ def score_block(model: LanguageModel, block: Block) -> list[np.ndarray]:
     ids, counts = look_up(model, block.words)
     alone = (counts + 1) / (model.tokens + model.distinct + 1)
     starts = np.concatenate(([0], np.cumsum(block.lengths)[:-1]))
-    keys, first, place = np.unique(pair_keys(model, block, ids), return_index=True, return_inverse=True)
-    own = block.tokens[first]
-    before = np.where(first > 0, block.tokens[first - 1], 0)
-    pairs = pair_log_probabilities(model, keys, alone[own], counts[before])
+    keys = pair_keys(model, block, ids)
+    order = np.argsort(keys)
+    before = np.concatenate(([0], block.tokens[:-1]))
+    pairs = np.empty(len(keys))
+    pairs[order] = pair_log_probabilities(model, keys[order], alone[block.tokens[order]], counts[before[order]])
     total = lambda values: np.add.reduceat(values, starts)
-    return [np.array(block.lengths), total((counts > 0).astype(np.int64)[block.tokens]),
-            total(np.log10(alone)[block.tokens]), total(pairs[place])]
+    return [block.lengths, total((counts > 0).astype(np.int64)[block.tokens]),
+            total(np.log10(alone)[block.tokens]), total(pairs)]
 
 
 def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
