@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontaminate, language_id, language_model, line_templates, mixing, simhash_dedup, token_counts
+from transitlake.llm import (decontaminate, hamming_search, language_id, language_model, licences, line_templates,
+                             mixing, simhash_dedup, token_counts, warc_packages)
 from transitlake.plans.workspace import run_folder
 from transitlake.sources.tables import read_table
 
@@ -57,3 +58,22 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_counts_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of tokens, counted in flat token files."""
     return token_counts.tokens_per_document(read_table(spark, root, "documents"), run_folder(spark, "token_files"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in the archive packages tells it."""
+    pages = read_table(spark, root, "pages")
+    records = warc_packages.read_packages(warc_packages.write_packages(pages, run_folder(spark, "archive")))
+    page = lambda column: F.nullif(F.regexp_replace(column, "^urn:x-page:", ""), F.lit("")).cast(pages.schema["page_id"].dataType)
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every twentieth one."""
+    return hamming_search.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the documents that is a licence notice, with its family."""
+    return licences.find_notices(read_table(spark, root, "documents"))
