@@ -30,7 +30,6 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", scratch)
         s.sparkContext.setCheckpointDir(scratch)
     yield s
 

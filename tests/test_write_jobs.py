@@ -3,16 +3,19 @@ dates, landing keeps every field and never lands a payload twice."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from transitlake import jobs
 from transitlake.operators import silver
 from transitlake.plans import landing, layout, silver_jobs
+from transitlake.sources.registry import read_registry
 
 
 def test_bronze_to_silver_rerun_and_late_day(spark, sf001):
@@ -88,18 +91,67 @@ def test_feed_to_silver_returns_touched_dates(spark, sf001):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
-def test_refresh_rerun_lands_nothing_and_keeps_silver(spark, sf001):
+SNAPSHOT = '{"hr":"%s","l":[{"c":"%s","cl":1,"sl":1,"lt0":"A","lt1":"B","qv":1,"vs":[{"p":7,"a":true,"ta":"2024-04-10T12:00:00Z","py":-23.5,"px":-46.6}]}],"data_extracao":"%s %s"}'
+
+
+def made_up_registry(spark):
+    """One registered line, made up for the test."""
+    return spark.createDataFrame([("X1", "1", "C", "E")], "LINHA string, CODIGO_AREA string, CONSOCIO string, EMPRESA string")
+
+
+def counts(spark, run, table="line_activity"):
+    root = run.activity_root if table == "line_activity" else run.positions_root
+    return {str(r[0]): r[1] for r in spark.read.parquet(root).groupBy("service_date").count().collect()}
+
+
+def test_refresh_lands_each_file_once_and_completes_a_stopped_run(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="refresh-")
-    b, reg, pay = jobs.bronze(spark, sf001), jobs.registry(spark, sf001), jobs.payloads(spark, sf001)
-    silver_jobs.append_folder_dates(silver_jobs.folder_dates(b), f"{out}/idx")
-    args = (reg, f"{out}/landed", f"{out}/idx", f"{out}/s")
-    first = silver_jobs.refresh(spark, pay, b, *args)
-    lines = landing.read_landed(spark, f"{out}/landed").count()
-    act = normalise(silver_jobs.read_activity(spark, first.activity_root).collect())
-    second = silver_jobs.refresh(spark, pay, b, *args)
-    assert second.dates == [] and first.dates
-    assert landing.read_landed(spark, f"{out}/landed").count() == lines
-    assert normalise(silver_jobs.read_activity(spark, first.activity_root).collect()) == act
+    body = SNAPSHOT % ("09:00", "X1", "2020-01-01", "00:00")
+    deliver = lambda: (spark.createDataFrame([(body, dt.datetime(2024, 4, 10, 12, 0))], "body string, received_at timestamp")
+                       .coalesce(1).write.mode("append").parquet(f"{out}/payloads"))
+    history = spark.createDataFrame([("2024_04_11", SNAPSHOT % ("08:00", "X1", "2024-04-10", "08:00"))], "extract_date string, doc string")
+    args = (spark, f"{out}/payloads", history, made_up_registry(spark), f"{out}/landed", f"{out}/index", f"{out}/silver", f"{out}/checkpoint")
+    deliver()
+    with monkeypatch.context() as broken:
+        broken.setattr(silver_jobs, "rebuild_dates", lambda *a: 1 / 0)
+        with pytest.raises(Exception):
+            silver_jobs.refresh(*args)
+    first = silver_jobs.refresh(*args)
+    assert counts(spark, first) == {"2024-04-10": 2}
+    assert silver_jobs.refresh(*args).dates == []
+    deliver()
+    assert counts(spark, silver_jobs.refresh(*args)) == {"2024-04-10": 3}
+
+
+def test_late_day_reads_unindexed_folders_and_empties_dates(spark):
+    out, reg = tempfile.mkdtemp(prefix="late-"), made_up_registry(spark)
+    rows = lambda *r: spark.createDataFrame(list(r), "extract_date string, doc string")
+    old = ("2024_04_10", SNAPSHOT % ("09:00", "X1", "2024-04-10", "09:00"))
+    late = ("2024_04_12", SNAPSHOT % ("09:05", "X1", "2024-04-10", "09:05"))
+    silver_jobs.append_folder_dates(silver_jobs.folder_dates(rows(old)), f"{out}/index")
+    run = silver_jobs.reprocess_late_day(rows(old, late), reg, "2024_04_12", f"{out}/silver", f"{out}/index")
+    assert counts(spark, run) == counts(spark, run, "vehicle_positions") == {"2024-04-10": 2}
+    gone = ("2024_04_12", SNAPSHOT % ("09:05", "unregistered", "2024-04-10", "09:05"))
+    run = silver_jobs.reprocess_late_day(rows(gone), reg, "2024_04_12", f"{out}/silver", f"{out}/index")
+    assert run.unparseable_lines == 0
+    assert counts(spark, run) == counts(spark, run, "vehicle_positions") == {}
+
+
+def test_only_text_that_is_one_object_counts(spark):
+    texts = ['{"hr":"1:00"}', ' {"hr":"1:00"} ', '{"hr":"1:00"} x', '{"hr":"1:00"} {"hr":"2:00"}', '{"hr":"} {"}', "[1]", "{"]
+    rows = spark.createDataFrame([(t, dt.datetime(2024, 4, 10)) for t in texts], "doc string, received_at timestamp")
+    good = {texts[0], texts[1], texts[4]}
+    assert {r.doc for r in silver.polls(rows).collect()} == good
+    assert landing.stamp_payloads(rows.withColumnRenamed("doc", "body")).count() == len(good)
+
+
+def test_registry_shards_of_different_layouts(spark):
+    out = tempfile.mkdtemp(prefix="registry-")
+    for i, (head, line) in enumerate([("", ""), (",", "0,"), (",Unnamed: 0,", "0,1,")]):
+        with open(f"{out}/{i}.csv", "w") as f:
+            f.write(f'{head}LINHA,CODIGO_AREA,CONSOCIO,EMPRESA\n{line}L{i},"  1 ","",E{i}\n')
+    got = {tuple(r) for r in read_registry(spark, out).collect()}
+    assert got == {(f"L{i}", "  1 ", "", f"E{i}") for i in range(3)}
 
 
 def test_quarantine_split_keeps_every_row(spark, odd):

@@ -5,6 +5,7 @@ from transitlake.functions.columns import (
     EARTH_RADIUS_KM,
     SHIFTS,
     day_key,
+    one_json_value,
     decimal_text_to_double,
     haversine_km,
     instant_of_local,

@@ -92,6 +92,13 @@ def local_stamp(instant, zone: str, pattern: str) -> Column:
     return F.date_format(wall, pattern)
 
 
+def one_json_value(text) -> Column:
+    """Whether a text that starts with valid JSON is that value alone. Parsers stop at the first value's end, so only
+    texts that end otherwise than an object, or in which one object follows another, are parsed once more."""
+    suspect = F.col(text).rlike(r"[^}\s]\s*$|\}\s*\{")
+    return ~suspect | F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1, F.lit(False))
+
+
 def day_key(instant, zone: str) -> Column:
     """Landing-folder key of an instant: its local day in `zone` as yyyy_MM_dd."""
     return local_stamp(instant, zone, "yyyy_MM_dd")

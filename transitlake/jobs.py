@@ -454,8 +454,8 @@ def feed_to_silver(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "feed_to_silver")
     landed_root, index_root = f"{out}/bronze", f"{out}/folder_dates"
     silver_jobs.append_folder_dates(silver_jobs.folder_dates(bronze(spark, root)), index_root)
-    run = silver_jobs.refresh(spark, payloads(spark, root), bronze(spark, root), registry(spark, root), landed_root,
-                              index_root, f"{out}/silver")
+    run = silver_jobs.refresh(spark, table_glob(root, "feed_payloads"), bronze(spark, root), registry(spark, root), landed_root,
+                              index_root, f"{out}/silver", f"{out}/checkpoints", base_path=root)
     act = silver_jobs.read_activity(spark, run.activity_root) if run.dates else activity(spark, root).limit(0)
     return act.where(F.col("service_date").isin([F.lit(d).cast("date") for d in run.dates]))
 

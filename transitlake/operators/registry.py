@@ -96,7 +96,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def registry_conflicts(registry: DataFrame) -> DataFrame:
     """Registry keys (trimmed, upper-cased) with several rows or spellings."""
     keyed = (registry.where(F.col("LINHA").isNotNull())
-             .withColumn("line_key", F.upper(F.trim(F.col("LINHA")))))
+             .withColumn("line_key", F.upper(F.regexp_replace("LINHA", r"^\s+|\s+$", ""))))
     triple = F.struct("CODIGO_AREA", "CONSOCIO", "EMPRESA")
     out = keyed.groupBy("line_key").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions import parse_stamp
+from transitlake.functions import one_json_value, parse_stamp
 from transitlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from transitlake.schemas import (
     CORRUPT_COLUMN,
@@ -52,7 +52,7 @@ def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str
                     snap.getField("data_extracao").alias("data_extracao"),
                     (F.lit(None).cast(snapshot_schema(False)["l"].dataType) if header_only
                      else snap.getField("l")).alias("l"),
-                    is_poll.alias("is_poll")))
+                    (is_poll & one_json_value(doc_col)).alias("is_poll")))
 
 
 def polls(bronze: DataFrame, with_vehicles: bool = True, header_only: bool = False) -> DataFrame:

@@ -96,8 +96,8 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
     nearest vertex of the same key, for points farther than `radius_km` from
     every vertex; nearer points are dropped.
 
-    Level L searches cells of size radius·64^L. A point whose best candidate
-    at level L lies within radius·64^L has found its true nearest vertex
+    Level L searches cells of size radius·4^L. A point whose best candidate
+    at level L lies within radius·4^L has found its true nearest vertex
     (every vertex that close is in the searched cells); the rest move to the
     next, coarser level. The coarsest level spans the globe, so every point
     ends. Typically all but a few faulty positions end at the first level."""
@@ -129,7 +129,7 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
             pts = pts.checkpoint()
         if pts.limit(1).count() == 0:
             break
-        size *= 64
+        size *= 4
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions import local_stamp
+from transitlake.functions import local_stamp, one_json_value
 
 SAO_PAULO = "America/Sao_Paulo"
 
@@ -25,7 +25,7 @@ def stamp_payloads(payloads: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
     stamp_value = F.parse_json(F.concat(F.lit('"'), stamp, F.lit('"')))
     doc = F.to_json(F.map_concat(F.map_filter(fields, lambda k, v: k != F.lit("data_extracao")),
                                  F.create_map(F.lit("data_extracao"), stamp_value)))
-    return (payloads.select(local_stamp("received_at", zone, "yyyy_MM_dd").alias("extract_date"),
+    return (payloads.where(one_json_value("body")).select(local_stamp("received_at", zone, "yyyy_MM_dd").alias("extract_date"),
                             stamp.alias("data_extracao"), fields.alias("_m"), doc.alias("doc"))
             .where(F.col("_m").isNotNull()).drop("_m"))
 

@@ -26,7 +26,7 @@ def with_hierarchy(df: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, root: str, sort_cols) -> None:
-    (with_hierarchy(df).hint("rebalance", *HIERARCHY).sortWithinPartitions(*sort_cols)
+    (with_hierarchy(df).hint("rebalance", *HIERARCHY).sortWithinPartitions(*HIERARCHY, *sort_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HIERARCHY).parquet(root))
 
@@ -37,7 +37,7 @@ def write_hierarchy_one_pass(bronze: DataFrame, registry: DataFrame, root: str)
     (and vehicle) inside files. Returns the activity and positions folders."""
     rows = with_hierarchy(silver.both_silver_tables(bronze, registry))
     (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, *HIERARCHY)
-     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "line_code", "vehicle_id", "polled_at")
+     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, *HIERARCHY, "line_code", "vehicle_id", "polled_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(silver.SILVER_TABLE_COLUMN, *HIERARCHY).parquet(root))
     base = root.rstrip("/")

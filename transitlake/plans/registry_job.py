@@ -31,7 +31,8 @@ def build_registry(routes: DataFrame, registry: DataFrame, pages: DataFrame, reg
     The extraction runs once: its result is checkpointed before both writes."""
     result = extract_pending(routes, registry, pages, ids).checkpoint()
     (result.where(F.col("status") == "ok").select(*REGISTRY_WIRE_COLUMNS)
-     .write.mode("append").option("header", True).csv(registry_root))
+     .write.mode("append").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(registry_root))
     (result.where(F.col("status") == "failed").select("LINHA")
      .write.mode("append").option("header", True).csv(failures_root))
     return result

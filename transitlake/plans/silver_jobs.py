@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def write_by_date(df: DataFrame, root: str, sort_cols=()) -> None:
     """Write rows partitioned by service_date, replacing only the dates present."""
     out = df.hint("rebalance", "service_date")
     if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
+        out = out.sortWithinPartitions("service_date", *sort_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("service_date").parquet(root))
 
@@ -55,6 +57,15 @@ def _only_dates(df: DataFrame, dates) -> DataFrame:
     return df.where(F.col("service_date").isin([F.lit(d).cast("date") for d in dates]))
 
 
+def _unparseable(observed: Observation, bronze: DataFrame) -> int:
+    """The observed number of documents that are no polls. A write without any row can end before it observes
+    anything; the documents' headers are then counted."""
+    try:
+        return observed.get["unparseable"]
+    except (PySparkException, Py4JError, KeyError):
+        return silver.parse_snapshots(bronze, header_only=True).where(~F.col("is_poll")).count()
+
+
 def build_silver(bronze: DataFrame, registry: DataFrame, activity_root: str, positions_root: str,
                  dates=None) -> SilverRun:
     """Write both silver tables from bronze rows; with `dates`, only those
@@ -67,7 +78,7 @@ def build_silver(bronze: DataFrame, registry: DataFrame, activity_root: str, pos
     write_by_date(activity, activity_root, ["line_code", "polled_at"])
     positions = _only_dates(silver.vehicle_positions(bronze, registry), dates)
     write_by_date(positions, positions_root, ["line_code", "vehicle_id", "polled_at"])
-    return SilverRun(activity_root, positions_root, obs.get.get("unparseable"),
+    return SilverRun(activity_root, positions_root, _unparseable(obs, bronze),
                      None if dates is None else list(dates))
 
 
@@ -76,20 +87,42 @@ def table_root(silver_root: str, table: str) -> str:
     return f"{silver_root.rstrip('/')}/{silver.SILVER_TABLE_COLUMN}={table}"
 
 
+def _partition_files(spark: SparkSession, silver_root: str, dates) -> dict[str, tuple]:
+    """Each file with rows of `dates`, with its table and date."""
+    try:
+        rows = spark.read.parquet(silver_root)
+    except AnalysisException:  # nothing is written there yet
+        return {}
+    held = _only_dates(rows, dates).select(silver.SILVER_TABLE_COLUMN, "service_date", F.col("_metadata.file_path").alias("file"))
+    return {r["file"]: (r[0], r[1]) for r in held.distinct().collect()}
+
+
+def _empty_partitions(spark: SparkSession, silver_root: str, partitions) -> None:
+    """Replace table and date partitions that a rebuild gave no rows by empty ones."""
+    for table, date in partitions:
+        root = table_root(silver_root, table)
+        columns = spark.read.parquet(root).drop("service_date").schema
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root}/service_date={date}")
+
+
 def build_silver_one_pass(bronze: DataFrame, registry: DataFrame, silver_root: str, dates=None) -> SilverRun:
     """Write both silver tables in one pass over bronze: each document is
     parsed once, its line entries and vehicles come out of one explode, and
     one write lays them out as `table=<name>/service_date=<date>` under
     `silver_root`, each table its own date-partitioned folder. With `dates`,
-    only those dates are produced and replaced."""
+    only those dates are produced and replaced; one that has no rows any more is emptied."""
     obs = Observation("bronze")
+    before = {} if dates is None else _partition_files(bronze.sparkSession, silver_root, dates)
     rows = _only_dates(silver.both_silver_tables(bronze, registry, obs), dates)
     (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, "service_date")
-     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "line_code", "vehicle_id", "polled_at")
+     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "service_date", "line_code", "vehicle_id", "polled_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(silver.SILVER_TABLE_COLUMN, "service_date").parquet(silver_root))
+    if before:
+        left = _partition_files(bronze.sparkSession, silver_root, dates)
+        _empty_partitions(bronze.sparkSession, silver_root, {before[f] for f in before.keys() & left.keys()})
     return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"),
-                     obs.get.get("unparseable"), None if dates is None else list(dates))
+                     _unparseable(obs, bronze), None if dates is None else list(dates))
 
 
 def bronze_to_silver(spark: SparkSession, bronze_path: str, registry_path: str, silver_root: str,
@@ -113,17 +146,18 @@ def append_folder_dates(pairs: DataFrame, index_root: str) -> None:
     pairs.select("extract_date", "service_date").write.mode("append").parquet(index_root)
 
 
-def folders_holding(spark: SparkSession, index_root: str, dates) -> list:
-    """Landing folders that hold any of `dates` (a short list: folders are days)."""
+def folders_without(spark: SparkSession, index_root: str, dates) -> list:
+    """Indexed landing folders that hold none of `dates` (a short list: folders are days)."""
     idx = spark.read.schema("extract_date string, service_date date").parquet(index_root)
-    wanted = [F.lit(d).cast("date") for d in dates]
-    return [r[0] for r in idx.where(F.col("service_date").isin(wanted)).select("extract_date").distinct().collect()]
+    wanted = F.col("service_date").isin([F.lit(d).cast("date") for d in dates])
+    held = idx.groupBy("extract_date").agg(F.max(wanted).alias("held"))
+    return [r[0] for r in held.where("extract_date is not null and not held").collect()]
 
 
-def only_folders(bronze: DataFrame, folders) -> DataFrame:
-    """Bronze rows of the given landing folders (and rows landed outside any
-    folder); on a folder-partitioned bronze this prunes the scan."""
-    return bronze.where(F.col("extract_date").isin(list(folders)) | F.col("extract_date").isNull())
+def skip_folders(bronze: DataFrame, folders) -> DataFrame:
+    """Bronze rows outside the given landing folders; on a folder-partitioned
+    bronze this prunes the scan. Folders that no index knows are read."""
+    return bronze.where(~F.col("extract_date").isin(list(folders)) | F.col("extract_date").isNull())
 
 
 def dates_of(bronze: DataFrame) -> list:
@@ -146,31 +180,41 @@ def reprocess_late_day(bronze: DataFrame, registry: DataFrame, folder: str, silv
                        index_root: str | None = None) -> SilverRun:
     """After lines land late in `folder`, rebuild just the service dates its
     documents touch, from every bronze row of those dates. With the folder
-    index, only the folders holding those dates are read."""
-    touched = dates_of(bronze.where(F.col("extract_date") == F.lit(folder)))
+    index, `folder` is indexed first and folders known to hold none of those
+    dates are skipped."""
+    late = bronze.where(F.col("extract_date") == F.lit(folder))
+    touched = dates_of(late)
     if index_root is not None and touched:
-        bronze = only_folders(bronze, folders_holding(bronze.sparkSession, index_root, touched))
+        append_folder_dates(folder_dates(late), index_root)
+        bronze = skip_folders(bronze, folders_without(bronze.sparkSession, index_root, touched))
     return rebuild_dates(bronze, registry, touched, silver_root)
 
 
-def refresh(spark: SparkSession, payloads: DataFrame, history: DataFrame, registry: DataFrame, landed_root: str,
-            index_root: str, silver_root: str, zone: str = "America/Sao_Paulo") -> SilverRun:
-    """The five-minute refresh: land payloads not landed before under
-    `landed_root`, record which dates their folders now hold, and rebuild
-    silver for the dates they touch from just the folders holding those dates.
-    The bronze is `history` (bronze kept elsewhere, possibly empty) plus
-    everything under `landed_root`; the index must cover both.
-
-    Work per run is the new payloads plus the folders of the touched dates,
-    however long the history grows."""
-    from transitlake.plans import landing
-    new = landing.land_snapshots(spark, payloads, landed_root, zone)
-    pairs = folder_dates(new.select("extract_date", "doc")).checkpoint()
-    append_folder_dates(pairs, index_root)
-    touched = [r[0] for r in pairs.select("service_date").distinct().orderBy("service_date").collect()]
-    if not touched:
-        return rebuild_dates(history, registry, [], silver_root)
-    landed = landing.read_landed(spark, landed_root).select("extract_date", "doc")
-    folders = folders_holding(spark, index_root, touched)
-    scoped = only_folders(history.unionByName(landed), folders)
-    return rebuild_dates(scoped, registry, touched, silver_root)
+def refresh(spark: SparkSession, payload_source: str, history: DataFrame, registry: DataFrame, landed_root: str,
+            index_root: str, silver_root: str, checkpoint: str, zone: str = "America/Sao_Paulo",
+            base_path: str | None = None) -> SilverRun:
+    """The five-minute refresh: land the payload files that arrived since the
+    last run under `landed_root`, then rebuild silver for the dates they touch.
+
+    Both steps are streams with checkpoints of their own under `checkpoint`. A
+    payload file lands once, however often its responses repeat earlier ones,
+    and landed lines count as done only when their dates are rebuilt, so a run
+    that stopped anywhere is completed by the next. The bronze is `history`
+    (bronze kept elsewhere, possibly empty) plus everything under `landed_root`."""
+    from transitlake.streaming.bronze_stream import read_stream_bronze, stream_bronze
+    stream_bronze(spark, payload_source, landed_root, f"{checkpoint}/landing", zone, base_path=base_path).awaitTermination()
+    rebuilt: set = set()
+
+    def rebuild(lines: DataFrame, batch: int) -> None:
+        new = lines.select("extract_date", F.col("value").alias("doc"))
+        touched = dates_of(new)
+        if touched:
+            append_folder_dates(folder_dates(new), index_root)
+            landed = read_stream_bronze(spark, landed_root).select("extract_date", "doc")
+            others = folders_without(spark, index_root, touched)
+            rebuild_dates(skip_folders(history.unionByName(landed), others), registry, touched, silver_root)
+            rebuilt.update(touched)
+
+    (spark.readStream.schema("value string, extract_date string").text(landed_root).writeStream.foreachBatch(rebuild)
+     .option("checkpointLocation", f"{checkpoint}/silver").trigger(availableNow=True).start().awaitTermination())
+    return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"), None, sorted(rebuilt))

@@ -7,11 +7,12 @@ codes compare as text and leading zeros matter.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.schemas import REGISTRY_WIRE_COLUMNS
-from transitlake.sources.tables import spread_small_input
 
 
 def select_registry(raw: DataFrame) -> DataFrame:
@@ -19,11 +20,24 @@ def select_registry(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(c).cast("string").alias(c) for c in REGISTRY_WIRE_COLUMNS])
 
 
+def read_csv_shards(spark: SparkSession, path: str) -> DataFrame:
+    """CSV shards that may differ in their index columns: files are grouped by
+    their header line, each group is read with its own, and an empty quoted
+    value stays apart from a missing one."""
+    lines = spark.read.text(path)
+    named = lines.where(F.col("value").rlike(r'(^|,)"?LINHA"?(,|$)'))
+    headers = named.groupBy("value").agg(F.collect_set("_metadata.file_path").alias("files")).orderBy("value").collect()
+    if not headers:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTRY_WIRE_COLUMNS))
+    reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\\N")
+    return reduce(DataFrame.unionByName, [select_registry(reader.csv(h["files"])) for h in headers])
+
+
 def read_registry(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read registry rows with wire names. CSV is read with its header and no
     type inference; a Parquet copy is read as is."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = read_csv_shards(spark, path)
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:
@@ -41,4 +55,4 @@ def read_csv_uri(spark: SparkSession, uri: str, header: bool = False,
 
 def read_line_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored registry pages: `(line_code, fetched_at, html)` rows."""
-    return spread_small_input(spark, spark.read.parquet(path).select("line_code", "fetched_at", "html"))
+    return spark.read.parquet(path).select("line_code", "fetched_at", "html")

@@ -21,15 +21,3 @@ def table_glob(root: str, name: str) -> str:
     single file, so streams over a table read it through this pattern with
     `root` as their base path."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Raw text tables (snapshots, payloads, pages) cost most in per-row parsing,
-    and a Parquet row group cannot be split. When a scan yields fewer splits
-    than the cluster has cores (a few large row groups), deal the rows out
-    round-robin so every core parses; a scan that is already wide is left as
-    it is, with no shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
