@@ -14,61 +14,74 @@ the templates found so far."""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import saved
+from transitlake.llm.word_hashes import U, mixed, powers, word_hashes
 from transitlake.plans.workspace import run_folder
 
 LEADING_WORDS = 3
 LEAST_FIXED_WORDS = 3
 LEAST_AGREEMENT = 0.8
-VARIABLE = b"\0\0"
-
-
-class WordCodes(dict):
-    """Two bytes for each word; a word with a digit is a variable field."""
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > 500_000:
-            self.clear()
-        variable = any(48 <= c <= 57 for c in word)
-        code = self[word] = VARIABLE if variable else (zlib.crc32(word) % 65535 + 1).to_bytes(2, "little")
-        return code
-
-
-def signature(line: bytes, codes: WordCodes) -> tuple[bytes, int] | None:
-    """The line's signature and 64-bit key; None if too few of its words are fixed to tell it from others."""
-    words = line.split()
-    fixed = [codes[w] for w in words]
-    if len(fixed) - fixed.count(VARIABLE) < LEAST_FIXED_WORDS:
-        return None
-    shown = b" ".join(b"" if c == VARIABLE else w for w, c in zip(words, fixed))
-    return b"".join(fixed), xxhash.xxh64_intdigest(shown) - (1 << 63)
+LEAST_TEMPLATE_WORDS = 8      # with fewer, four in five remaining words leave no room for a difference
+VARIABLE = U(0)
+
+
+@dataclass
+class Lines:
+    """The lines of a text that have enough fixed words to be told from others: their numbers and 64-bit keys, the
+    leaves they belong to, the codes of all the text's words and where each line's begin and end."""
+    number: np.ndarray
+    key: np.ndarray
+    leaf: np.ndarray
+    codes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def lines_of(text: bytes) -> Lines:
+    """Parse all lines at once. A word's code is two bytes of its hash, or 0 for a variable field."""
+    words, starts = word_hashes(text)
+    letters = np.frombuffer(text, np.uint8)
+    digits = np.flatnonzero((letters >= 48) & (letters <= 57))
+    words[np.searchsorted(starts, digits, "right") - 1] = VARIABLE
+    codes = np.where(words == VARIABLE, 0, words % U(65535) + U(1)).astype(np.uint16)
+    number = np.searchsorted(np.flatnonzero(letters == 10), starts)
+    first = np.flatnonzero(np.diff(number, prepend=-1))
+    last = np.append(first[1:], len(words))
+    place = np.arange(len(words)) - np.repeat(first, last - first)
+    weighted = words * powers(len(words))[0][place]
+    total = lambda values: np.add.reduceat(values, first) if len(first) else values[:0]
+    told = total((codes > 0).astype(np.int64)) >= LEAST_FIXED_WORDS
+    leading = total(np.where(place < LEADING_WORDS, weighted, U(0)))
+    leaf = mixed(leading + (last - first).astype(U))
+    return Lines(number[first][told], mixed(total(weighted))[told].view(np.int64), leaf[told].view(np.int64), codes,
+                 first[told], last[told])
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """(id, leaf, line, signature): the distinct lines of each of the documents (id, text)."""
+    """(id, leaf, line, signature): the distinct lines of each of the documents (id, text). Lines too short to share a
+    template unless they are equal have an empty signature."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
         for batch in batches:
-            at, leaves, lines, signatures = [], [], [], []
+            at, leaves, keys, signatures = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
             for i, text in enumerate(batch.column(1)):
-                found = {s[1]: s[0] for x in (text.as_py() or b"").split(b"\n") if (s := signature(x, codes))}
-                for line, s in found.items():
-                    at.append(i)
-                    lines.append(line)
-                    signatures.append(s)
-                    leaves.append(xxhash.xxh64_intdigest(s[:2 * LEADING_WORDS], len(s)) - (1 << 63))
+                lines = lines_of(text.as_py() or b"")
+                key, own = np.unique(lines.key, return_index=True)
+                at += [i] * len(own)
+                keys.append(key)
+                leaves.append(lines.leaf[own])
+                signatures += [lines.codes[a:b].tobytes() if b - a >= LEAST_TEMPLATE_WORDS else b""
+                               for a, b in zip(lines.first[own].tolist(), lines.last[own].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(leaves, pa.int64()),
-                 pa.array(lines, pa.int64()), pa.array(signatures, pa.binary())], ["id", "leaf", "line", "signature"])
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(np.concatenate(leaves)),
+                 pa.array(np.concatenate(keys)), pa.array(signatures, pa.binary())], ["id", "leaf", "line", "signature"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.select("id", F.col("text").cast("binary"))
@@ -104,8 +117,7 @@ def grow_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def recurring_lines(lines: DataFrame) -> DataFrame:
     """(line, keeper): lines whose template occurs in several documents, with the one that keeps them."""
-    longer = F.octet_length("signature") >= 2 * (LEADING_WORDS + round(1 / (1 - LEAST_AGREEMENT)))
-    joined = (lines.where(longer).select("leaf", "line", "signature").distinct()
+    joined = (lines.where(F.octet_length("signature") > 0).select("leaf", "line", "signature").distinct()
               .repartition("leaf").sortWithinPartitions("leaf", "line")
               .mapInArrow(grow_templates, "line long, template long"))
     seen = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -133,11 +145,12 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, unwanted: pa.Array) -> pa.Array:
-        codes, out = WordCodes(), []
+        out = []
         for text, drop in zip(texts, unwanted):
             if text.is_valid and drop.is_valid:
-                gone = set(drop.as_py())
-                left = [x for x in text.as_py().split(b"\n") if not ((s := signature(x, codes)) and s[1] in gone)]
+                lines = lines_of(text.as_py())
+                gone = set(lines.number[np.isin(lines.key, drop.as_py())].tolist())
+                left = [x for i, x in enumerate(text.as_py().split(b"\n")) if i not in gone]
                 out.append(b"\n".join(left).decode() if b"".join(left).strip() else None)
             else:
                 out.append(text.as_py())
