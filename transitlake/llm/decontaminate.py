@@ -7,8 +7,9 @@ compared by SimHash first. The 64 bits are cut into one block more than the
 allowed distance, so any window within that distance of an item equals it in a
 block at least; those pairs are then measured exactly.
 
-A window without any shingle of the benchmark has similarity 0 to every item,
-so fingerprints are made only for windows around shingles that occur in it."""
+Two equally long lists have that similarity only if they share eight ninths of
+their shingles, so fingerprints are made only for windows of which that many
+occur somewhere in the benchmark."""
 
 from __future__ import annotations
 
@@ -21,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from transitlake.llm.simhash_dedup import shingle_hashes
+from transitlake.llm.word_hashes import shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
+LEAST_KNOWN = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9   # the part of equally long lists that must be shared
 MAX_DISTANCE = 15
 ITEMS_PER_BLOCK = 20_000
 
@@ -55,8 +57,8 @@ def group_items(rows: list[tuple]) -> list[Items]:
     """Items from (id, text) rows; those without a word are left out."""
     groups: dict[tuple[int, int], list] = {}
     for key, text in rows:
-        words = (text or "").encode().lower().split()
-        if words:
+        words = word_hashes((text or "").encode().lower())[0]
+        if len(words):
             width = min(SHINGLE_WORDS, len(words))
             hashes = shingle_hashes(words, width)
             groups.setdefault((width, len(hashes)), []).append((key, hashes))
@@ -89,14 +91,14 @@ def shingle_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
-def leaks_in(text: bytes, groups: list[Items], known: dict[int, np.ndarray]) -> list[tuple]:
-    """(item id, first word, similarity) of the best window for each item that the text leaks."""
-    words, best = text.lower().split(), {}
-    for width, shingles in known.items():
-        if len(words) < width:
-            continue
+def leaks_in(text: bytes, groups: list[Items], known: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
+    """(item id, first word, similarity) of the best window for each item that the text leaks. `known` has the
+    items' shingles by width, and which last 16 bits occur among them."""
+    words, best = word_hashes(text.lower())[0], {}
+    for width, (shingles, ends) in known.items():
         hashes = shingle_hashes(words, width)
-        hits = np.flatnonzero(shingles[np.minimum(np.searchsorted(shingles, hashes), len(shingles) - 1)] == hashes)
+        hits = np.flatnonzero(ends[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+        hits = hits[shingles[np.minimum(np.searchsorted(shingles, hashes[hits]), len(shingles) - 1)] == hashes[hits]]
         if not len(hits):
             continue
         reach = max(g.size for g in groups if g.width == width)
@@ -104,13 +106,15 @@ def leaks_in(text: bytes, groups: list[Items], known: dict[int, np.ndarray]) ->
             base = max(0, int(part[0]) - reach + 1)
             near = hashes[base:int(part[-1]) + reach]
             counts = bit_counts(near)
+            inside = np.zeros(len(near) + 1, np.int32)
+            inside[part - base + 1] = 1
+            inside = np.cumsum(inside)
             for g in groups:
                 if g.width != width or g.size > len(near):
                     continue
-                marks = np.zeros(len(near) + 1, np.int32)
-                marks[part - base + 1] = 1
-                inside = np.cumsum(marks)
-                starts = np.flatnonzero(inside[g.size:] > inside[:-g.size])
+                starts = np.flatnonzero(inside[g.size:] - inside[:-g.size] >= LEAST_KNOWN * g.size)
+                if not len(starts):
+                    continue
                 for w, i in zip(*within_distance(window_fingerprints(counts, starts, g.size), g.fingerprints)):
                     s = int(starts[w])
                     similarity = shingle_similarity(near[s:s + g.size], g.shingles[i])
@@ -138,8 +142,10 @@ def leaks(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_c
 
 
 def leaks_of_block(groups: list[Items], kind):
-    known = {w: np.unique(np.concatenate([g.shingles.ravel() for g in groups if g.width == w]))
-             for w in sorted({g.width for g in groups})}
+    known = {}
+    for w in sorted({g.width for g in groups}):
+        shingles = np.unique(np.concatenate([g.shingles.ravel() for g in groups if g.width == w]))
+        known[w] = shingles, np.isin(np.arange(1 << 16), (shingles & np.uint64(0xFFFF)).astype(np.int64))
     item = pa.struct([("item_id", to_arrow_type(kind)), ("word", pa.int32()), ("similarity", pa.float64())])
 
     @F.arrow_udf(f"array<struct<item_id: {kind.simpleString()}, word: int, similarity: double>>")
