@@ -156,6 +156,7 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
                 out.append(text.as_py())
         return pa.array(out, pa.string())
 
+    without = without.asNondeterministic()  # else the filter below runs it a second time
     packed = docs.select(F.struct("*").alias("_doc"), F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     cleaned = (packed.join(unwanted, packed["_id"].eqNullSafe(unwanted["id"]), "left")
                .withColumn("_left", F.when(F.col("_unwanted").isNull(), F.col("_text"))
