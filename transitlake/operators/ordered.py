@@ -22,7 +22,7 @@ def _chunk_summary(rows: DataFrame, keys: list[str], chunk: str, within: list[st
                    values: list[str], sums: list[str]) -> DataFrame:
     """One row per (key, chunk): its row count, the sums' totals and the
     values of its last row in order. Built from the windowed rows, whose
-    shuffle it shares, so the input is parsed and shuffled once."""
+    grouping it can reuse."""
     last = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_lrn")) if values else F.lit(None)
     agg = [F.count(F.lit(1)).alias("_n"), last.alias("_last")] + [F.sum(s).alias(f"_tot_{s}") for s in sums]
     summary = rows.groupBy(*keys, chunk).agg(*agg)
