@@ -119,4 +119,5 @@ def tokens_per_document(docs: DataFrame, folder: str, id_column: str = "doc_id",
     """(id, n_tokens) for every row of `docs`, by way of token files written to `folder`."""
     files = write_token_files(docs, folder, id_column, text_column, ranks_file)
     ids = files.select("file", F.posexplode("ids").alias("place", id_column))
-    return count_tokens(files.select("file", "tokens")).join(ids, ["file", "place"]).select(id_column, "n_tokens")
+    # the packed ids look small enough to broadcast, but there is one for each document
+    return count_tokens(files.select("file", "tokens")).join(ids.hint("merge"), ["file", "place"]).select(id_column, "n_tokens")
