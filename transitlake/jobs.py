@@ -15,7 +15,7 @@ from transitlake.functions import day_key as day_key_of
 from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
-from transitlake.operators import silver, spatial, tracks
+from transitlake.operators import consistency, service, silver, spatial, tracks
 from transitlake.plans import landing, layout, map_layers, registry_job, silver_jobs
 from transitlake.plans.workspace import run_folder
 from transitlake.sources import gtfs as gtfs_io
@@ -307,6 +307,24 @@ def fleet_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.fleet_forecast(activity(spark, root))
 
 
+# ---- service quality --------------------------------------------------------
+
+def line_headways(spark: SparkSession, root: str) -> DataFrame:
+    return _rounded(service.line_headways(positions(spark, root)), "mean_headway", "max_headway", "mean_wait")
+
+
+def line_outages(spark: SparkSession, root: str, min_slots: int = 2) -> DataFrame:
+    return service.line_outages(bronze(spark, root), min_slots)
+
+
+def line_speeds(spark: SparkSession, root: str) -> DataFrame:
+    return _rounded(service.line_speeds(positions(spark, root)), "distance_km", "speed_kmh")
+
+
+def terminus_eta(spark: SparkSession, root: str, since: str = f"{REPORT_DATE} 18:00:00") -> DataFrame:
+    return service.terminus_eta(positions(spark, root), since)
+
+
 # ---- quality ----------------------------------------------------------------
 
 def polls_by_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +332,9 @@ def polls_by_shift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return quality.scan_snapshots(bronze(spark, root))
+    """Scans every bronze line, keeps the corrupt ones in a folder of their own
+    and returns the whole scan."""
+    return quality.write_scan(bronze(spark, root), run_folder(spark, "scan_snapshots"))
 
 
 def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +415,11 @@ def load_gtfs_shapes(spark: SparkSession, root: str) -> DataFrame:
     return shapes(spark, root)
 
 
+def schedule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return consistency.schedule_gaps(quality.registry_feed_lines(bronze(spark, root)), routes(spark, root),
+                                     trips(spark, root), raw_shapes(spark, root))
+
+
 def pending_routes(spark: SparkSession, root: str) -> DataFrame:
     return gtfs.pending_routes(routes(spark, root), registry(spark, root))
 

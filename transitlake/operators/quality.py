@@ -46,6 +46,16 @@ def scan_snapshots(bronze: DataFrame) -> DataFrame:
         F.when(~ok, F.col("doc")).alias("corrupt_record"))
 
 
+def write_scan(bronze: DataFrame, root: str) -> DataFrame:
+    """Scan bronze once and write the result under `root`, corrupt lines apart
+    in `status=corrupt` and the others in `status=sound`; returns the whole
+    scan read back. A null line has no text to keep and counts as sound."""
+    scan = scan_snapshots(bronze)
+    status = F.when(F.col("corrupt_record").isNull(), F.lit("sound")).otherwise(F.lit("corrupt"))
+    scan.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
+    return bronze.sparkSession.read.schema(scan.schema).parquet(root).select(*scan.columns)
+
+
 def snapshot_quality(bronze: DataFrame) -> DataFrame:
     """Per landing folder: lines, corrupt, repeated, empty polls, late-landed
     and clock-skewed documents."""

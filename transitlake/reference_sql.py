@@ -455,6 +455,63 @@ FROM ({SHAPE_SEGMENTS_SQL})"""
 CAST_COORDINATES_SQL = f"""
 SELECT shape_id, shape_pt_lat, shape_pt_lon FROM ({LOAD_GTFS_SHAPES_SQL})"""
 
+LINE_HEADWAYS_SQL = with_base("""
+, runs AS (
+  SELECT *, lag(direction) OVER (PARTITION BY service_date, vehicle_id, line_code ORDER BY polled_at, direction) AS before
+  FROM (SELECT DISTINCT service_date, vehicle_id, line_code, direction, polled_at FROM positions)
+  WHERE service_date IS NOT NULL AND vehicle_id IS NOT NULL AND line_code IS NOT NULL AND direction IS NOT NULL),
+departures AS (
+  SELECT service_date, line_code, direction, CAST(date_diff('second', lag(polled_at) OVER (
+           PARTITION BY service_date, line_code, direction ORDER BY polled_at), polled_at) AS DOUBLE) / 60 AS headway
+  FROM runs WHERE before IS NULL OR before <> direction)
+SELECT service_date, line_code, direction, count(*) AS departures, avg(headway) AS mean_headway, max(headway) AS max_headway,
+       CASE WHEN sum(headway) > 0 THEN sum(headway * headway) / (2 * sum(headway)) END AS mean_wait
+FROM departures GROUP BY ALL""")
+LINE_OUTAGES_SQL = with_base("""
+, entries AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, try_strptime(data_extracao, '%Y-%m-%d %H:%M')) AS slot, line_code, vehicle_count
+  FROM flat_lines WHERE line_code IS NOT NULL),
+slots AS (
+  SELECT slot, CAST(slot AS DATE) AS day, row_number() OVER (ORDER BY slot) AS n
+  FROM (SELECT DISTINCT slot FROM entries WHERE slot IS NOT NULL)),
+running AS (SELECT DISTINCT slot, CAST(slot AS DATE) AS day, line_code FROM entries WHERE vehicle_count > 0 AND slot IS NOT NULL),
+spans AS (SELECT day, line_code, min(slot) AS lo, max(slot) AS hi FROM running GROUP BY ALL),
+idle AS (
+  SELECT s.day, p.line_code, s.slot, s.n - row_number() OVER (PARTITION BY s.day, p.line_code ORDER BY s.slot) AS stretch
+  FROM slots s JOIN spans p ON s.day = p.day AND s.slot BETWEEN p.lo AND p.hi
+  WHERE NOT EXISTS (SELECT 1 FROM running r WHERE r.slot = s.slot AND r.line_code = p.line_code))
+SELECT day AS service_date, line_code, min(slot) AS from_slot, max(slot) AS to_slot, count(*) AS slots
+FROM idle GROUP BY day, line_code, stretch HAVING count(*) >= 2""")
+LINE_SPEEDS_SQL = with_base(f"""
+, points AS (
+  SELECT vehicle_id, line_code, direction, TRY_CAST(captured_at AS TIMESTAMP) AS fix_at,
+         min({{'lat': latitude, 'lon': longitude}}) AS p
+  FROM positions WHERE vehicle_id IS NOT NULL AND line_code IS NOT NULL AND direction IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL AND TRY_CAST(captured_at AS TIMESTAMP) IS NOT NULL
+  GROUP BY ALL),
+pairs AS (
+  SELECT *, lag(fix_at) OVER w AS before, lag(p) OVER w AS q FROM points
+  WINDOW w AS (PARTITION BY vehicle_id, line_code, direction ORDER BY fix_at)),
+moves AS (
+  SELECT line_code, direction, fix_at - INTERVAL 3 HOUR AS local_time, date_diff('microsecond', before, fix_at) / 3.6e9 AS hours,
+         {haversine_sql('q.lat', 'q.lon', 'p.lat', 'p.lon')} AS km
+  FROM pairs WHERE before IS NOT NULL)
+SELECT CAST(local_time AS DATE) AS service_date, CAST(hour(local_time) AS INTEGER) AS hour, line_code, direction,
+       count(*) AS steps, round(sum(km), 9) AS distance_km, round(sum(km) / sum(hours), 9) AS speed_kmh
+FROM moves WHERE hours <= 0.25 AND km / hours <= 120 GROUP BY ALL""")
+SCHEDULE_GAPS_SQL = with_base("""
+SELECT 'line_without_route' AS problem, line_code AS id, count(*) AS rows FROM flat_lines
+WHERE line_code IS NOT NULL AND line_code NOT IN (SELECT route_id FROM gtfs_routes) GROUP BY ALL
+UNION ALL SELECT 'route_without_trips', route_id, 1 FROM gtfs_routes WHERE route_id NOT IN (SELECT route_id FROM gtfs_trips)
+UNION ALL SELECT 'trips_without_route', route_id, count(*) FROM gtfs_trips
+WHERE route_id NOT IN (SELECT route_id FROM gtfs_routes) GROUP BY ALL
+UNION ALL SELECT 'trips_without_shape', route_id, count(*) FROM gtfs_trips WHERE shape_id IS NULL GROUP BY ALL
+UNION ALL SELECT 'shape_without_points', shape_id, count(*) FROM gtfs_trips
+WHERE shape_id IS NOT NULL AND shape_id NOT IN (SELECT shape_id FROM gtfs_shapes) GROUP BY ALL
+UNION ALL SELECT 'unused_shape', shape_id, count(*) FROM gtfs_shapes
+WHERE shape_id NOT IN (SELECT shape_id FROM gtfs_trips WHERE shape_id IS NOT NULL) GROUP BY ALL""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "flatten_lines": FLATTEN_LINES_SQL,
     "flatten_vehicles": FLATTEN_VEHICLES_SQL,
@@ -539,4 +596,8 @@ ORACLE_SQL: dict[str, str] = {
     "shift_of_day": SHIFT_OF_DAY_SQL,
     "haversine_km": HAVERSINE_KM_SQL,
     "cast_coordinates": CAST_COORDINATES_SQL,
+    "line_headways": LINE_HEADWAYS_SQL,
+    "line_outages": LINE_OUTAGES_SQL,
+    "line_speeds": LINE_SPEEDS_SQL,
+    "schedule_gaps": SCHEDULE_GAPS_SQL,
 }
