@@ -4,12 +4,13 @@ report the failures apart, without stopping."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators.gtfs import pending_routes
 from transitlake.operators.registry import DEFAULT_FIELD_IDS, latest_pages, page_attributes
 from transitlake.schemas import REGISTRY_WIRE_COLUMNS
+from transitlake.sources.registry import CSV_OPTIONS, read_registry
 
 
 def extract_pending(routes: DataFrame, registry: DataFrame, pages: DataFrame, ids=DEFAULT_FIELD_IDS) -> DataFrame:
@@ -31,8 +32,14 @@ def build_registry(routes: DataFrame, registry: DataFrame, pages: DataFrame, reg
     The extraction runs once: its result is checkpointed before both writes."""
     result = extract_pending(routes, registry, pages, ids).checkpoint()
     (result.where(F.col("status") == "ok").select(*REGISTRY_WIRE_COLUMNS)
-     .write.mode("append").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(registry_root))
+     .write.mode("append").options(**CSV_OPTIONS).csv(registry_root))
     (result.where(F.col("status") == "failed").select("LINHA")
      .write.mode("append").option("header", True).csv(failures_root))
     return result
+
+
+def merge_registry_shards(spark: SparkSession, shards_root: str, registry_root: str) -> DataFrame:
+    """Merge registry shards of different layouts into one registry without
+    index columns, text unchanged; returns it read back."""
+    read_registry(spark, shards_root).write.options(**CSV_OPTIONS).csv(registry_root)
+    return read_registry(spark, registry_root)

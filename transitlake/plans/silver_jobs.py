@@ -16,8 +16,10 @@ from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake.operators import silver
+from transitlake.operators.consistency import row_differences
 from transitlake.schemas import LINE_ACTIVITY, VEHICLE_POSITIONS
 from transitlake.sources.bronze import read_bronze
 from transitlake.sources.registry import read_registry
@@ -51,6 +53,17 @@ def read_positions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(VEHICLE_POSITIONS).parquet(root).select(*VEHICLE_POSITIONS.fieldNames())
 
 
+def read_daily_positions(spark: SparkSession, root: str) -> DataFrame:
+    """All position datasets `<name>.parquet` of a folder as one history, each
+    partitioned by service date; other entries are ignored. One scan covers
+    them all, however many days there are, so the date comes from the path."""
+    stored = VEHICLE_POSITIONS.fieldNames()[1:]
+    rows = (spark.read.schema(T.StructType(VEHICLE_POSITIONS.fields[1:])).option("recursiveFileLookup", True)
+            .parquet(f"{root.rstrip('/')}/*.parquet"))
+    date = F.regexp_extract("_metadata.file_path", "/service_date=([^/]+)/", 1).try_cast("date")
+    return rows.select(date.alias("service_date"), *stored)
+
+
 def _only_dates(df: DataFrame, dates) -> DataFrame:
     if dates is None:
         return df
@@ -218,3 +231,12 @@ def refresh(spark: SparkSession, payload_source: str, history: DataFrame, regist
     (spark.readStream.schema("value string, extract_date string").text(landed_root).writeStream.foreachBatch(rebuild)
      .option("checkpointLocation", f"{checkpoint}/silver").trigger(availableNow=True).start().awaitTermination())
     return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"), None, sorted(rebuilt))
+
+
+def audit_silver(bronze: DataFrame, registry: DataFrame, silver_root: str) -> DataFrame:
+    """Compare written silver with what the bronze gives: per table and date,
+    rows due and found, missing and surplus."""
+    due = silver.both_silver_tables(bronze, registry)
+    found = bronze.sparkSession.read.schema(due.schema).parquet(silver_root)
+    table = silver.SILVER_TABLE_COLUMN
+    return row_differences(due, found, [table, "service_date"]).withColumnRenamed(table, "table_name")

@@ -20,16 +20,24 @@ def select_registry(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(c).cast("string").alias(c) for c in REGISTRY_WIRE_COLUMNS])
 
 
+# How registry CSV is written and read: quotes double inside quoted text, values keep
+# their white space, and only an unquoted empty value is null.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_shards(spark: SparkSession, path: str) -> DataFrame:
     """CSV shards that may differ in their index columns: files are grouped by
-    their header line, each group is read with its own, and an empty quoted
-    value stays apart from a missing one."""
-    lines = spark.read.text(path)
-    named = lines.where(F.col("value").rlike(r'(^|,)"?LINHA"?(,|$)'))
-    headers = named.groupBy("value").agg(F.collect_set("_metadata.file_path").alias("files")).orderBy("value").collect()
+    their header line, and each group is read with its own. Values may hold
+    line breaks."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    headers = first.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
     if not headers:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTRY_WIRE_COLUMNS))
-    reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\\N")
+    # no text holds the null character, so no value is mistaken for a missing one
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=False, nullValue="\0")
     return reduce(DataFrame.unionByName, [select_registry(reader.csv(h["files"])) for h in headers])
 
 
