@@ -165,7 +165,7 @@ def clean_positions(positions: DataFrame, region=DEFAULT_REGION) -> DataFrame:
 
 def missed_polls(bronze: DataFrame, slot_minutes: int = 5) -> DataFrame:
     """Poll slots with no snapshot between each date's first and last covered slot."""
-    stamps = (parse_snapshots(bronze, with_vehicles=False).where(F.col("is_poll"))
+    stamps = (parse_snapshots(bronze, header_only=True).where(F.col("is_poll"))
               .select(parse_stamp("data_extracao").alias("t")).where(F.col("t").isNotNull()))
     secs = slot_minutes * 60
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
