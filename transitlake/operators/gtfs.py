@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import haversine_km
-from transitlake.operators.joins import broadcast_if_small
 from transitlake.sources.gtfs import type_shapes
 
 VERTEX_ORDER = ["shape_pt_sequence", "shape_pt_lat", "shape_pt_lon"]
@@ -142,7 +141,7 @@ def pending_routes(routes: DataFrame, registry: DataFrame) -> DataFrame:
 def track_route(track_lines: DataFrame, routes: DataFrame) -> DataFrame:
     """Each track's line resolved to its route name and colour; null route
     columns when the line has no route."""
-    r = broadcast_if_small(routes.select("route_id", "route_long_name", "route_color"))
+    r = routes.select("route_id", "route_long_name", "route_color")
     return (track_lines.join(r, track_lines["line_code"] == r["route_id"], "left")
             .select("vehicle_id", "service_date", "shift", "line_code", "route_id",
                     "route_long_name", "route_color"))

@@ -1,8 +1,7 @@
 """Data-quality audits of the raw feed, the landed bronze and the positions.
 
-Repeats are counted exactly without shuffling whole documents: rows are first
-grouped by a fingerprint (two independent hashes and the length), and only the
-rows whose fingerprint occurs more than once are compared as full text.
+Repeats are counted by the texts' SHA-256 values, so no audit shuffles whole
+documents.
 """
 
 from __future__ import annotations
@@ -19,18 +18,10 @@ SAO_PAULO = "America/Sao_Paulo"
 DEFAULT_REGION = (-24.1, -23.1, -47.2, -46.1)
 
 
-def repeated_rows(df: DataFrame, group_cols, text_col: str) -> DataFrame:
-    """Per group: rows minus distinct texts, exact. Only fingerprints are
-    shuffled for all rows; full texts only for rows that share a fingerprint."""
-    group_cols = list(group_cols)
-    fp = df.select(*group_cols, F.col(text_col).alias("_t"),
-                   F.xxhash64(text_col).alias("_h1"), F.hash(text_col).alias("_h2"),
-                   F.length(text_col).alias("_n"))
-    keys = group_cols + ["_h1", "_h2", "_n"]
-    shared = fp.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select(*keys)
-    exact = (fp.join(shared, keys, "left_semi").groupBy(*group_cols, "_t").agg(F.count(F.lit(1)).alias("_c"))
-             .groupBy(*group_cols).agg((F.sum("_c") - F.count(F.lit(1))).alias("repeated")))
-    return exact
+def repeated_rows(text_col: str):
+    """Aggregate: rows minus distinct texts; a null text counts as one text."""
+    digest = F.coalesce(F.sha2(text_col, 256), F.lit(""))
+    return F.count(F.lit(1)) - F.countDistinct(digest)
 
 
 def scan_snapshots(bronze: DataFrame) -> DataFrame:
@@ -64,17 +55,13 @@ def snapshot_quality(bronze: DataFrame) -> DataFrame:
     late = poll & ~F.date_format("service_date", "yyyy_MM_dd").eqNullSafe(F.col("extract_date"))
     skew = poll & ~F.col("hr").eqNullSafe(F.date_format("polled_at", "HH:mm"))
     empty = poll & (F.col("l").isNull() | (F.size("l") == 0))
-    counts = p.groupBy("extract_date").agg(
+    return p.groupBy("extract_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~poll, F.lit(1))).alias("corrupt"),
+        repeated_rows("doc").alias("repeated"),
         F.count(F.when(empty, F.lit(1))).alias("empty_polls"),
         F.count(F.when(late, F.lit(1))).alias("late_landed"),
         F.count(F.when(skew, F.lit(1))).alias("clock_skew"))
-    rep = repeated_rows(bronze, ["extract_date"], "doc")
-    return (counts.join(rep, "extract_date", "left")
-            .select("extract_date", "lines", "corrupt",
-                    F.coalesce("repeated", F.lit(0).cast("bigint")).alias("repeated"),
-                    "empty_polls", "late_landed", "clock_skew"))
 
 
 def classify_payload(body_col: str = "body"):
@@ -96,16 +83,13 @@ def payload_quality(payloads: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
     day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone),
                                        F.col("received_at").cast("timestamp_ntz")))
     p = payloads.select(day.alias("day"), "body", kind.alias("kind"), stamped.alias("stamped"))
-    counts = p.groupBy("day").agg(
+    return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("payloads"),
         *[F.count(F.when(F.col("kind") == F.lit(k), F.lit(1))).alias(n) for k, n in
           [("object", "objects"), ("empty_object", "empty_objects"), ("malformed", "malformed"),
            ("non_object", "non_objects")]],
-        F.count(F.when(F.col("stamped"), F.lit(1))).alias("stamped"))
-    rep = repeated_rows(p, ["day"], "body")
-    return (counts.join(rep, "day", "left")
-            .select("day", "payloads", "objects", "empty_objects", "malformed", "non_objects", "stamped",
-                    F.coalesce("repeated", F.lit(0).cast("bigint")).alias("repeated")))
+        F.count(F.when(F.col("stamped"), F.lit(1))).alias("stamped"),
+        repeated_rows("body").alias("repeated"))
 
 
 def reported_vs_listed(bronze: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def line_speeds(positions: DataFrame, max_minutes: float = 15.0, max_kmh: float
     vehicle = ["vehicle_id", "line_code", "direction"]
     points = (positions.select(*vehicle, iso_instant("captured_at").alias("at"), "latitude", "longitude").na.drop()
               .groupBy(*vehicle, "at").agg(F.min(F.struct("latitude", "longitude")).alias("p"))
-              .select(*vehicle, "at", "p.*", F.date_trunc("hour", "at").alias("chunk")))
-    steps = ordered_scan(points, vehicle, "chunk", ["at"], ["at", "latitude", "longitude"])
+              .select(*vehicle, "at", "p.*"))
+    steps = ordered_scan(points, vehicle, "at", [], ["at", "latitude", "longitude"])
     hours = (F.unix_micros("at") - F.unix_micros("prev_at")) / F.lit(3.6e9)
     local = F.convert_timezone(F.current_timezone(), F.lit(zone), F.col("at").cast("timestamp_ntz"))
     return (steps.select("line_code", "direction", F.to_date(local).alias("service_date"), F.hour(local).alias("hour"),

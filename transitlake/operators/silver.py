@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions import one_json_value, parse_stamp
-from transitlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from transitlake.schemas import (
     CORRUPT_COLUMN,
     LINE_ACTIVITY_COLUMNS,
@@ -98,11 +97,10 @@ def registry_attributes(registry: DataFrame) -> DataFrame:
         F.col("CONSOCIO").alias("consortium"), F.col("EMPRESA").alias("company"))
 
 
-def join_registry(facts: DataFrame, registry: DataFrame, how: str = "inner",
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_registry(facts: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
     """Attach area, consortium and company by exact line code. Inner by default:
     unregistered lines drop, and a line registered twice yields two rows."""
-    reg = broadcast_if_small(registry_attributes(registry), max_broadcast_rows)
+    reg = registry_attributes(registry)
     key: Column = facts["line_code"] == reg["LINHA"]
     return facts.join(reg, key, how).drop("LINHA")
 

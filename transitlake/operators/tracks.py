@@ -3,8 +3,8 @@
 Track key = (vehicle_id, service_date, shift); track order = (polled_at,
 captured_at, line_id, latitude, longitude), ascending with nulls first. Every
 operator handles all tracks at once; one track is a filter on the input.
-Ordered steps run through `ordered.ordered_scan`, chunked by poll time, so no
-task ever holds more than one poll of one key or the poll summary of one
+Ordered steps run through `ordered.ordered_scan`, chunked by hour, so no
+task has to hold more than one hour of one key or the hourly summary of one
 track — even if a vehicle id were shared by many buses. Steps never cross
 tracks.
 """

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import shift_of_day
 from transitlake.operators import gtfs, tracks
-from transitlake.operators.joins import broadcast_if_small
 
 LAYER_COLUMNS = ["vehicle_id", "service_date", "shift", "layer", "seq", "label", "color", "geometry"]
 
@@ -40,7 +39,9 @@ def vehicle_map_layers(positions: DataFrame, routes: DataFrame, trips: DataFrame
                           & (shift_of_day("api_time") == F.lit(shift)))
     if vehicle_id is not None:
         sel = sel.where(F.col("vehicle_id") == F.lit(int(vehicle_id)).cast("bigint"))
-    steps = tracks.with_steps(tracks.track_points_of(sel))
+    # all layers but the segments come from these rows of one shift; kept, they are worked out once
+    steps = tracks.with_steps(tracks.track_points_of(sel)).select(
+        *tracks.TRACK_KEY, *tracks.TRACK_ORDER, "line_code", "api_time", "seq", "step_km").checkpoint()
     key = tracks.TRACK_KEY
     located = steps.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     null_s = F.lit(None).cast("string")
@@ -63,9 +64,9 @@ def vehicle_map_layers(positions: DataFrame, routes: DataFrame, trips: DataFrame
     line_of_track = (steps.groupBy(*key)
                      .agg(F.min_by("line_code", F.struct(*[F.col(c) for c in tracks.TRACK_ORDER])).alias("line_code")))
     segs = gtfs.shape_segments(trips, shapes)
-    w = Window.partitionBy("route_id").orderBy("shape_id", "from_sequence")
+    w = Window.partitionBy("route_id").orderBy("shape_id", "seg")
     numbered = segs.withColumn("seq", F.row_number().over(w).cast("bigint"))
-    coloured = numbered.join(broadcast_if_small(routes.select("route_id", "route_color")), "route_id")
+    coloured = numbered.join(routes.select("route_id", "route_color"), "route_id")
     segments = (line_of_track.join(coloured, line_of_track["line_code"] == coloured["route_id"])
                 .select(*key, F.lit("segment").alias("layer"), "seq", null_s.alias("label"),
                         F.concat(F.lit("#"), F.col("route_color")).alias("color"),
