@@ -41,3 +41,16 @@ def test_chunked_scan_equals_plain_window(spark):
         return normalise(d.groupBy("k", "t", "a", "v").agg(
             F.sort_array(F.collect_list(F.coalesce("prev_v", F.lit(-1.0)))).alias("p")).collect())
     assert prev_by_group(got) == prev_by_group(want)
+
+
+def test_steps_parse_each_poll_once(spark, sf001):
+    """Both sides of the join that stitches chunks read one shuffle."""
+    from transitlake import jobs
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (jobs.step_distance, jobs.speed_outliers, jobs.approx_step_quantiles, jobs.bus_bunching):
+            plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("from_json(") == 1 and "ReusedExchange" in plan, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def test_views_over_streamed_silver(spark, sf001, work):
         pytest.skip("needs the streamed silver tables")
     for _ in range(2):   # the second run finds nothing new and must change nothing
         views.stream_latest_positions(spark, f"{out}/p", f"{work}/latest", f"{work}/ck_latest",
-                                      buckets=4, files_per_trigger=1).awaitTermination()
+                                      files_per_trigger=1).awaitTermination()
         views.stream_fleet_windows(spark, f"{out}/a", f"{work}/windows", f"{work}/ck_windows",
                                    files_per_trigger=1).awaitTermination()
     pos = jobs.positions(spark, sf001)
@@ -98,11 +99,14 @@ def test_foreach_batch_sinks_ignore_a_replayed_batch(spark, sf001, work):
     half = pos.where(F.col("vehicle_id") % 2 == 0)
     rest = pos.where(F.col("vehicle_id") % 2 == 1)
     latest_root = os.path.join(work, "replay_latest")
-    spark.createDataFrame([], views.LATEST_TABLE).write.mode("ignore").partitionBy("bucket").parquet(latest_root)
-    views.merge_latest(spark, half, latest_root, 4)
-    views.merge_latest(spark, rest, latest_root, 4)
+    assert views.latest_positions(spark, latest_root).count() == 0
+    views.merge_latest(spark, half, 0, latest_root)
+    views.merge_latest(spark, rest, 1, latest_root)
     once = normalise(views.latest_positions(spark, latest_root).collect())
-    views.merge_latest(spark, rest, latest_root, 4)
+    views.merge_latest(spark, rest, 1, latest_root)
+    # a version whose write was cut short is not read
+    half.limit(1).write.parquet(f"{latest_root}/version=000000000002-unfinished")
+    os.remove(f"{latest_root}/version=000000000002-unfinished/_SUCCESS")
     assert normalise(views.latest_positions(spark, latest_root).collect()) == once
     assert once == normalise(tracks.latest_vehicle_position(pos).collect())
 
@@ -127,3 +131,27 @@ def test_compacted_windows_equal_uncompacted(spark, sf001, work):
     assert normalise(views.fleet_windows(spark, root, compacted).collect()) == want
     views.compact_fleet_windows(spark, root, compacted, 3)
     assert normalise(views.fleet_windows(spark, root, compacted).collect()) == want
+
+
+def test_fleet_windows_are_empty_before_any_activity(spark, work):
+    source = os.path.join(work, "no_activity")
+    os.makedirs(source)
+    views.stream_fleet_windows(spark, source, f"{work}/no_windows", f"{work}/ck_no_windows").awaitTermination()
+    assert views.fleet_windows(spark, f"{work}/no_windows").count() == 0
+
+
+def test_silver_stream_stopped_midway_equals_batch(spark, sf001, work):
+    """Both queries are stopped while files are still waiting, then started again."""
+    bronze, reg = jobs.bronze(spark, sf001), jobs.registry(spark, sf001)
+    src, out = os.path.join(work, "stopped_src"), os.path.join(work, "stopped")
+    _feed(_split(bronze, os.path.join(work, "stopped_parts"), 6), src, 6)
+    start = lambda: silver_stream.stream_silver(spark, src, reg, f"{out}/a", f"{out}/p", f"{out}/ck", files_per_trigger=1)
+    running = start()
+    while not any(q.recentProgress for q in running) and any(q.isActive for q in running):
+        time.sleep(0.05)
+    for q in running:
+        q.stop()
+    for q in start():
+        q.awaitTermination()
+    assert normalise(silver_jobs.read_activity(spark, f"{out}/a").collect()) == normalise(silver.line_activity(bronze, reg).collect())
+    assert normalise(silver_jobs.read_positions(spark, f"{out}/p").collect()) == normalise(silver.vehicle_positions(bronze, reg).collect())

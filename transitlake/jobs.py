@@ -15,7 +15,7 @@ from transitlake.functions import day_key as day_key_of
 from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
-from transitlake.operators import consistency, service, silver, spatial, tracks
+from transitlake.operators import consistency, recovery, service, silver, spatial, tracks
 from transitlake.plans import landing, layout, map_layers, registry_job, silver_jobs
 from transitlake.plans.workspace import run_folder
 from transitlake.sources import gtfs as gtfs_io
@@ -337,6 +337,14 @@ def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return quality.write_scan(bronze(spark, root), run_folder(spark, "scan_snapshots"))
 
 
+def recover_truncated_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps every corrupt bronze line in a folder of its own and returns the
+    line entries saved from those that were cut short."""
+    out, lines = run_folder(spark, "recover_truncated_snapshots"), bronze(spark, root)
+    recovery.corrupt_documents(lines).write.parquet(out)
+    return recovery.entries_before_the_cut(spark.read.schema(lines.schema).parquet(out))
+
+
 def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.snapshot_quality(bronze(spark, root))
 

@@ -88,9 +88,10 @@ def extract_line_attributes(pages: DataFrame, ids=DEFAULT_FIELD_IDS) -> DataFram
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The most recently fetched page of each line."""
+    """The most recently fetched page of each line; of several fetched at that
+    time, the one whose text comes last."""
     return (pages.groupBy("line_code")
-            .agg(F.max_by("html", "fetched_at").alias("html")))
+            .agg(F.max_by("html", F.struct("fetched_at", "html")).alias("html")))
 
 
 def registry_conflicts(registry: DataFrame) -> DataFrame:

@@ -55,15 +55,15 @@ def _lon_width(band: Column, h: float, radius_km: float) -> Column:
 
 # The cell of a point without coordinates. Cells that are never null spare a join its null filters, which
 # would otherwise move below the shuffle that both of its sides can share.
-_NOWHERE = F.lit(-(1 << 62))
+_NOWHERE = -(1 << 62)
 
 
 def grid_home(df: DataFrame, radius_km: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Add the point's own cell (`_band`, `_cell`)."""
     h = _band_height(radius_km)
     band = F.floor(F.col(lat) / h).cast("bigint")
-    return (df.withColumn("_band", F.coalesce(band, _NOWHERE))
-            .withColumn("_cell", F.coalesce(F.floor(F.col(lon) / _lon_width(F.col("_band"), h, radius_km)).cast("bigint"), _NOWHERE)))
+    return (df.withColumn("_band", F.coalesce(band, F.lit(_NOWHERE)))
+            .withColumn("_cell", F.coalesce(F.floor(F.col(lon) / _lon_width(F.col("_band"), h, radius_km)).cast("bigint"), F.lit(_NOWHERE))))
 
 
 def grid_neighbours(df: DataFrame, radius_km: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.operators import silver
 from transitlake.operators.gtfs import pending_routes
 from transitlake.operators.registry import DEFAULT_FIELD_IDS, latest_pages, page_attributes
+from transitlake.plans.silver_jobs import read_activity, table_root, write_tables
 from transitlake.schemas import REGISTRY_WIRE_COLUMNS
 from transitlake.sources.registry import CSV_OPTIONS, read_registry
 
@@ -17,7 +19,7 @@ def extract_pending(routes: DataFrame, registry: DataFrame, pages: DataFrame, id
     """One row per pending route: LINHA, CODIGO_AREA, CONSOCIO, EMPRESA and
     status 'ok' when all three were found, else 'failed' (also without a page)."""
     pending = pending_routes(routes, registry)
-    latest = latest_pages(pages)
+    latest = latest_pages(pages.join(pending, pages["line_code"] == pending["route_id"], "left_semi"))
     joined = pending.join(latest, pending["route_id"] == latest["line_code"], "left")
     attrs = page_attributes(F.col("html"), ids, ["CODIGO_AREA", "CONSOCIO", "EMPRESA"])
     out = joined.select(F.col("route_id").alias("LINHA"), attrs.alias("a")).select("LINHA", "a.*")
@@ -38,6 +40,25 @@ def build_registry(routes: DataFrame, registry: DataFrame, pages: DataFrame, reg
     return result
 
 
+def backfill_new_lines(bronze: DataFrame, routes: DataFrame, pages: DataFrame, registry_root: str,
+                       silver_root: str) -> DataFrame:
+    """Add the lines that stored pages bring to the registry, with their whole
+    past in `bronze` to both silver tables; returns their line activity.
+
+    Only files are added. Rows come first and the registry last, so after a
+    run that stopped, the next finds the same lines new and adds just the rows
+    that are still missing. Once they are registered, a run adds nothing."""
+    spark = bronze.sparkSession
+    found = extract_pending(routes, read_registry(spark, registry_root), pages)
+    new = found.where(F.col("status") == "ok").select(*REGISTRY_WIRE_COLUMNS).checkpoint()
+    due = silver.both_silver_tables(bronze, new)
+    held = spark.read.schema(due.schema).parquet(silver_root).select(*due.columns)
+    write_tables(due.exceptAll(held.join(new, held["line_code"] == new["LINHA"], "left_semi")), silver_root, "append")
+    new.write.mode("append").options(**CSV_OPTIONS).csv(registry_root)
+    activity = read_activity(spark, table_root(silver_root, "line_activity"))
+    return activity.join(new, activity["line_code"] == new["LINHA"], "left_semi")
+
+
 def merge_registry_shards(spark: SparkSession, shards_root: str, registry_root: str) -> DataFrame:
     """Merge registry shards of different layouts into one registry without
     index columns, text unchanged; returns it read back."""

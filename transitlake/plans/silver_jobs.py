@@ -118,6 +118,15 @@ def _empty_partitions(spark: SparkSession, silver_root: str, partitions) -> None
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root}/service_date={date}")
 
 
+def write_tables(rows: DataFrame, silver_root: str, mode: str = "overwrite") -> None:
+    """Write rows of both silver tables as `table=<name>/service_date=<date>`,
+    replacing only the partitions present or, with mode "append", adding to them."""
+    (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, "service_date")
+     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "service_date", "line_code", "vehicle_id", "polled_at")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(silver.SILVER_TABLE_COLUMN, "service_date").parquet(silver_root))
+
+
 def build_silver_one_pass(bronze: DataFrame, registry: DataFrame, silver_root: str, dates=None) -> SilverRun:
     """Write both silver tables in one pass over bronze: each document is
     parsed once, its line entries and vehicles come out of one explode, and
@@ -126,11 +135,7 @@ def build_silver_one_pass(bronze: DataFrame, registry: DataFrame, silver_root: s
     only those dates are produced and replaced; one that has no rows any more is emptied."""
     obs = Observation("bronze")
     before = {} if dates is None else _partition_files(bronze.sparkSession, silver_root, dates)
-    rows = _only_dates(silver.both_silver_tables(bronze, registry, obs), dates)
-    (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, "service_date")
-     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "service_date", "line_code", "vehicle_id", "polled_at")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(silver.SILVER_TABLE_COLUMN, "service_date").parquet(silver_root))
+    write_tables(_only_dates(silver.both_silver_tables(bronze, registry, obs), dates), silver_root)
     if before:
         left = _partition_files(bronze.sparkSession, silver_root, dates)
         _empty_partitions(bronze.sparkSession, silver_root, {before[f] for f in before.keys() & left.keys()})

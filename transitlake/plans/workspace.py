@@ -19,3 +19,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job `name`."""
     return f"{checkpoint_root(spark)}/transitlake/{name}/{uuid.uuid4().hex}"
+
+
+def hadoop_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern on any file system Spark can reach; none if the folder is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]

@@ -5,23 +5,26 @@ Both are foreachBatch sinks with no streaming state. Fleet windows append
 each micro-batch's partial counts under a partition named by the batch id, so
 a replayed batch overwrites its own partition instead of adding again; the
 view sums the partials, so a late file simply adds to its own windows. Latest
-positions merge each batch into a table bucketed by vehicle, keeping the later
-row by a total order, which is idempotent.
+positions are a table of one row per vehicle, of which each batch writes a new
+version; old versions are left to retention.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.schemas import LINE_ACTIVITY, VEHICLE_POSITIONS
 from transitlake.operators.tracks import TRACK_ORDER
+from transitlake.plans.workspace import hadoop_glob
 
 LATEST_COLUMNS = ["vehicle_id", "polled_at", "captured_at", "line_code", "latitude", "longitude"]
 # The stored table also keeps line_id, which the order of reports needs.
 _STORED = LATEST_COLUMNS + ["line_id"]
-LATEST_TABLE = T.StructType([VEHICLE_POSITIONS[c] for c in _STORED] + [T.StructField("bucket", T.IntegerType())])
+LATEST_TABLE = T.StructType([VEHICLE_POSITIONS[c] for c in _STORED])
 
 
 def silver_stream(spark: SparkSession, root: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +46,12 @@ def window_partials(activity: DataFrame, minutes: int = 15) -> DataFrame:
                     "line_code", "observations", "rows"))
 
 
+WINDOW_PARTIALS = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("line_code", T.StringType()), T.StructField("observations", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
 def write_window_partials(batch: DataFrame, batch_id: int, partials_root: str, minutes: int = 15) -> None:
     """Write one micro-batch's partial counts under its batch-id partition,
     replacing that partition if the batch is replayed."""
@@ -55,6 +64,9 @@ def stream_fleet_windows(spark: SparkSession, activity_root: str, partials_root:
                          minutes: int = 15, available_now: bool = True, processing_time: str = "5 minutes",
                          files_per_trigger: int | None = None):
     """Start the windowed-count stream over streamed line activity."""
+    # an empty table to read until the first activity arrives, unless one exists
+    spark.createDataFrame([], WINDOW_PARTIALS).write.mode("ignore").partitionBy("batch_id").parquet(partials_root)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_window_partials(batch, batch_id, partials_root, minutes)
 
@@ -104,7 +116,7 @@ def compact_fleet_windows(spark: SparkSession, partials_root: str, compacted_roo
 def fleet_windows(spark: SparkSession, partials_root: str, compacted_root: str | None = None) -> DataFrame:
     """The current windowed counts: the latest compaction (if any) plus the
     partials of later batches, summed."""
-    p = spark.read.parquet(partials_root)
+    p = spark.read.schema(WINDOW_PARTIALS).parquet(partials_root)
     cols = ["window_start", "window_end", "line_code", "observations", "rows"]
     merged = p.select(*cols)
     if compacted_root is not None:
@@ -124,30 +136,31 @@ def _latest(df: DataFrame) -> DataFrame:
             .select("vehicle_id", *[F.col(f"p.{c}").alias(c) for c in _STORED[1:]]))
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_root: str, buckets: int) -> None:
-    """Merge one batch of positions into the latest-position table: only the
-    vehicle buckets the batch touches are read and rewritten."""
-    bucket = F.pmod(F.xxhash64("vehicle_id"), F.lit(buckets)).cast("int")
-    fresh = _latest(batch).withColumn("bucket", bucket).checkpoint()
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.schema(LATEST_TABLE).parquet(table_root).where(F.col("bucket").isin(touched))
-    merged = _latest(current.select(*_STORED).unionByName(fresh.select(*_STORED)))
-    merged = merged.withColumn("bucket", bucket).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_root))
+def _versions(spark: SparkSession, table_root: str) -> list[str]:
+    """The complete versions of the latest-position table, oldest first. A version counts once its write has ended."""
+    done = hadoop_glob(spark, f"{table_root}/version=*/_SUCCESS")
+    return sorted(path.rpartition("/")[0] for path in done)
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Merge one batch of positions into the latest-position table, as a new
+    version of it: one row per vehicle, a small table whatever the history.
+    Readers keep the version before until the new one is complete. A replayed
+    batch starts from the same version as the first time."""
+    name = f"version={batch_id:012d}"
+    before = [v for v in _versions(spark, table_root) if v.rpartition("/")[2] < name]
+    rows = batch.select(*_STORED)
+    if before:
+        rows = rows.unionByName(spark.read.schema(LATEST_TABLE).parquet(before[-1]))
+    _latest(rows).write.parquet(f"{table_root}/{name}-{uuid.uuid4().hex}")
 
 
 def stream_latest_positions(spark: SparkSession, positions_root: str, table_root: str, checkpoint: str,
-                            buckets: int = 64, available_now: bool = True,
-                            processing_time: str = "1 minute", files_per_trigger: int | None = None):
+                            available_now: bool = True, processing_time: str = "1 minute",
+                            files_per_trigger: int | None = None):
     """Start the latest-position upsert stream over streamed positions."""
-    # an empty table to merge into, unless one exists
-    spark.createDataFrame([], LATEST_TABLE).write.mode("ignore").partitionBy("bucket").parquet(table_root)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table_root, buckets)
+        merge_latest(spark, batch, batch_id, table_root)
 
     w = (silver_stream(spark, positions_root, "vehicle_positions", files_per_trigger).writeStream
          .foreachBatch(write_batch)
@@ -157,5 +170,7 @@ def stream_latest_positions(spark: SparkSession, positions_root: str, table_root
 
 
 def latest_positions(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest-position table."""
-    return spark.read.schema(LATEST_TABLE).parquet(table_root).select(*LATEST_COLUMNS)
+    """The latest-position table in its newest complete version; empty before the first."""
+    versions = _versions(spark, table_root)
+    table = spark.read.schema(LATEST_TABLE).parquet(versions[-1]) if versions else spark.createDataFrame([], LATEST_TABLE)
+    return table.select(*LATEST_COLUMNS)
