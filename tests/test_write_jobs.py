@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from transitlake import jobs
 from transitlake.operators import silver
-from transitlake.plans import landing, layout, silver_jobs
-from transitlake.sources.registry import read_registry
+from transitlake.plans import landing, layout, registry_job, silver_jobs
+from transitlake.sources.registry import CSV_OPTIONS, read_registry
 
 
 def test_bronze_to_silver_rerun_and_late_day(spark, sf001):
@@ -163,3 +163,32 @@ def test_quarantine_split_keeps_every_row(spark, odd):
     assert n_clean + n_bad == pos.count()
     assert n_bad == quality.quarantine_bad_positions(pos).count()
     assert spark.read.parquet(clean).where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_backfill_adds_new_lines_once_and_completes_a_stopped_run(spark, sf001, monkeypatch):
+    out = tempfile.mkdtemp(prefix="backfill-")
+    bronze, reg = jobs.bronze(spark, sf001), jobs.registry(spark, sf001)
+    silver_jobs.build_silver_one_pass(bronze, reg, f"{out}/silver")
+    reg.write.options(**CSV_OPTIONS).csv(f"{out}/registry")
+    args = (bronze, jobs.routes(spark, sf001), jobs.pages(spark, sf001), f"{out}/registry", f"{out}/silver")
+    new = registry_job.extract_pending(args[1], reg, args[2]).where("status = 'ok'").drop("status")
+    with monkeypatch.context() as broken:      # stops with its rows written and the lines not yet registered
+        broken.setattr(registry_job, "CSV_OPTIONS", {"compression": "unknown"})
+        with pytest.raises(Exception):
+            registry_job.backfill_new_lines(*args)
+    gained = registry_job.backfill_new_lines(*args).collect()
+    assert gained and normalise(gained) == normalise(silver.line_activity(bronze, new).collect())
+    assert registry_job.backfill_new_lines(*args).count() == 0
+    differences = silver_jobs.audit_silver(bronze, reg.unionByName(new), f"{out}/silver")
+    assert differences.where("missing > 0 or surplus > 0").count() == 0
+
+
+def test_bronze_to_silver_from_files(spark, sf001):
+    """Landed JSON Lines and a registry CSV give the same silver as the tables."""
+    out = tempfile.mkdtemp(prefix="files-")
+    bronze, reg = jobs.bronze(spark, sf001), jobs.registry(spark, sf001)
+    bronze.write.partitionBy("extract_date").text(f"{out}/bronze")
+    reg.write.options(**CSV_OPTIONS).csv(f"{out}/registry")
+    run = silver_jobs.bronze_to_silver(spark, f"{out}/bronze", f"{out}/registry", f"{out}/silver")
+    want = silver.line_activity(bronze, reg).fillna("")
+    assert normalise(silver_jobs.read_activity(spark, run.activity_root).fillna("").collect()) == normalise(want.collect())
