@@ -177,6 +177,21 @@ def test_licence_notices_are_confirmed(spark):
     assert got == {(10, 1, "MIT"), (11, 0, "CC-BY-NC")}
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    """File headers made up for the test, wrapped as usual and set between other words."""
+    headers = {}
+    for i, family in enumerate(["MIT", "BSD", "GPL", "LGPL", "MPL"]):
+        words = max(licences.NOTICES[family], key=len).split()
+        lines = [" ".join(words[k:k + 6]) for k in range(0, len(words), 6)]
+        headers[10 + i] = family, f"{sentence(i, 20)}\n\n# Copyright of somebody\n# " + "\n# ".join(lines) + f" {sentence(50 + i, 8)}\n{sentence(70 + i, 9)}", len(lines)
+    inside = f"{sentence(1, 60)} Licensed under the Mozilla Public License 2.0. {sentence(2, 60)}"
+    apart = "Licensed under the Apache\n\nLicense, Version 2.0."
+    texts = ODD + [(i, t) for i, (_, t, _) in headers.items()] + [(30, inside), (31, apart)] + [(40 + i, sentence(i, 30)) for i in range(60)]
+    got = licences.find_notices(documents(spark, texts)).collect()
+    assert Counter((r.doc_id, r.line, r.family) for r in got) == Counter([(i, 3, f) for i, (f, _, _) in headers.items()] + [(30, 0, "MPL")])
+    assert all(r.paragraph.count("\n") == headers[r.doc_id][2] - 1 for r in got if r.doc_id < 30)
+
+
 def test_language_is_told_on_held_out_texts(spark):
     alphabet = {"aa": "abcde", "bb": "defgh", "cc": "ijklm"}
     rows = [(i, sentence(i, 12, alphabet[k]), k, None, None, None) for i in range(90) for k in alphabet]
