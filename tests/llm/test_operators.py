@@ -71,12 +71,19 @@ def test_recurring_lines_stay_in_the_first_document(spark):
                    (14, f"{number % 5}\n{sentence(14, 9)}"), (15, f"{number % 77}\n{sentence(15, 9)}\nso it"),
                    (16, f"{' '.join(long)}\nso it"), (17, f"{other}\n{sentence(17, 9)}")]
     got = line_templates.drop_recurring_lines(documents(spark, texts))
-    want = dict(texts[len(ODD):]) | {12: sentence(12, 9), 15: f"{sentence(15, 9)}\nso it", 17: sentence(17, 9)}
+    want = dict(texts[len(ODD):]) | {12: sentence(12, 9), 15: f"{sentence(15, 9)}\nso it", 16: " ".join(long), 17: sentence(17, 9)}
     del want[13]
     assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(ODD) + Counter(want.items())
     assert got.columns == documents(spark, texts).columns
 
 
+def test_short_lines_recur_by_their_exact_words(spark):
+    texts = [(1, "Les.\n窓を開けてください。\npage 7\nso it is"), (2, f"{sentence(2, 9)}\nLes."), (3, f"窓を開けてください。\n{sentence(3, 9)}"),
+             (4, f"page 7\n{sentence(4, 9)}\nles."), (5, f"so it is 7\n{sentence(5, 9)}")]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert got == dict(texts) | {2: sentence(2, 9), 3: sentence(3, 9)}
+
+
 def test_leaks_are_found_and_others_left(spark):
     items = [(i, sentence(200 + i, 15 + 3 * i)) for i in range(12)] + [(20, None), (21, ""), (22, "two words")]
     edited = items[11][1].split()

@@ -5,7 +5,9 @@ tree has a fixed depth: lines are told apart by their number of words, then by
 their first three words. Within such a leaf, lines whose remaining words agree
 at four places out of five or more share a template, which has variable fields
 where they differ. A template that occurs in several documents is dropped
-everywhere but in the document with the smallest id.
+everywhere but in the document with the smallest id. A line without variable
+fields equals another by its words alone, however few; one with such fields
+needs three fixed words to be told from others.
 
 A line travels as a signature of two bytes a word, never as text, and equal
 lines are counted before a leaf is put together, so a line that half the corpus
@@ -35,8 +37,8 @@ VARIABLE = U(0)
 
 @dataclass
 class Lines:
-    """The lines of a text that have enough fixed words to be told from others: their numbers and 64-bit keys, the
-    leaves they belong to, the codes of all the text's words and where each line's begin and end."""
+    """The lines of a text that can be told from others, by fixed words only or by enough of them: their numbers and
+    64-bit keys, the leaves they belong to, the codes of all the text's words and where each line's begin and end."""
     number: np.ndarray
     key: np.ndarray
     leaf: np.ndarray
@@ -58,10 +60,11 @@ def lines_of(text: bytes) -> Lines:
     place = np.arange(len(words)) - np.repeat(first, last - first)
     weighted = words * powers(len(words))[0][place]
     total = lambda values: np.add.reduceat(values, first) if len(first) else values[:0]
-    told = total((codes > 0).astype(np.int64)) >= LEAST_FIXED_WORDS
+    fixed, size = total((codes > 0).astype(np.int64)), last - first
+    told = (fixed >= LEAST_FIXED_WORDS) | (fixed == size)
     leading = total(np.where(place < LEADING_WORDS, weighted, U(0)))
-    leaf = mixed(leading + (last - first).astype(U))
-    return Lines(number[first][told], mixed(total(weighted))[told].view(np.int64), leaf[told].view(np.int64), codes,
+    leaf = mixed(leading + size.astype(U))
+    return Lines(number[first][told], mixed(total(weighted) + size.astype(U))[told].view(np.int64), leaf[told].view(np.int64), codes,
                  first[told], last[told])
 
 
@@ -131,8 +134,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     """The documents without lines whose template an earlier document has.
 
     The document with the smallest id keeps a recurring line, all its repeats
-    included; lines repeated within one document only stay. Lines with fewer
-    than three fixed words are never dropped. A document left without any line
+    included; lines repeated within one document only stay. Lines with variable
+    fields and fewer than three fixed words are never dropped. A document left without any line
     is a copy of earlier ones and goes; null and empty texts stay as they are.
     A row with a null id keeps no recurring line that a numbered one has. Rows
     that share an id count as one document. Columns stay as they are."""
