@@ -99,6 +99,14 @@ def test_leaks_are_found_and_others_left(spark):
     assert decontaminate.leaked_items(documents(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_texts_shorter_than_an_item_leak_it():
+    item = sentence(1, 34).split()
+    groups = decontaminate.group_items([(7, " ".join(item))])
+    known = {5: (groups[0].shingles[0], np.ones(1 << 16, bool))}
+    found = {n: decontaminate.leaks_in(" ".join(item[:n]).encode(), groups, known) for n in (33, 28, 27)}
+    assert found == {33: [(7, 0, 29 / 30)], 28: [(7, 0, 24 / 30)], 27: []}
+
+
 def test_mixing_reaches_target_shares(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("word " * 5).alias("text"),
                                     F.when(F.col("id") % 10 == 0, "b").when(F.col("id") % 10 == 1, None).otherwise("a").alias("source"))

@@ -2,13 +2,14 @@
 
 A document leaks a benchmark item when some run of its words, as long as the
 item, has a similarity of 0.8 or more to it: the shared part of their five-word
-shingles, each weighted by how often it occurs. Windows of an item's size are
+shingles, each weighted by how often it occurs. A document shorter than the item
+is one window, if it is long enough for that similarity. Windows of an item's size are
 compared by SimHash first. The 64 bits are cut into one block more than the
 allowed distance, so any window within that distance of an item equals it in a
 block at least; those pairs are then measured exactly.
 
-Two equally long lists have that similarity only if they share eight ninths of
-their shingles, so fingerprints are made only for windows of which that many
+Two lists have that similarity only if they share eight ninths of their mean
+length, so fingerprints are made only for windows of which that many
 occur somewhere in the benchmark."""
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from transitlake.llm.word_hashes import shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-LEAST_KNOWN = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9   # the part of equally long lists that must be shared
+LEAST_KNOWN = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9   # the part of two lists' mean length that must be shared
 MAX_DISTANCE = 15
 ITEMS_PER_BLOCK = 20_000
 
@@ -110,14 +111,15 @@ def leaks_in(text: bytes, groups: list[Items], known: dict[int, tuple[np.ndarray
             inside[part - base + 1] = 1
             inside = np.cumsum(inside)
             for g in groups:
-                if g.width != width or g.size > len(near):
+                size = min(g.size, len(near))   # less than the item's only if the whole text is shorter
+                if g.width != width or size < LEAST_SIMILARITY * g.size - 1e-9:
                     continue
-                starts = np.flatnonzero(inside[g.size:] - inside[:-g.size] >= LEAST_KNOWN * g.size)
+                starts = np.flatnonzero(inside[size:] - inside[:-size] >= LEAST_KNOWN * (size + g.size) / 2)
                 if not len(starts):
                     continue
-                for w, i in zip(*within_distance(window_fingerprints(counts, starts, g.size), g.fingerprints)):
+                for w, i in zip(*within_distance(window_fingerprints(counts, starts, size), g.fingerprints)):
                     s = int(starts[w])
-                    similarity = shingle_similarity(near[s:s + g.size], g.shingles[i])
+                    similarity = shingle_similarity(near[s:s + size], g.shingles[i])
                     if similarity >= LEAST_SIMILARITY and similarity > best.get((g.ids[i],), (0, 0))[1]:
                         best[(g.ids[i],)] = (base + s, similarity)
     return [(key, at, similarity) for (key,), (at, similarity) in best.items()]
