@@ -107,6 +107,14 @@ def test_texts_shorter_than_an_item_leak_it():
     assert found == {33: [(7, 0, 29 / 30)], 28: [(7, 0, 24 / 30)], 27: []}
 
 
+def test_windows_at_the_least_similarity_are_found():
+    for i in range(1000):
+        item = sentence(i, 13).split()
+        groups = decontaminate.group_items([(i, " ".join(item))])
+        known = {5: (groups[0].shingles[0], np.ones(1 << 16, bool))}
+        assert decontaminate.leaks_in(" ".join([*item[:-1], "changed"]).encode(), groups, known) == [(i, 0, 0.8)]
+
+
 def test_mixing_reaches_target_shares(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("word " * 5).alias("text"),
                                     F.when(F.col("id") % 10 == 0, "b").when(F.col("id") % 10 == 1, None).otherwise("a").alias("source"))

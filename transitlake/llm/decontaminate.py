@@ -28,7 +28,7 @@ from transitlake.llm.word_hashes import shingle_hashes, word_hashes
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 LEAST_KNOWN = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9   # the part of two lists' mean length that must be shared
-MAX_DISTANCE = 15
+MAX_DISTANCE = 24     # a window at the least similarity differs in about 9 bits, rarely in more than 15
 ITEMS_PER_BLOCK = 20_000
 
 
