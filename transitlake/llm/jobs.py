@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import (decontaminate, hamming_search, language_id, language_model, licences, line_templates,
-                             mixing, simhash_dedup, token_counts, warc_packages)
+from transitlake.llm import (decontaminate, filter_audit, hamming_search, language_id, language_model, licences, line_templates,
+                             mixing, sequence_packing, simhash_dedup, token_counts, warc_packages)
 from transitlake.plans.workspace import run_folder
 from transitlake.sources.tables import read_table
 
@@ -77,3 +77,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the documents that is a licence notice, with its family."""
     return licences.find_notices(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens."""
+    return sequence_packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language, in every order, and how many good and toxic documents go with it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.document_failures(docs, run_folder(spark, "filter_interactions"))
+    fails = {letter: F.col("fails")[name] for letter, name in zip("ABCDE", ["few_words", "repetitive", "capitals", "symbols", "copy"])}
+    return filter_audit.audit_filters(judged.join(labels, F.col("doc.doc_id") == labels["doc_id"], "left"), fails, F.col("doc.lang"),
+                                      {"good": F.col("good"), "toxic": F.col("toxic")})
