@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.storage import saved
+from transitlake.llm.storage import saved, shuffles_dropped
 from transitlake.operators.graph import connected_components
 from transitlake.plans.workspace import run_folder
 
@@ -148,15 +148,41 @@ def linked_in_bucket(max_distance: int, radius: int):
     return link
 
 
+def spanning_forest(links: DataFrame, path: str) -> DataFrame:
+    """For the graph with links (src, dst): each node but the smallest of its component, with that smallest; saved at `path`."""
+    with shuffles_dropped(links.sparkSession):
+        nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        found = connected_components(nodes.withColumn("label", F.col("id")), links)
+        return saved(found.where("component != id").select(F.col("component").alias("src"), F.col("id").alias("dst")), path)
+
+
+def between_trees(links: DataFrame, forest: DataFrame) -> DataFrame:
+    """Distinct links between the trees of a forest, each tree named by its smallest node; links within a tree say nothing new."""
+    root = lambda end: forest.select(F.col("dst").alias(end), F.col("src").alias(f"{end}_root"))
+    return (links.distinct().join(root("src"), "src", "left").join(root("dst"), "dst", "left")
+            .select(F.coalesce("src_root", "src").alias("src"), F.coalesce("dst_root", "dst").alias("dst"))
+            .where("src != dst").distinct())
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, folder: str) -> DataFrame:
-    """Links (src, dst) that connect all distinct fingerprints within `max_distance` bits of each other."""
+    """Links (src, dst) that connect all distinct fingerprints within `max_distance` bits of each other, each to the smallest it can reach.
+
+    Every bucket of every slice reports the same near fingerprints again. So the
+    links of the first slice become a forest, later slices add only what joins
+    its trees, and in the end all are one forest."""
     spark, radius = fingerprints.sparkSession, max_distance // 2
     per_slice = fingerprints.count() * len(flip_masks(radius)) >> SLICE_BITS
     buckets = max(spark.sparkContext.defaultParallelism, math.ceil(per_slice / VARIANTS_PER_BUCKET))
-    for part in range(1 << SLICE_BITS):
-        saved(emit_variants(fingerprints, radius, part, buckets).groupBy("bucket")
-              .applyInArrow(linked_in_bucket(max_distance, radius), "src long, dst long"), f"{folder}/part={part}")
-    return spark.read.schema("src long, dst long").parquet(folder).select("src", "dst")
+
+    def found(part: int) -> DataFrame:
+        return (emit_variants(fingerprints, radius, part, buckets).groupBy("bucket")
+                .applyInArrow(linked_in_bucket(max_distance, radius), "src long, dst long"))
+
+    forest = spanning_forest(saved(found(0).distinct(), f"{folder}/first"), f"{folder}/forest")
+    for part in range(1, 1 << SLICE_BITS):
+        saved(between_trees(found(part), forest), f"{folder}/more/part={part}")
+    more = spark.read.schema(forest.schema).parquet(f"{folder}/more").select("src", "dst")
+    return spanning_forest(forest.unionByName(more), f"{folder}/links")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -176,9 +202,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                    f"{folder}/fingerprints")
     distinct = saved(prints.groupBy("fp").agg(F.min("id").alias("first_id")), f"{folder}/distinct")
     links = fingerprint_links(distinct.select("fp"), max_distance, f"{folder}/links")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    roots = connected_components(nodes.withColumn("label", F.col("id")), links).withColumnRenamed("id", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("component", "fp"))
+    rooted = distinct.join(links.withColumnRenamed("dst", "fp"), "fp", "left").withColumn("root", F.coalesce("src", "fp"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = saved(rooted.join(names, "root").select("fp", "component_id"), f"{folder}/named")
     return (prints.join(named, "fp")
