@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Shift labels and the hour each one starts at; a shift runs to the next start.
 SHIFTS = ["Madrugada", "Manhã", "Tarde", "Noite"]
@@ -25,6 +26,9 @@ _STAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})\z"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 _INTEGER = r"^[+-]?\d+\z"
 
+# A full ISO-8601 instant: date, time and zone.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -92,11 +96,19 @@ def local_stamp(instant, zone: str, pattern: str) -> Column:
     return F.date_format(wall, pattern)
 
 
-def one_json_value(text) -> Column:
-    """Whether a text that starts with valid JSON is that value alone. Parsers stop at the first value's end, so only
-    texts that end otherwise than an object, or in which one object follows another, are parsed once more."""
-    suspect = F.col(text).rlike(r"[^}\s]\s*$|\}\s*\{")
-    return ~suspect | F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1, F.lit(False))
+def parsed_json(text, kind: T.DataType) -> Column:
+    """A text parsed as JSON: `value`, null unless it is of type `kind`, and `end`, for `is_json`.
+
+    Parsers stop at the end of the first value and don't look at what follows.
+    So the text is parsed as one field of an object, with a hash of itself in
+    the next field: only if the text is one JSON value is that hash found."""
+    envelope = T.StructType([T.StructField("value", kind), T.StructField("end", T.LongType())])
+    return F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":'), F.xxhash64(_col(text)).cast("string"), F.lit("}")), envelope)
+
+
+def is_json(text, parsed: Column) -> Column:
+    """Whether a text that `parsed_json` has parsed is one JSON value and nothing else."""
+    return F.coalesce(parsed["end"] == F.xxhash64(_col(text)), F.lit(False))
 
 
 def day_key(instant, zone: str) -> Column:
@@ -112,8 +124,9 @@ def instant_of_local(wall_clock, zone: str) -> Column:
 
 
 def iso_instant(text) -> Column:
-    """ISO-8601 instant text (a trailing Z means UTC) as a TIMESTAMP; null if unreadable."""
-    return F.try_to_timestamp(_col(text))
+    """ISO-8601 text with a date, a time and a zone (Z means UTC) as a TIMESTAMP; null if any is missing or unreadable."""
+    with_seconds = F.regexp_replace(_col(text), r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")      # Spark reads no time without them
+    return F.when(_col(text).rlike(_INSTANT), F.coalesce(F.try_to_timestamp(_col(text)), F.try_to_timestamp(with_seconds)))
 
 
 def ntz_epoch_seconds(wall_clock) -> Column:

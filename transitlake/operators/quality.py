@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from transitlake.functions import instant_of_local, iso_instant, parse_stamp, shift_of_day
+from transitlake.functions import instant_of_local, is_json, iso_instant, parse_stamp, parsed_json, shift_of_day
 from transitlake.operators.silver import flatten_lines, parse_snapshots, polls, with_poll_time
 
 SAO_PAULO = "America/Sao_Paulo"
@@ -64,22 +65,25 @@ def snapshot_quality(bronze: DataFrame) -> DataFrame:
         F.count(F.when(skew, F.lit(1))).alias("clock_skew"))
 
 
-def classify_payload(body_col: str = "body"):
-    """Columns telling what a raw body is: object with fields, empty object,
+# Bodies as any JSON object: field names, and their values as text.
+ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+
+
+def classify_payload(parsed, body_col: str = "body"):
+    """What a body parsed as `ANY_OBJECT` is: object with fields, empty object,
     malformed, other JSON; and whether it already carries a stamp."""
-    v = F.try_parse_json(F.col(body_col))
-    m = F.try_variant_get(v, "$", "map<string,variant>")
-    kind = (F.when(v.isNull(), F.lit("malformed"))
-            .when(m.isNull(), F.lit("non_object"))
-            .when(F.size(m) == 0, F.lit("empty_object"))
+    fields = parsed["value"]
+    kind = (F.when(~is_json(body_col, parsed), F.lit("malformed"))
+            .when(fields.isNull(), F.lit("non_object"))
+            .when(F.size(fields) == 0, F.lit("empty_object"))
             .otherwise(F.lit("object")))
-    stamped = (kind == F.lit("object")) & F.map_contains_key(m, F.lit("data_extracao"))
-    return kind, stamped
+    return kind, (kind == F.lit("object")) & F.map_contains_key(fields, F.lit("data_extracao"))
 
 
 def payload_quality(payloads: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
     """Per local receive day: payloads by kind, already-stamped ones and repeats."""
-    kind, stamped = classify_payload()
+    kind, stamped = classify_payload(F.col("parsed"))
+    payloads = payloads.select("*", F.explode(F.array(parsed_json("body", ANY_OBJECT))).alias("parsed"))
     day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone),
                                        F.col("received_at").cast("timestamp_ntz")))
     p = payloads.select(day.alias("day"), "body", kind.alias("kind"), stamped.alias("stamped"))

@@ -38,6 +38,10 @@ class _FirstValueById(HTMLParser):
         self.wanted = set(ids)
         self.found: dict[str, str | None] = {}
 
+    def parse_marked_section(self, i, report=1):
+        """Skip `<![...>` of any kind as browsers do, up to the next `>`."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag, attrs):
         ident = _MISSING
         value = _MISSING

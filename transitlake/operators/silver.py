@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.functions import one_json_value, parse_stamp
+from transitlake.functions import is_json, parse_stamp, parsed_json
 from transitlake.schemas import (
-    CORRUPT_COLUMN,
     LINE_ACTIVITY_COLUMNS,
     VEHICLE_POSITION_COLUMNS,
     snapshot_schema,
@@ -28,30 +27,22 @@ def parse_snapshots(bronze: DataFrame, with_vehicles: bool = True, doc_col: str
 
     Adds `hr`, `data_extracao`, `l` and `is_poll` to the bronze columns
     (`l` is null with `header_only`, which parses just the poll's header).
-    The parser flags both malformed text and type mismatches as corrupt; only
-    for flagged rows is the text checked again, to tell an object with an odd
-    field (a poll, its odd field null) from text that is not an object at all.
+    A text is a poll if it is one JSON object and nothing else. Fields of
+    another type than declared are null, and unknown ones are ignored.
     """
     schema = stamp_schema() if header_only else snapshot_schema(with_vehicles)
-    parsed = F.from_json(
-        F.col(doc_col), schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
-    snap = F.col("_snap")
-    is_poll = (F.when(snap.isNull(), F.lit(False))
-               .when(snap.getField(CORRUPT_COLUMN).isNull(), F.lit(True))
-               .otherwise(F.json_object_keys(F.col(doc_col)).isNotNull()))
+    parsed, snap = F.col("_parsed"), F.col("_parsed")["value"]
     # The parse sits inside a one-element generator: filters on parsed fields
     # then stay above it, instead of being pushed into the scan with the parse
     # inlined once per predicate, so each document is parsed exactly once.
     # Filters on bronze columns (the landing folder) still reach the scan.
-    return (bronze.select("*", F.explode(F.array(parsed)).alias("_snap"))
+    return (bronze.select("*", F.explode(F.array(parsed_json(doc_col, schema))).alias("_parsed"))
             .select(*[F.col(c) for c in bronze.columns],
                     snap.getField("hr").alias("hr"),
                     snap.getField("data_extracao").alias("data_extracao"),
                     (F.lit(None).cast(snapshot_schema(False)["l"].dataType) if header_only
                      else snap.getField("l")).alias("l"),
-                    (is_poll & one_json_value(doc_col)).alias("is_poll")))
+                    (is_json(doc_col, parsed) & snap.isNotNull()).alias("is_poll")))
 
 
 def polls(bronze: DataFrame, with_vehicles: bool = True, header_only: bool = False) -> DataFrame:

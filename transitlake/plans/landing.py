@@ -3,31 +3,43 @@
 Each response that is a JSON object is stamped with the minute it was
 received (local time of the configured zone) in field `data_extracao`,
 replacing any stamp it carried, and written as one JSON line under the
-`extract_date=YYYY_MM_DD` folder of its local day. The body goes through
-Spark's VARIANT type, so every field, number and non-ASCII character is kept.
+`extract_date=YYYY_MM_DD` folder of its local day. The stamp is added at the
+end of the body's own text, so every field, number and character is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions import local_stamp, one_json_value
+from transitlake.functions import is_json, local_stamp, parsed_json
+from transitlake.operators.quality import ANY_OBJECT
 
 SAO_PAULO = "America/Sao_Paulo"
 
 
+def stamped_text(body: Column, parsed: Column, stamp: Column) -> Column:
+    """The object in `body` on one line, with its field `data_extracao` set to `stamp`.
+
+    Only a body that already has that field is taken apart and written anew.
+    If that fails, for a field that is named twice, the stamp comes last, where
+    it counts."""
+    fields = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    others = F.to_json(F.map_filter(fields, lambda name, value: name != F.lit("data_extracao")))
+    text = F.rtrim(F.translate(F.when(F.map_contains_key(parsed["value"], F.lit("data_extracao")), F.coalesce(others, body)).otherwise(body), "\r\n\t", "   "))
+    inside = F.rtrim(F.left(text, F.length(text) - 1))
+    comma = F.when(inside.endswith("{"), F.lit("")).otherwise(F.lit(","))
+    return F.concat(inside, comma, F.lit('"data_extracao":"'), stamp, F.lit('"}'))
+
+
 def stamp_payloads(payloads: DataFrame, zone: str = SAO_PAULO) -> DataFrame:
     """(extract_date, data_extracao, doc) for every payload whose body is a
     JSON object; other bodies give no row; repeated rows each give a row."""
-    fields = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
-    stamp = local_stamp("received_at", zone, "yyyy-MM-dd HH:mm")
-    stamp_value = F.parse_json(F.concat(F.lit('"'), stamp, F.lit('"')))
-    doc = F.to_json(F.map_concat(F.map_filter(fields, lambda k, v: k != F.lit("data_extracao")),
-                                 F.create_map(F.lit("data_extracao"), stamp_value)))
-    return (payloads.where(one_json_value("body")).select(local_stamp("received_at", zone, "yyyy_MM_dd").alias("extract_date"),
-                            stamp.alias("data_extracao"), fields.alias("_m"), doc.alias("doc"))
-            .where(F.col("_m").isNotNull()).drop("_m"))
+    stamp, parsed = local_stamp("received_at", zone, "yyyy-MM-dd HH:mm"), F.col("parsed")
+    return (payloads.select("body", "received_at", F.explode(F.array(parsed_json("body", ANY_OBJECT))).alias("parsed"))
+            .where(is_json("body", parsed) & parsed["value"].isNotNull())
+            .select(local_stamp("received_at", zone, "yyyy_MM_dd").alias("extract_date"), stamp.alias("data_extracao"),
+                    stamped_text(F.col("body"), parsed, stamp).alias("doc")))
 
 
 def write_bronze_lines(landed: DataFrame, root: str) -> None:
@@ -41,7 +53,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.text(root)
     folder = F.col("extract_date") if "extract_date" in raw.columns else F.lit(None)
     return raw.select(folder.cast("string").alias("extract_date"),
-                      F.get_json_object("value", "$.data_extracao").alias("data_extracao"),
+                      F.from_json("value", "data_extracao string")["data_extracao"].alias("data_extracao"),
                       F.col("value").alias("doc"))
 
 

@@ -6,8 +6,6 @@ pins the types the rest of the engine relies on.
 
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 VEHICLE = T.StructType([
     T.StructField("p", T.LongType()),     # vehicle id
     T.StructField("ta", T.StringType()),  # capture time, ISO-8601 UTC text
@@ -36,7 +34,6 @@ def snapshot_schema(with_vehicles: bool = True) -> T.StructType:
         T.StructField("hr", T.StringType()),
         T.StructField("data_extracao", T.StringType()),
         T.StructField("l", T.ArrayType(line)),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ])
 
 
@@ -46,7 +43,6 @@ def stamp_schema() -> T.StructType:
     return T.StructType([
         T.StructField("hr", T.StringType()),
         T.StructField("data_extracao", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ])
 
 

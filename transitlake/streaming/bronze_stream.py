@@ -39,5 +39,5 @@ def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Committed landed lines as (extract_date, data_extracao, doc)."""
     raw = spark.read.text(bronze_root)
     return raw.select(F.col("extract_date").cast("string").alias("extract_date"),
-                      F.get_json_object("value", "$.data_extracao").alias("data_extracao"),
+                      F.from_json("value", "data_extracao string")["data_extracao"].alias("data_extracao"),
                       F.col("value").alias("doc"))
