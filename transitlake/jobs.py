@@ -16,14 +16,15 @@ from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
 from transitlake.operators import consistency, recovery, service, silver, spatial, tracks
-from transitlake.plans import landing, layout, map_layers, registry_job, silver_jobs
+from transitlake.operators.simplify import simplify_shapes as simplify
+from transitlake.plans import landing, layout, map_layers, map_store, registry_job, silver_jobs, summaries
 from transitlake.plans.workspace import run_folder
 from transitlake.sources import gtfs as gtfs_io
 from transitlake.sources.bronze import read_bronze_table
 from transitlake.sources.payloads import read_payloads
 from transitlake.sources.registry import read_line_pages, read_registry
 from transitlake.sources.tables import table_glob, table_path
-from transitlake.streaming import bronze_stream, silver_stream, views
+from transitlake.streaming import bronze_stream, silence, silver_stream, views
 
 # Default report parameters: one evening of one line and one vehicle.
 REPORT_DATE = "2024-04-10"
@@ -423,6 +424,10 @@ def load_gtfs_shapes(spark: SparkSession, root: str) -> DataFrame:
     return shapes(spark, root)
 
 
+def simplify_shapes(spark: SparkSession, root: str, most_metres: float = 20.0) -> DataFrame:
+    return simplify(shapes(spark, root), most_metres)
+
+
 def schedule_gaps(spark: SparkSession, root: str) -> DataFrame:
     return consistency.schedule_gaps(quality.registry_feed_lines(bronze(spark, root)), routes(spark, root),
                                      trips(spark, root), raw_shapes(spark, root))
@@ -501,6 +506,22 @@ def write_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return layout.read_hierarchy_activity(spark, activity_root)
 
 
+def map_window(spark: SparkSession, root: str, south: float = -23.60, north: float = -23.50, west: float = -46.75,
+               east: float = -46.65) -> DataFrame:
+    """Stores the position history along a space-filling curve and returns one window of the map read from it."""
+    out = run_folder(spark, "map_window")
+    map_store.store_for_map(positions(spark, root), out)
+    return map_store.read_window(spark, out, south, north, west, east)
+
+
+def fleet_over_periods(spark: SparkSession, root: str, days: tuple[int, ...] = (2, 7, 30)) -> DataFrame:
+    """Writes the position table, summarises its vehicles per date and area, and answers all periods from the summaries."""
+    out = run_folder(spark, "fleet_over_periods")
+    silver_jobs.write_by_date(positions(spark, root), f"{out}/positions")
+    summaries.refresh_area_vehicles(spark, f"{out}/positions", f"{out}/vehicles")
+    return summaries.fleet_over_periods(spark, f"{out}/vehicles", days)
+
+
 # ---- streaming --------------------------------------------------------------
 
 def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -545,6 +566,14 @@ def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     return views.latest_positions(spark, f"{out}/latest")
 
 
+def stream_silent_vehicles(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Follows the bronze table as a stream and returns the silences of its vehicles."""
+    out = run_folder(spark, "stream_silent_vehicles")
+    silence.stream_silent_vehicles(spark, table_glob(root, "bronze_snapshots"), f"{out}/stretches", f"{out}/checkpoint", minutes,
+                                   base_path=root).awaitTermination()
+    return silence.silent_vehicles(spark, f"{out}/stretches", minutes)
+
+
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per service date: observations, activity rows, lines,
     vehicles, positions and kilometres."""
