@@ -15,7 +15,7 @@ from transitlake.functions import day_key as day_key_of
 from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
-from transitlake.operators import consistency, recovery, service, silver, spatial, tracks
+from transitlake.operators import consistency, progress, recovery, service, silver, spatial, tracks
 from transitlake.operators.simplify import simplify_shapes as simplify
 from transitlake.plans import landing, layout, map_layers, map_store, registry_job, silver_jobs, summaries
 from transitlake.plans.workspace import run_folder
@@ -326,6 +326,19 @@ def terminus_eta(spark: SparkSession, root: str, since: str = f"{REPORT_DATE} 18
     return service.terminus_eta(positions(spark, root), since)
 
 
+def matched_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported position of a line with a route, placed on one of its shapes."""
+    return progress.match_runs(flatten_vehicles(spark, root), trips(spark, root), shapes(spark, root))
+
+
+def route_progress(spark: SparkSession, root: str) -> DataFrame:
+    return _rounded(progress.route_progress(matched_runs(spark, root)), "km_along", "offset_km")
+
+
+def slow_stretches(spark: SparkSession, root: str) -> DataFrame:
+    return _rounded(progress.slow_stretches(matched_runs(spark, root)), "distance_km", "minutes", "speed_kmh")
+
+
 # ---- quality ----------------------------------------------------------------
 
 def polls_by_shift(spark: SparkSession, root: str) -> DataFrame:
