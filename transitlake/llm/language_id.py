@@ -23,10 +23,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")        # letters, and signs such as ² that count as numbers
 UNDETERMINED = "und"
 WORD_START = "▁"  # how the vocabulary marks a word's first piece
-LONGEST_WORD = 40      # longer runs of letters are cut, so that probabilities stay above the smallest double
+LONGEST_WORD = 40      # longer runs of letters are cut, so that words can be worked on in columns
+TINY = 1e-100          # probabilities below this are scaled up, and their logarithms down again
 BLOCK_WORDS = 200_000
 STEP = np.uint64(0x100000001B3)
 
@@ -43,7 +44,10 @@ class LanguageModel:
 
 def letter_words(text: str) -> list[str]:
     """A text's runs of letters in lower case, with the mark of a word's start, cut at LONGEST_WORD."""
-    return [WORD_START + w[i:i + LONGEST_WORD] for w in WORD.findall(text.lower()) for i in range(0, len(w), LONGEST_WORD)]
+    found = WORD.findall(text.lower())
+    if not all(map(str.isalpha, found)):
+        found = [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
+    return [WORD_START + w[i:i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]
 
 
 def codes(words: list[str], length: int) -> np.ndarray:
@@ -119,12 +123,13 @@ def span_hashes(letters: np.ndarray, length: int) -> np.ndarray:
 def word_log_probabilities(words: list[str], model: LanguageModel) -> np.ndarray:
     """Row per word, column per language: log of the probability summed over all segmentations."""
     out = np.zeros((len(words), len(model.languages)))
-    lengths = np.array([len(w) for w in words])
+    lengths, longest = np.array([len(w) for w in words]), max(model.hashes, default=1)
     for n in np.unique(lengths).tolist():
         own = np.flatnonzero(lengths == n)
         letters = codes([words[i] for i in own], n)
         forward = np.zeros((n + 1, len(own), len(model.languages)))
         forward[0] = 1
+        scaled = np.zeros(forward.shape[1:])
         spans = {k: span_hashes(letters, k) for k in model.hashes if k <= n}
         for end in range(1, n + 1):
             forward[end] = forward[end - 1] * model.unseen
@@ -134,7 +139,11 @@ def word_log_probabilities(words: list[str], model: LanguageModel) -> np.ndarray
                     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                     hit = np.flatnonzero(known[at] == wanted)
                     forward[end, hit] += forward[end - k, hit] * model.probabilities[k][at[hit]]
-        out[own] = np.log(forward[n])
+            small = forward[end] < TINY
+            if small.any():
+                forward[max(0, end + 1 - longest):end + 1, small] /= TINY
+                scaled[small] += np.log(TINY)
+        out[own] = np.log(forward[n]) + scaled
     return out
 
 
