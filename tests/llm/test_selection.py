@@ -48,6 +48,15 @@ def test_hard_negatives_equal_all_pairs(spark):
     assert hard_negatives(spark.createDataFrame([], VECTORS), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def fewest(counts, capacity):
+    """A number of sequences that no packing can do with less than (Martello and Toth)."""
+    total = lambda least, most: sum(n * k for n, k in counts.items() if least <= n <= most)
+    number = lambda least, most: sum(k for n, k in counts.items() if least <= n <= most)
+    half = capacity // 2
+    return max(number(half + 1, capacity) + max(0, math.ceil((total(k, half) + total(half + 1, capacity - k)) / capacity) - number(half + 1, capacity - k))
+               for k in range(half + 1))
+
+
 def test_packing_wastes_little_and_loses_nothing(spark):
     r = random.Random(2)
     texts = ["".join(r.choices(["a", " the", " Haus", "\n", "é", "12", "!", "<|endoftext|>"], k=r.choice([3, 40, 150, 700]))) for _ in range(200)]
@@ -65,8 +74,7 @@ def test_packing_wastes_little_and_loses_nothing(spark):
     for x in sorted(got, key=lambda x: (x.sequence_id, x.offset)):
         assert x.offset == ends[x.sequence_id]
         ends[x.sequence_id] += x.length
-    least = max(math.ceil(sum(ends.values()) / 64), sum(x.length > 32 for x in got))          # longer halves never share
-    assert max(ends.values()) <= 64 and len(ends) <= least + 1
+    assert max(ends.values()) <= 64 and len(ends) <= fewest(Counter(x.length for x in got), 64) + 1
     assert sequence_packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
