@@ -16,6 +16,7 @@ from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
 from transitlake.operators import consistency, progress, recovery, service, silver, spatial, tracks
+from transitlake.operators.route_names import suggest_routes as similar_routes
 from transitlake.operators.simplify import simplify_shapes as simplify
 from transitlake.plans import landing, layout, map_layers, map_store, registry_job, silver_jobs, summaries
 from transitlake.plans.workspace import run_folder
@@ -446,6 +447,10 @@ def schedule_gaps(spark: SparkSession, root: str) -> DataFrame:
                                      trips(spark, root), raw_shapes(spark, root))
 
 
+def suggest_routes(spark: SparkSession, root: str, least: float = 0.5) -> DataFrame:
+    return similar_routes(flatten_lines(spark, root), routes(spark, root), least)
+
+
 def pending_routes(spark: SparkSession, root: str) -> DataFrame:
     return gtfs.pending_routes(routes(spark, root), registry(spark, root))
 
@@ -464,6 +469,14 @@ def build_registry(spark: SparkSession, root: str) -> DataFrame:
                                        f"{out}/registry", f"{out}/failed")
 
 
+def clean_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Writes both silver tables, then cleans the registry and corrects them; returns the clean registry."""
+    out = run_folder(spark, "clean_registry")
+    silver_jobs.build_silver_one_pass(bronze(spark, root), registry(spark, root), f"{out}/silver")
+    return registry_job.correct_registry(bronze(spark, root), registry(spark, root), pages(spark, root), f"{out}/silver", f"{out}/registry",
+                                         f"{out}/disputed", f"{out}/corrected")
+
+
 def vehicle_map_layers(spark: SparkSession, root: str, date: str = REPORT_DATE, shift: str = REPORT_SHIFT,
                        vehicle_id: int | None = None) -> DataFrame:
     return map_layers.vehicle_map_layers(positions(spark, root), routes(spark, root), trips(spark, root),

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlake.schemas import REGISTRY_WIRE_COLUMNS
+
 # Element ids of the registry page fields: area code, consortium, company.
 DEFAULT_FIELD_IDS = ("areCod", "consorcio", "empresa")
 
@@ -98,10 +100,44 @@ def latest_pages(pages: DataFrame) -> DataFrame:
             .agg(F.max_by("html", F.struct("fetched_at", "html")).alias("html")))
 
 
+def trimmed(text) -> Column:
+    """A text without outer white space."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def clean_registry(registry: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per registered line, whatever the spellings and repeats: LINHA, CODIGO_AREA, CONSOCIO, EMPRESA and source.
+
+    The latest complete page of a line gives its attributes (source 'page'; at
+    equal times the one whose html comes last). Without one, each attribute is
+    what all its registry rows agree on, null included, and null if they
+    disagree (source 'registry')."""
+    names, key = REGISTRY_WIRE_COLUMNS[1:], lambda c: F.upper(trimmed(c)).alias("LINHA")
+    attributes = page_attributes(F.col("html"), names=names)
+    page = (pages.select(key("line_code"), "fetched_at", "html", attributes.alias("a")).where("LINHA is not null")
+            .select("LINHA", "fetched_at", "html", F.struct(*[trimmed(F.col("a")[n]).alias(n) for n in names]).alias("a"))
+            .where(" and ".join(f"a.{n} <> ''" for n in names))
+            .groupBy("LINHA").agg(F.max_by("a", F.struct("fetched_at", "html")).alias("page")))
+    agreed = lambda n: F.when(F.min(n).eqNullSafe(F.max(n)) & ((F.count(n) == 0) | (F.count(n) == F.count(F.lit(1)))), F.min(n)).alias(n)
+    rows = (registry.where("LINHA is not null").select(key("LINHA"), *[trimmed(n).alias(n) for n in names])
+            .groupBy("LINHA").agg(*[agreed(n) for n in names]))
+    return rows.join(page, "LINHA", "left").select(
+        "LINHA", *[F.when(F.col("page").isNotNull(), F.col("page")[n]).otherwise(F.col(n)).alias(n) for n in names],
+        F.when(F.col("page").isNotNull(), F.lit("page")).otherwise(F.lit("registry")).alias("source"))
+
+
+def disputed_lines(registry: DataFrame, clean: DataFrame) -> DataFrame:
+    """Lines of the clean registry that lack an attribute which some of their registry rows have."""
+    names = REGISTRY_WIRE_COLUMNS[1:]
+    known = (registry.where("LINHA is not null").groupBy(F.upper(trimmed("LINHA")).alias("LINHA"))
+             .agg(*[F.max(n).alias(f"some_{n}") for n in names]))
+    return clean.join(known, "LINHA").where(" or ".join(f"({n} is null and some_{n} is not null)" for n in names)).select(*clean.columns)
+
+
 def registry_conflicts(registry: DataFrame) -> DataFrame:
     """Registry keys (trimmed, upper-cased) with several rows or spellings."""
     keyed = (registry.where(F.col("LINHA").isNotNull())
-             .withColumn("line_key", F.upper(F.regexp_replace("LINHA", r"^\s+|\s+$", ""))))
+             .withColumn("line_key", F.upper(trimmed("LINHA"))))
     triple = F.struct("CODIGO_AREA", "CONSOCIO", "EMPRESA")
     out = keyed.groupBy("line_key").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import silver
 from transitlake.operators.gtfs import pending_routes
-from transitlake.operators.registry import DEFAULT_FIELD_IDS, latest_pages, page_attributes
+from transitlake.operators.registry import DEFAULT_FIELD_IDS, clean_registry, disputed_lines, latest_pages, page_attributes
 from transitlake.plans.silver_jobs import read_activity, table_root, write_tables
 from transitlake.schemas import REGISTRY_WIRE_COLUMNS
 from transitlake.sources.registry import CSV_OPTIONS, read_registry
@@ -64,3 +64,28 @@ def merge_registry_shards(spark: SparkSession, shards_root: str, registry_root:
     index columns, text unchanged; returns it read back."""
     read_registry(spark, shards_root).write.options(**CSV_OPTIONS).csv(registry_root)
     return read_registry(spark, registry_root)
+
+
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Line codes whose registry rows differ, repeats included."""
+    before, after = (r.where("LINHA is not null").select(*REGISTRY_WIRE_COLUMNS) for r in (before, after))
+    return before.exceptAll(after).unionByName(after.exceptAll(before)).select(F.col("LINHA").alias("changed")).distinct()
+
+
+def correct_registry(bronze: DataFrame, registry: DataFrame, pages: DataFrame, silver_root: str, registry_root: str, disputes_root: str,
+                     corrected_root: str) -> DataFrame:
+    """Give every line one registry row, and the silver tables the rows that follow from it; returns the clean registry.
+
+    The registry and the lines with attributes in dispute are written as CSV.
+    The silver tables are written anew under `corrected_root`: rows of lines
+    whose registry rows changed are made again from bronze, all others are
+    copied as they are. The old tables stay, so a run that stops loses nothing."""
+    spark = bronze.sparkSession
+    clean = clean_registry(registry, pages).checkpoint()
+    changed = changed_lines(registry, clean).checkpoint()
+    due = silver.both_silver_tables(bronze, clean.join(changed, F.col("LINHA") == F.col("changed"), "left_semi"))
+    held = spark.read.schema(due.schema).parquet(silver_root).select(*due.columns)
+    write_tables(held.join(changed, F.col("line_code") == F.col("changed"), "left_anti").unionByName(due), corrected_root)
+    disputed_lines(registry, clean).select(*REGISTRY_WIRE_COLUMNS).write.options(**CSV_OPTIONS).csv(disputes_root)
+    clean.select(*REGISTRY_WIRE_COLUMNS).write.options(**CSV_OPTIONS).csv(registry_root)
+    return clean
