@@ -18,7 +18,8 @@ OBJECTS = ['{"hr":"07:00"}', ' {"a":1}\n', '{"a":1,"a":2}', '{"a":1e400,"b":0.10
            '{"data_extracao":"old","a":"x"}', '{"data_extracao":1,"a":1,"a":2}']
 EMPTY = ["{}", " { } "]
 OTHER_JSON = ["null", "[]", '"x"', "1", '[{"a":1}]']
-NOT_JSON = ["", " ", '{"hr":"07:00"}}', '{"a":1},{"b":2}', '{"a":1}{"b":2}', '{"a":1}]}', '{"a":1} x}', '{"a":1', "<html>", '{"a":1},"end":1}', '{"a":"\n"}']
+CUT_SHORT = ['{"hr":"07:00","l":[{"c":"A","vs":[{"p":1,"a":true,"py":-23.5}]}]}'[:n] for n in range(1, 64)]
+NOT_JSON = [*CUT_SHORT, '{"l":[{"a":tru}]}', '{"hr":x}', "", " ", '{"hr":"07:00"}}', '{"a":1},{"b":2}', '{"a":1}{"b":2}', '{"a":1}]}', '{"a":1} x}', '{"a":1', "<html>", '{"a":1},"end":1}', '{"a":"\n"}']
 
 
 @pytest.mark.parametrize("header_only", [False, True])

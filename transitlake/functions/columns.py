@@ -96,19 +96,28 @@ def local_stamp(instant, zone: str, pattern: str) -> Column:
     return F.date_format(wall, pattern)
 
 
+def _json_envelope(text) -> Column:
+    """A text as one field of a JSON object, with a hash of itself in the next field."""
+    return F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":'), F.xxhash64(_col(text)).cast("string"), F.lit("}"))
+
+
 def parsed_json(text, kind: T.DataType) -> Column:
-    """A text parsed as JSON: `value`, null unless it is of type `kind`, and `end`, for `is_json`.
+    """A text parsed as JSON: `value`, null unless it is of type `kind`, and what `is_json` needs.
 
     Parsers stop at the end of the first value and don't look at what follows.
-    So the text is parsed as one field of an object, with a hash of itself in
-    the next field: only if the text is one JSON value is that hash found."""
-    envelope = T.StructType([T.StructField("value", kind), T.StructField("end", T.LongType())])
-    return F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":'), F.xxhash64(_col(text)).cast("string"), F.lit("}")), envelope)
+    So the text is parsed in an object whose next field has a hash of it: only
+    if the text is one JSON value is that hash found."""
+    fields = [T.StructField("value", kind), T.StructField("end", T.LongType()), T.StructField("odd", T.StringType())]
+    return F.from_json(_json_envelope(text), T.StructType(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "odd"})
 
 
 def is_json(text, parsed: Column) -> Column:
-    """Whether a text that `parsed_json` has parsed is one JSON value and nothing else."""
-    return F.coalesce(parsed["end"] == F.xxhash64(_col(text)), F.lit(False))
+    """Whether a text that `parsed_json` has parsed is one JSON value and nothing else.
+
+    The parser notes both faulty text and fields of another type than declared,
+    and may read on after either, so texts with a note are looked through again."""
+    sound = parsed["odd"].isNull() | F.json_object_keys(_json_envelope(text)).isNotNull()
+    return F.coalesce((parsed["end"] == F.xxhash64(_col(text))) & sound, F.lit(False))
 
 
 def day_key(instant, zone: str) -> Column:
