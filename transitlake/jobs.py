@@ -15,7 +15,7 @@ from transitlake.functions import day_key as day_key_of
 from transitlake.functions import haversine_km as haversine
 from transitlake.functions import shift_of_day
 from transitlake.operators import fleet, forecast, gtfs, graph, quality, registry as registry_ops
-from transitlake.operators import consistency, progress, recovery, service, silver, spatial, tracks
+from transitlake.operators import consistency, detours, progress, recovery, service, silver, spatial, tracks
 from transitlake.operators.route_names import suggest_routes as similar_routes
 from transitlake.operators.simplify import simplify_shapes as simplify
 from transitlake.plans import landing, layout, map_layers, map_store, registry_job, silver_jobs, summaries
@@ -340,6 +340,11 @@ def slow_stretches(spark: SparkSession, root: str) -> DataFrame:
     return _rounded(progress.slow_stretches(matched_runs(spark, root)), "distance_km", "minutes", "speed_kmh")
 
 
+def recurring_detours(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches on which buses of a line leave their route alike on several dates."""
+    return detours.recurring_detours(flatten_vehicles(spark, root), trips(spark, root), shapes(spark, root))
+
+
 # ---- quality ----------------------------------------------------------------
 
 def polls_by_shift(spark: SparkSession, root: str) -> DataFrame:

@@ -87,14 +87,17 @@ def least_placement(away: np.ndarray) -> tuple[float, np.ndarray]:
     return float(cost.min()), np.array(way[::-1])
 
 
+def route_distance(points: pa.Table, segments: pa.Table) -> np.ndarray:
+    """Kilometres from each point to the nearest segment of its line."""
+    segs, lat, lon = columns_of(segments), points.column("latitude").to_numpy(), points.column("longitude").to_numpy()
+    blocks = [nearest_spots(lat[at:at + BLOCK], lon[at:at + BLOCK], segs)[0].min(axis=1) for at in range(0, len(points), BLOCK)]
+    return np.concatenate([np.empty(0), *blocks])
+
+
 def on_route(most_km: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Keep the points that are near enough to some segment of their line."""
     def keep(points: pa.Table, segments: pa.Table) -> pa.Table:
-        near = np.zeros(len(points), bool)
-        if len(segments):
-            segs, lat, lon = columns_of(segments), points.column("latitude").to_numpy(), points.column("longitude").to_numpy()
-            for at in range(0, len(points), BLOCK):
-                near[at:at + BLOCK] = nearest_spots(lat[at:at + BLOCK], lon[at:at + BLOCK], segs)[0].min(axis=1) <= most_km
+        near = route_distance(points, segments) <= most_km if len(segments) else np.zeros(len(points), bool)
         return points.drop_columns(["day"]).filter(pa.array(near))
 
     return keep
