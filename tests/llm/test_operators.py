@@ -243,24 +243,30 @@ def test_word_probability_sums_all_segmentations():
     assert np.allclose(np.exp(language_id.word_log_probabilities(words, model))[:, 0], [total(w) for w in words])
 
 
-def test_language_model_equals_counts(spark):
+@pytest.mark.parametrize("tokens", [6_000_000, 3_000])
+def test_language_model_equals_counts(spark, monkeypatch, tokens):
+    monkeypatch.setattr(language_model, "TRIE_RANGE", tokens)       # one trie, or several with a third level in parts
     train = ODD + [(10 + i, sentence(i % 7, 30, "ab")) for i in range(40)]
     tests = ODD + [(100 + i, sentence(50 + i, 30, "ab") + " unseen") for i in range(20)]
     model = language_model.train(documents(spark, train))
+    assert (len(model.triples) > len(model.tries) > 1) == (tokens < 6_000_000)
     scored = language_model.score(documents(spark, tests), model).select("text", "lm.*").collect()
     split = lambda t: [*(t or "").encode().lower().split(), b" "]
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for _, t in train:
         one.update(split(t))
         two.update(zip([b" ", *split(t)], split(t)))
+        three.update(zip([b" ", *split(t)], split(t), split(t)[1:]))
     after, n = Counter(a for a, _ in two), sum(one.values())
     alone = lambda w: (one[w] + 1) / (n + len(one) + 1)
     pair = lambda v, w: max(two[v, w] - 0.75, 0) / one[v] + 0.75 * after[v] / one[v] * alone(w) if one[v] else alone(w)
+    triple = lambda u, v, w: (three[u, v, w] + 2 * pair(v, w)) / (two[u, v] + 2)
     for r in scored:
         words = split(r.text)
         assert (r.n_tokens, r.n_known) == (len(words), sum(w in one for w in words))
         assert math.isclose(r.base_score, sum(math.log10(alone(w)) for w in words), rel_tol=1e-9)
-        assert abs(r.score - sum(math.log10(pair(v, w)) for v, w in zip([b" ", *words], words))) < 1e-3 * len(words)
+        expected = math.log10(pair(b" ", words[0])) + sum(math.log10(triple(*t)) for t in zip([b" ", *words], words, words[1:]))
+        assert abs(r.score - expected) < 1e-3 * len(words)
     empty = language_model.score(documents(spark, ODD), language_model.train(documents(spark, []))).select("lm.*").collect()
     assert {r.score for r in empty} == {0.0}
 
