@@ -75,7 +75,10 @@ class EliasFano:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of the first number not below each of `values` within its run of equal high parts, or -1
-        where the value isn't in the list."""
+        where the value isn't in the list. Equal values side by side are looked up once."""
+        new = np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))
+        if not new.all():
+            return self.find(values[new])[np.cumsum(new) - 1]
         part = (values >> U(self.low_bits)).astype(np.int64)
         first = np.where(part > 0, self._zero(np.maximum(part - 1, 0)) - part + 1, 0)
         end = self._zero(part) - part

@@ -271,7 +271,8 @@ def triple_keys(model: LanguageModel, block: Block, pairs: Pairs) -> tuple[np.nd
 
 def by_set(sets: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each set that occurs, and the places of its keys in ascending order of the keys."""
-    order = np.lexsort((keys, sets))
+    order = np.argsort(keys)
+    order = order[np.argsort(sets[order], kind="stable")]
     starts = np.flatnonzero(np.diff(sets[order], prepend=-1))
     for own in np.split(order, starts[1:]) if len(order) else []:
         yield int(sets[own[0]]), own
