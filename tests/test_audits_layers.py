@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlake import jobs
 from transitlake.operators import quality, tracks
+from transitlake.operators.consistency import row_differences
 from transitlake.operators.registry import first_values_by_id
 from transitlake.plans import registry_job
 
@@ -120,3 +121,14 @@ def test_build_registry(spark, sf001):
     written = spark.read.option("header", True).csv(f"{out}/r")
     assert written.columns == ["LINHA", "CODIGO_AREA", "CONSOCIO", "EMPRESA"]
     assert written.count() == sum(1 for v in want.values() if v[-1] == "ok")
+
+
+def test_rows_are_counted_where_equal_ones_meet(spark):
+    """No input file's rows are held in memory before they are dealt out; nulls and zeros of either sign match."""
+    rows = spark.createDataFrame([("a", 1, 0.0), ("a", 1, -0.0), ("a", None, None), ("b", 2, 1.5)], "name string, n long, x double")
+    found = spark.createDataFrame([("a", 1, -0.0), ("a", None, None), ("b", 2, 1.5), ("b", 2, 1.5)], "name string, n long, x double")
+    differences = row_differences(rows, found, ["name"])
+    assert sorted(map(tuple, differences.collect())) == [("a", 3, 2, 1, 0), ("b", 1, 2, 0, 1)]
+    plan = differences._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.rindex("Exchange"):]
+    assert "Aggregate" not in below and "Union" in below
