@@ -77,3 +77,14 @@ def test_stretches_add_up_to_the_time_of_all_steps(matched):
     assert math.isclose(sum(s.distance_km for s in stretches), sum(max(0, s.km_along - s.previous_km) for s in steps))
     assert all(3 < s.speed_kmh < 8 for s in stretches if s.minutes > 20)          # 0.28 km in 3 minutes is 5.6 km/h
     assert {s.hour for s in stretches} <= {19, 20, 21, 22, 23, 0}
+
+
+def test_runs_placed_together_equal_each_placed_alone():
+    r = np.random.default_rng(2)
+    length = np.array([7, 5, 5, 1])
+    first = np.cumsum(length) - length
+    away = r.integers(0, 5, (length.sum(), 6)).astype(float)
+    least, way = progress.least_placements(away, first, length)
+    for run, (start, n) in enumerate(zip(first, length)):
+        alone, its_way = progress.least_placement(away[start:start + n])
+        assert least[run] == alone and way[start:start + n].tolist() == its_way.tolist()

@@ -12,10 +12,11 @@ no group grows with the history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from transitlake.operators.ordered import ordered_scan
 CORNERS = ["from_lat", "from_lon", "to_lat", "to_lon"]
 TIE_KM = 0.001                  # shapes that fit a run equally well but for this much
 BLOCK = 4096
+CACHED = 1 << 13                # numbers in an array that the processor keeps close
 POINT = "vehicle_id bigint, line_code string, at timestamp, direction bigint, latitude double, longitude double"
 MATCHED = ("vehicle_id bigint, line_code string, at timestamp, direction bigint, shape_id string, km_along double, offset_km double, "
            "previous_at timestamp, previous_km double")
@@ -68,23 +70,33 @@ def nearest_spots(lat: np.ndarray, lon: np.ndarray, segs: dict[str, np.ndarray])
     km = np.radians(1) * EARTH_RADIUS_KM
     east = km * np.cos(np.radians(a_lat))
     u, v = (b_lon - a_lon) * east, (b_lat - a_lat) * km
-    x, y = (lon[:, None] - a_lon) * east, (lat[:, None] - a_lat) * km
     square = u * u + v * v
-    part = np.clip((x * u + y * v) / np.where(square > 0, square, 1), 0, 1)
-    return np.hypot(x - part * u, y - part * v), part
-
-
-def least_placement(away: np.ndarray) -> tuple[float, np.ndarray]:
-    """The least sum of distances over all ways to place the points (rows) on segments (columns) that never fall, and that way."""
-    places, cost, back = np.arange(away.shape[1]), away[0], []
-    for row in away[1:]:
-        best = np.minimum.accumulate(cost)
-        back.append(np.maximum.accumulate(np.where(cost == best, places, 0)))
-        cost = best + row
-    way = [int(cost.argmin())]
-    for earlier in reversed(back):
-        way.append(int(earlier[way[-1]]))
-    return float(cost.min()), np.array(way[::-1])
+    square[square == 0] = 1
+    away, part = np.empty((2, len(lat), len(u)))
+    for at in range(0, len(lat), few := max(1, CACHED // max(1, len(u)))):      # so few points at once that their distances stay in the processor's cache
+        rows = slice(at, at + few)
+        x, y = (lon[rows, None] - a_lon) * east, (lat[rows, None] - a_lat) * km
+        np.clip((x * u + y * v) / square, 0, 1, out=part[rows])
+        np.hypot(x - part[rows] * u, y - part[rows] * v, out=away[rows])
+    return away, part
+
+
+def least_placements(away: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every run, the least sum of distances over all ways to place its points (rows) on segments (columns) that never fall;
+    and for every point, its segment on that way.
+
+    A run has `length` rows from row `first` on. The runs come longest first and advance together, point by point."""
+    places, cost, back = np.arange(away.shape[1], dtype=np.int32), away[first], np.empty(away.shape, np.int32)
+    steps = [first[:np.count_nonzero(length > at)] + at for at in range(1, length[0])]
+    for rows in steps:
+        best = np.minimum.accumulate(cost[:len(rows)], axis=1)
+        back[rows] = np.maximum.accumulate(np.where(cost[:len(rows)] == best, places, 0), axis=1)
+        cost[:len(rows)] = best + away[rows]
+    way = np.empty(len(away), np.int64)
+    way[first + length - 1] = cost.argmin(axis=1)
+    for rows in reversed(steps):
+        way[rows - 1] = back[rows, way[rows]]
+    return cost.min(axis=1), way
 
 
 def route_distance(points: pa.Table, segments: pa.Table) -> np.ndarray:
@@ -103,32 +115,51 @@ def on_route(most_km: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return keep
 
 
+def least_placement(away: np.ndarray) -> tuple[float, np.ndarray]:
+    """The same for a single run."""
+    least, way = least_placements(away, np.array([0]), np.array([len(away)]))
+    return float(least[0]), way
+
+
+def place_runs(lat: np.ndarray, lon: np.ndarray, length: np.ndarray, shapes: list[dict[str, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The shape (by its number), kilometres along it and distance from it of every point; runs follow each other, longest first."""
+    first, each, found = np.cumsum(length) - length, np.arange(len(lat)), []
+    for shape in shapes:
+        away, part = nearest_spots(lat, lon, shape)
+        cost, way = least_placements(away, first, length)
+        found.append((cost, shape["km_before"][way] + part[each, way] * shape["km"][way], away[each, way]))
+    cost, along, offset = (np.array(f) for f in zip(*found))
+    chosen = np.repeat((cost <= cost.min(axis=0) + TIE_KM).argmax(axis=0), length)
+    return chosen, along[chosen, each], offset[chosen, each]
+
+
 def matched_runs(runs: pa.Table, segments: pa.Table) -> pa.Table:
     """Place the points of each run on the shape that fits it best."""
-    def rows() -> Iterator[dict]:
-        segs = columns_of(segments)
-        shapes = [{k: v[segs["shape_id"] == shape] for k, v in segs.items()} for shape in np.unique(segs["shape_id"].astype(str))]
-        for run in runs.to_pylist():
-            points = sorted(run["points"], key=lambda p: p["at"])
-            lat, lon = (np.array([p[c] for p in points]) for c in ("latitude", "longitude"))
-            found = []
-            for shape in shapes:
-                away, part = nearest_spots(lat, lon, shape)
-                found.append((*least_placement(away), away, part, shape))
-            least = min(f[0] for f in found)
-            _, way, away, part, shape = next(f for f in found if f[0] <= least + TIE_KM)
-            each = np.arange(len(way))
-            km = shape["km_before"][way] + part[each, way] * shape["km"][way]
-            previous = {"previous_at": None, "previous_km": None}
-            for p, along, offset in zip(points, km.tolist(), away[each, way].tolist()):
-                yield {"vehicle_id": run["vehicle_id"], "line_code": run["line_code"], "at": p["at"], "direction": run["direction"],
-                       "shape_id": shape["shape_id"][0], "km_along": along, "offset_km": offset, **previous}
-                previous = {"previous_at": p["at"], "previous_km": along}
-
-    instant = pa.timestamp("us", "UTC")
-    schema = pa.schema([("vehicle_id", pa.int64()), ("line_code", pa.string()), ("at", instant), ("direction", pa.int64()), ("shape_id", pa.string()),
-                        ("km_along", pa.float64()), ("offset_km", pa.float64()), ("previous_at", instant), ("previous_km", pa.float64())])
-    return pa.Table.from_pylist(list(rows()), schema)
+    segs = columns_of(segments)
+    ids = np.unique(segs["shape_id"].astype(str))
+    shapes = [{k: v[segs["shape_id"] == shape] for k, v in segs.items()} for shape in ids]
+    runs = runs.take(pc.array_sort_indices(pc.list_value_length(runs.column("points")), order="descending"))
+    lists = runs.column("points").combine_chunks()
+    length, points = pc.list_value_length(lists).to_numpy().astype(np.int64), lists.flatten()
+    run, at = np.repeat(np.arange(len(length)), length), points.field("at").cast(pa.int64()).to_numpy()
+    order = np.lexsort((at, run))
+    at, lat, lon = at[order], points.field("latitude").to_numpy()[order], points.field("longitude").to_numpy()[order]
+
+    ends, placed, done = np.cumsum(length), [], 0
+    while done < len(length):       # as many runs at once as have BLOCK points together, but one at least
+        start = ends[done] - length[done]
+        until = max(done + 1, int(np.searchsorted(ends, start + BLOCK, side="right")))
+        placed.append(place_runs(lat[start:ends[until - 1]], lon[start:ends[until - 1]], length[done:until], shapes))
+        done = until
+    chosen, along, offset = (np.concatenate(p) for p in zip(*placed))
+
+    begins, instant = np.diff(run, prepend=-1) > 0, pa.timestamp("us", "UTC")
+    of_run = runs.select(["vehicle_id", "line_code", "direction"]).take(pa.array(run))
+    return pa.table({
+        "vehicle_id": of_run.column("vehicle_id"), "line_code": of_run.column("line_code"), "at": pa.array(at).cast(instant),
+        "direction": of_run.column("direction"), "shape_id": pa.array(ids.tolist(), pa.string()).take(pa.array(chosen)),
+        "km_along": along, "offset_km": offset,
+        "previous_at": pa.array(np.roll(at, 1), mask=begins).cast(instant), "previous_km": pa.array(np.roll(along, 1), mask=begins)})
 
 
 def match_runs(vehicles: DataFrame, trips: DataFrame, shapes: DataFrame, most_km: float = 0.3, gap_minutes: int = 30) -> DataFrame:
