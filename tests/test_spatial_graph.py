@@ -115,3 +115,18 @@ def test_approx_quantiles_rank_within_bound(spark, sf001):
             tol = max(1, 0.01 * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_only_points_far_from_their_route_are_searched_further(spark, monkeypatch):
+    vertices = spark.createDataFrame([("L", 0.0, 0.0)], "route_id string, latitude double, longitude double")
+    points = spark.createDataFrame([("L", i * 1e-5, 0.0) for i in range(50)] + [("L", 0.01, 0.0)], vertices.schema)
+    copied, neighbours = [], spatial.grid_neighbours
+
+    def noted(df, *args):
+        copied.append(df.count())
+        return neighbours(df, *args)
+
+    monkeypatch.setattr(spatial, "grid_neighbours", noted)
+    (far,) = spatial.nearest_vertex_km(points, vertices, 0.3).collect()
+    assert far["latitude"] == 0.01 and abs(far["nearest_km"] - 1.1119) < 1e-3
+    assert max(copied) == 1

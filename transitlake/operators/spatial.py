@@ -101,20 +101,30 @@ def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
     nearest vertex of the same key, for points farther than `radius_km` from
     every vertex; nearer points are dropped.
 
-    Level L searches cells of size radius·4^L. A point whose best candidate
-    at level L lies within radius·4^L has found its true nearest vertex
-    (every vertex that close is in the searched cells); the rest move to the
-    next, coarser level. The coarsest level spans the globe, so every point
-    ends. Typically all but a few faulty positions end at the first level."""
-    pts = points.select(key, "latitude", "longitude").distinct()
+    Points with a vertex within the radius go first, before anything is kept
+    for each point. Level L then searches cells of size radius·4^L for the few
+    others. One whose best candidate at level L lies within radius·4^L has
+    found its true nearest vertex (every vertex that close is in the searched
+    cells); the rest move to the next, coarser level. The coarsest level spans the globe, so every point
+    ends."""
     verts = vertices.select(key, F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lon")).distinct()
     if checkpoint:
         verts = verts.checkpoint()
     # schedule geometry is small next to the positions: broadcast it when its
-    # size is proven, so the nine copies of each point never cross the network
-    small = verts.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    # size is proven, so the points never cross the network
+    count = verts.limit(max_broadcast_rows + 1).count()
+    small = count <= max_broadcast_rows
+    around = (grid_neighbours(verts, radius_km, "v_lat", "v_lon")
+              .select(F.col(key).alias("v_key"), F.col("_band").alias("v_band"), F.col("_cell").alias("v_cell"), "v_lat", "v_lon"))
+    near = ((F.col(key) == F.col("v_key")) & (F.col("_band") == F.col("v_band")) & (F.col("_cell") == F.col("v_cell"))
+            & (haversine_km("latitude", "longitude", "v_lat", "v_lon") <= F.lit(radius_km)))
+    pts = (grid_home(points.select(key, "latitude", "longitude"), radius_km)
+           .join(F.broadcast(around) if 9 * count <= max_broadcast_rows else around, near, "left_anti")
+           .select(key, "latitude", "longitude").distinct())
+    if checkpoint:
+        pts = pts.checkpoint()
     found = []
-    size = radius_km
+    size = 4 * radius_km
     while True:
         probe = grid_neighbours(pts, size)
         home = grid_home(verts.select(key, F.col("v_lat").alias("latitude"), F.col("v_lon").alias("longitude")),
