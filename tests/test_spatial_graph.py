@@ -130,3 +130,15 @@ def test_only_points_far_from_their_route_are_searched_further(spark, monkeypatc
     (far,) = spatial.nearest_vertex_km(points, vertices, 0.3).collect()
     assert far["latitude"] == 0.01 and abs(far["nearest_km"] - 1.1119) < 1e-3
     assert max(copied) == 1
+
+
+def test_near_points_of_different_cells_meet_once(spark):
+    places = [(n, -23.5 + (n % 7) * 0.0011, -46.6 + (n // 7) * 0.0013) for n in range(49)]
+    points = spark.createDataFrame(places, "id long, latitude double, longitude double")
+    ahead = spatial.grid_forward(points, 0.2)
+    assert ahead.count() == 5 * len(places)
+    home = spatial.grid_home(points, 0.2).select(F.col("id").alias("other"), "_band", "_cell")
+    met = [(r["id"], r["other"]) for r in ahead.join(home, ["_band", "_cell"]).where("not _own or id < other").collect()]
+    pairs = [tuple(sorted(m)) for m in met]
+    near = {(a[0], b[0]) for a in places for b in places if a[0] < b[0] and math.hypot((a[1] - b[1]) * 111.2, (a[2] - b[2]) * 102) < 0.199}
+    assert len(pairs) == len(set(pairs)) and near <= set(pairs)

@@ -75,6 +75,18 @@ def grid_neighbours(df: DataFrame, radius_km: float, lat: str = "latitude", lon:
     return out.withColumn("_cell", F.explode(F.array(k - 1, k, k + 1)))
 
 
+def grid_forward(df: DataFrame, radius_km: float) -> DataFrame:
+    """One copy of each point for its own cell, the next cell of its band and the three neighbours in the next band;
+    `_own` tells the first. Of two near points in different cells, just one has a copy in the other's cell."""
+    h = _band_height(radius_km)
+    own = F.floor(F.col("latitude") / h).cast("bigint")
+    out = df.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_band", own + F.col("_ahead"))
+    k = F.floor(F.col("longitude") / _lon_width(F.col("_band"), h, radius_km)).cast("bigint")
+    cells = F.when(F.col("_ahead") == 0, F.array(k, k + 1)).otherwise(F.array(k - 1, k, k + 1))
+    return (out.withColumn("_cell", F.explode(cells)).withColumn("_own", (F.col("_ahead") == 0) & (F.col("_cell") == k))
+            .drop("_ahead"))
+
+
 def bus_bunching(positions: DataFrame, max_km: float = 0.2) -> DataFrame:
     """Pairs of vehicles of one line and direction closer than `max_km` in one
     poll, with the smallest distance between their reports there."""
@@ -84,12 +96,15 @@ def bus_bunching(positions: DataFrame, max_km: float = 0.2) -> DataFrame:
                   & F.col("line_code").isNotNull() & F.col("direction").isNotNull()
                   & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .distinct())
-    a = grid_neighbours(pts, max_km).select(*keys, "_band", "_cell", F.col("vehicle_id").alias("vehicle_a"),
-                                            F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
-    b = grid_home(pts, max_km).select(*keys, "_band", "_cell", F.col("vehicle_id").alias("vehicle_b"),
+    a = grid_forward(pts, max_km).select(*keys, "_band", "_cell", "_own", F.col("vehicle_id").alias("vehicle"),
+                                         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
+    b = grid_home(pts, max_km).select(*keys, "_band", "_cell", F.col("vehicle_id").alias("other"),
                                       F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    pairs = (a.join(b, keys + ["_band", "_cell"]).where(F.col("vehicle_a") < F.col("vehicle_b"))
-             .withColumn("d", haversine_km("lat_a", "lon_a", "lat_b", "lon_b")))
+    # two points of one cell meet twice, all others once
+    once = (F.col("vehicle") < F.col("other")) | (~F.col("_own") & (F.col("vehicle") > F.col("other")))
+    pairs = (a.join(b, keys + ["_band", "_cell"]).where(once)
+             .select(*keys, F.least("vehicle", "other").alias("vehicle_a"), F.greatest("vehicle", "other").alias("vehicle_b"),
+                     haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("d")))
     return (pairs.groupBy(*keys, "vehicle_a", "vehicle_b").agg(F.min("d").alias("distance_km"))
             .where(F.col("distance_km") < F.lit(max_km)))
 
