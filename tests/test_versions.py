@@ -70,6 +70,18 @@ def test_large_dates_keep_several_files(spark, tmp_path):
     assert data_files(f"{root}/merged") == files
 
 
+def test_a_large_file_is_sorted_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "SORTED_ROWS", 500, raising=False)
+    root = str(tmp_path)
+    stream_to(activity(spark, DAYS[0], range(3000)).unionByName(activity(spark, DAYS[2], range(9))), f"{root}/streamed", 12)
+    want = current(spark, root)
+    assert {d: r.files_after for d, r in compact(spark, root).items()} == {DAYS[0]: 1, DAYS[2]: 1}
+    assert current(spark, root) == want
+    file, = glob.glob(f"{root}/merged/data/*/service_date={DAYS[0]}/*.parquet")
+    lines = [r.line_code for r in spark.read.parquet(file).coalesce(1).select("line_code").collect()]
+    assert sum(a > b for a, b in zip(lines, lines[1:])) == 5        # six sorted parts; none holds all rows
+
+
 def test_a_compaction_that_stops_changes_nothing(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
     stream_to(activity(spark, DAYS[0], range(30)), f"{root}/streamed", 4)

@@ -17,6 +17,7 @@ from transitlake.plans.versions import Held, complete_versions, date_text, newes
 from transitlake.plans.versions import VERSION
 
 FILE_BYTES = 128 << 20
+SORTED_ROWS = 1 << 20           # a few hundred bytes each in memory
 
 
 def files_not_merged(spark: SparkSession, streamed: str, root: str) -> list[str]:
@@ -59,17 +60,38 @@ def date_stats(rows: DataFrame) -> dict:
     return {r["service_date"]: r for r in per_date.collect()}       # one row per date
 
 
-def merge_files(rows: DataFrame, files: dict, root: str, order: list[str]) -> str:
-    """Write each date of `files` as that many files of equal shares of its rows; returns the run."""
-    spark, plan, total = rows.sparkSession, [], 0
+def write_merged(rows: DataFrame, root: str) -> str:
+    """Write rows of which each task has a single date, in the order in which they come; returns the run.
+
+    Otherwise Spark sorts a task's rows by date first, which holds a whole file's rows in memory."""
+    conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, "1")
+    try:
+        return write_run(rows, root)
+    finally:
+        conf.set(name, before)
+
+
+def merge_files(rows: DataFrame, files: dict, most_rows: int, root: str, order: list[str]) -> str:
+    """Write each date of `files` as that many files of equal shares of its rows; returns the run.
+
+    A file can hold far more rows than fit in memory (`most_rows` in the
+    largest), so its rows are sorted in parts of about SORTED_ROWS, which
+    follow each other in the file."""
+    spark, plan, total, parts = rows.sparkSession, [], 0, math.ceil(most_rows / SORTED_ROWS)
     for date, n in files.items():
         plan.append((date, total, n))
         total += n
-    dates = spark.createDataFrame(plan, "date date, first int, n int")
+    dates = F.broadcast(spark.createDataFrame(plan, "date date, first int, n int"))      # one row per date
     columns = [c for c in rows.columns if c != "file"]
     chosen = rows.join(dates, rows["service_date"].eqNullSafe(dates["date"]))
-    run = write_run(chosen.repartitionById(total, (F.col("first") + F.pmod(F.xxhash64(*columns), F.col("n"))).cast("int"))
-                    .select(*columns).sortWithinPartitions("service_date", *order), root)
+    share = F.pmod(F.xxhash64(*columns), F.col("n") * parts)
+    in_parts = (chosen.repartitionById(total * parts, (F.col("first") * parts + share).cast("int"))
+                .select(*columns).sortWithinPartitions("service_date", *order))
+    # the file is told from the task that sorted the part: Spark drops a sort before a shuffle that doesn't depend on it
+    run = write_merged(in_parts.withColumn("file", F.floor(F.spark_partition_id() / parts).cast("int"))
+                       .repartitionById(total, "file").select(*columns), root)
     taken = chosen.select(F.substring_index("file.path", "/", -1).alias("file")).distinct()
     taken.write.parquet(f"{root}/merged/run={run}")
     return run
@@ -93,7 +115,8 @@ def compact(spark: SparkSession, streamed: str, root: str, schema: T.StructType,
         many = {date: n for date, n in needed.items() if stats[date]["files"] > n}
         if not many:
             break
-        run = merge_files(rows, many, root, order)
+        most_rows = max(math.ceil(stats[date]["rows"] / n) for date, n in many.items())
+        run = merge_files(rows, many, most_rows, root, order)
         publish(spark, root, newest_version(spark, root) | {date_text(date): Held(run) for date in many})
     return spark.createDataFrame([(date, s["rows"], before[date]["files"], s["files"]) for date, s in stats.items()],
                                  "service_date date, rows bigint, files_before bigint, files_after bigint")
