@@ -79,6 +79,23 @@ def test_stretches_add_up_to_the_time_of_all_steps(matched):
     assert {s.hour for s in stretches} <= {19, 20, 21, 22, 23, 0}
 
 
+def test_vehicles_are_read_once(spark):
+    """Made-up reports: two on the route of line L, and one of line M that is far from its route."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(tables):
+        for table in tables:
+            read.add(table.num_rows)
+            yield table
+
+    rows = [(1, "L", "2024-04-10T22:00:00Z", 1, 0.0, KM), (1, "L", "2024-04-10T22:03:00Z", 1, 0.0, 2 * KM), (2, "M", "2024-04-11T22:00:00Z", 1, 50.0, 50.0)]
+    trips = spark.createDataFrame([("L", "t", "9"), ("M", "u", "9")], "route_id string, trip_id string, shape_id string")
+    shapes = spark.createDataFrame([("9", 0, 0.0, 0.0), ("9", 1, 0.0, 9 * KM)], "shape_id string, shape_pt_sequence long, shape_pt_lat double, shape_pt_lon double")
+    matched = progress.match_runs(spark.createDataFrame(rows, VEHICLES).mapInArrow(counted, VEHICLES), trips, shapes).collect()
+    assert sorted((r.vehicle_id, round(r.km_along, 6)) for r in matched) == [(1, 1.0), (1, 2.0)]
+    assert read.value == len(rows)
+
+
 def test_runs_placed_together_equal_each_placed_alone():
     r = np.random.default_rng(2)
     length = np.array([7, 5, 5, 1])

@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType
 
 from transitlake.functions import EARTH_RADIUS_KM
 from transitlake.operators.graph import connected_components
-from transitlake.operators.progress import by_line_and_day, line_segments, report_points, route_distance
+from transitlake.operators.progress import by_line_and_day, line_segments, report_points, route_distance, segments_by_day
 from transitlake.operators.spatial import grid_home, grid_neighbours
 
 CORNERS = 8                     # points that stand for a way, evenly spaced along it
@@ -130,7 +130,8 @@ def recurring_detours(vehicles: DataFrame, trips: DataFrame, shapes: DataFrame,
     are lines without a route judged. `latitudes` and `longitudes` draw the way of
     the first date."""
     local_day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), F.col("at").cast("timestamp_ntz"))).alias("day")
-    ways = by_line_and_day(report_points(vehicles).select("*", local_day), line_segments(trips, shapes),
+    points = report_points(vehicles).select("*", local_day)
+    ways = by_line_and_day(points, segments_by_day(points, line_segments(trips, shapes)),
                            ways_of_a_day(off_km, most_km, apart_km, gap_minutes), WAYS)
     ways = ways.withColumn("id", F.to_json(F.struct("line_code", "direction", "day", "way"))).checkpoint()
     leaders = (ways.where("leads").withColumn("latitude", F.col("latitudes")[0]).withColumn("longitude", F.col("longitudes")[0])

@@ -36,6 +36,7 @@ MATCHED = ("vehicle_id bigint, line_code string, at timestamp, direction bigint,
 def report_points(vehicles: DataFrame) -> DataFrame:
     """One point per vehicle, line and capture instant; the smallest direction and place if a report names several."""
     usable = vehicles.select("vehicle_id", "line_code", iso_instant("captured_at").alias("at"), "direction", "latitude", "longitude").na.drop()
+    usable = usable.where("line_code is not null")      # said again in the form that joins by line add, so that every use reads the same rows
     return (usable.groupBy("vehicle_id", "line_code", "at").agg(F.min(F.struct("direction", "latitude", "longitude")).alias("p"))
             .select("vehicle_id", "line_code", "at", "p.*"))
 
@@ -49,10 +50,17 @@ def line_segments(trips: DataFrame, shapes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("shape_id", "seg", *CORNERS, "km", "km_before"))).alias("segments"))
 
 
-def by_line_and_day(rows: DataFrame, segments: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply `match` to the rows (with column `day`) and the segments of each line and day."""
-    needed = (rows.select(F.col("line_code").alias("of_line"), F.col("day").alias("on_day")).distinct()
-              .join(segments, F.col("of_line") == F.col("line_code")).select("of_line", "on_day", "segments"))
+def segments_by_day(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """(of_line, on_day, segments) for each line and day that the rows (with column `day`) have.
+
+    All columns of the rows are asked for, so that Spark prepares them once for this and for their other use."""
+    days = (rows.groupBy(F.col("line_code").alias("of_line"), F.col("day").alias("on_day"))
+            .agg(F.max(F.struct(*rows.columns)).alias("some")).where("some is not null"))
+    return days.join(segments, F.col("of_line") == F.col("line_code")).select("of_line", "on_day", "segments")
+
+
+def by_line_and_day(rows: DataFrame, needed: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `match` to the rows (with column `day`) and the segments of each line and day (see `segments_by_day`)."""
     return rows.groupBy("line_code", "day").cogroup(needed.groupBy("of_line", "on_day")).applyInArrow(match, schema)
 
 
@@ -77,7 +85,9 @@ def nearest_spots(lat: np.ndarray, lon: np.ndarray, segs: dict[str, np.ndarray])
         rows = slice(at, at + few)
         x, y = (lon[rows, None] - a_lon) * east, (lat[rows, None] - a_lat) * km
         np.clip((x * u + y * v) / square, 0, 1, out=part[rows])
-        np.hypot(x - part[rows] * u, y - part[rows] * v, out=away[rows])
+        x -= part[rows] * u
+        y -= part[rows] * v
+        np.sqrt(x * x + y * y, out=away[rows])      # several times as fast as np.hypot, which guards against numbers far beyond these
     return away, part
 
 
@@ -134,7 +144,7 @@ def place_runs(lat: np.ndarray, lon: np.ndarray, length: np.ndarray, shapes: lis
 
 
 def matched_runs(runs: pa.Table, segments: pa.Table) -> pa.Table:
-    """Place the points of each run on the shape that fits it best."""
+    """Place the points of each run on the shape that fits it best. A day whose points are all off the route has no runs."""
     segs = columns_of(segments)
     ids = np.unique(segs["shape_id"].astype(str))
     shapes = [{k: v[segs["shape_id"] == shape] for k, v in segs.items()} for shape in ids]
@@ -145,7 +155,7 @@ def matched_runs(runs: pa.Table, segments: pa.Table) -> pa.Table:
     order = np.lexsort((at, run))
     at, lat, lon = at[order], points.field("latitude").to_numpy()[order], points.field("longitude").to_numpy()[order]
 
-    ends, placed, done = np.cumsum(length), [], 0
+    ends, placed, done = np.cumsum(length), [(np.empty(0, int), np.empty(0), np.empty(0))], 0
     while done < len(length):       # as many runs at once as have BLOCK points together, but one at least
         start = ends[done] - length[done]
         until = max(done + 1, int(np.searchsorted(ends, start + BLOCK, side="right")))
@@ -170,15 +180,16 @@ def match_runs(vehicles: DataFrame, trips: DataFrame, shapes: DataFrame, most_km
     points of one vehicle, line and direction without a longer gap than
     `gap_minutes`. Of shapes that fit within a metre of the best, the smallest
     id counts."""
-    segments, day = line_segments(trips, shapes), F.to_date("at").alias("day")
-    near = by_line_and_day(report_points(vehicles).select("*", day), segments, on_route(most_km), POINT)
+    points = report_points(vehicles).select("*", F.to_date("at").alias("day"))
+    needed = segments_by_day(points, line_segments(trips, shapes))
+    near = by_line_and_day(points, needed, on_route(most_km), POINT)
     steps = ordered_scan(near, ["vehicle_id", "line_code"], "at", [], values=["at", "direction"])
     same = (F.col("direction") == F.col("prev_direction")) & (F.unix_micros("at") - F.unix_micros("prev_at") <= gap_minutes * 60_000_000)
     numbered = ordered_scan(steps.withColumn("new", (~F.coalesce(same, F.lit(False))).cast("int")).drop("seq", "prev_at", "prev_direction"),
                             ["vehicle_id", "line_code"], "at", [], sums=["new"])
     runs = numbered.groupBy("vehicle_id", "line_code", "direction", "run_new").agg(
         F.to_date(F.min("at")).alias("day"), F.collect_list(F.struct("at", "latitude", "longitude")).alias("points"))
-    return by_line_and_day(runs, segments, matched_runs, MATCHED)
+    return by_line_and_day(runs, needed, matched_runs, MATCHED)      # a run begins on a day that has points
 
 
 def route_progress(matched: DataFrame) -> DataFrame:
