@@ -4,6 +4,7 @@ a plain-Python reading of the same rows."""
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 from collections import Counter, defaultdict
 from zoneinfo import ZoneInfo
@@ -11,10 +12,10 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import functions as F
 
 from transitlake import jobs
-from transitlake.operators import quality, tracks
+from transitlake.operators import consistency, quality, tracks
 from transitlake.operators.consistency import row_differences
 from transitlake.operators.registry import first_values_by_id
-from transitlake.plans import registry_job
+from transitlake.plans import registry_job, silver_jobs
 
 
 def _loads(text):
@@ -132,3 +133,17 @@ def test_rows_are_counted_where_equal_ones_meet(spark):
     plan = differences._jdf.queryExecution().sparkPlan().toString()
     below = plan[plan.rindex("Exchange"):]
     assert "Aggregate" not in below and "Union" in below
+
+
+def test_audit_deals_large_tables_to_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    """However many rows silver has, no task counts more than a fixed number of them, and the result stays the same."""
+    bronze, registry, root = jobs.bronze(spark, sf001), jobs.registry(spark, sf001), str(tmp_path / "silver")
+    silver_jobs.build_silver_one_pass(bronze.where("extract_date <> '2024_04_09'"), registry, root)
+    usual = silver_jobs.audit_silver(bronze, registry, root)
+    monkeypatch.setattr(consistency, "COUNTED_ROWS", 5000)
+    dealt = silver_jobs.audit_silver(bronze, registry, root)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, usual.collect()))
+    rows = sum(r.expected + r.found for r in usual.collect())
+    plan = dealt._jdf.queryExecution().sparkPlan().toString()
+    tasks = int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert tasks >= rows / 5000 > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -238,10 +238,16 @@ def refresh(spark: SparkSession, payload_source: str, history: DataFrame, regist
     return SilverRun(table_root(silver_root, "line_activity"), table_root(silver_root, "vehicle_positions"), None, sorted(rebuilt))
 
 
+ENTRY_BYTES = 85                # of a vehicle in a document; a line's entry is longer
+
+
 def audit_silver(bronze: DataFrame, registry: DataFrame, silver_root: str) -> DataFrame:
     """Compare written silver with what the bronze gives: per table and date,
     rows due and found, missing and surplus."""
     due = silver.both_silver_tables(bronze, registry)
     found = bronze.sparkSession.read.schema(due.schema).parquet(silver_root)
     table = silver.SILVER_TABLE_COLUMN
-    return row_differences(due, found, [table, "service_date"]).withColumnRenamed(table, "table_name")
+    # told from the documents' length, as parsing them only to count would take as long as the audit
+    entries = (bronze.agg(F.sum(F.octet_length("doc"))).first()[0] or 0) // ENTRY_BYTES
+    rows = 2 * max(entries, found.count())
+    return row_differences(due, found, [table, "service_date"], rows).withColumnRenamed(table, "table_name")
