@@ -192,3 +192,24 @@ def test_bronze_to_silver_from_files(spark, sf001):
     run = silver_jobs.bronze_to_silver(spark, f"{out}/bronze", f"{out}/registry", f"{out}/silver")
     want = silver.line_activity(bronze, reg).fillna("")
     assert normalise(silver_jobs.read_activity(spark, run.activity_root).fillna("").collect()) == normalise(want.collect())
+
+
+def test_no_task_sorts_a_whole_date_of_one_input_file(spark, monkeypatch):
+    """Rows of one date that a single input task holds are sorted and written by several tasks; none is lost or changed."""
+    monkeypatch.setattr(silver_jobs, "PART_BYTES", 20_000)
+    out, advisory = tempfile.mkdtemp(prefix="silver-"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    bronze = spark.createDataFrame([("x", json.dumps({"hr": "10:00", "data_extracao": "2024-04-10 10:00", "l": [
+        {"c": f"L{n % 40}", "cl": n, "sl": 1, "qv": 2, "vs": [{"p": n, "py": -23.5, "px": n / 100}, {"p": None}]} for n in range(i, i + 100)]}))
+        for i in [*range(0, 8000, 100), 0]], "extract_date string, doc string").coalesce(1)
+    registry = spark.createDataFrame([(f"L{n}", "1", None, "A") for n in range(40)], "LINHA string, CODIGO_AREA string, CONSOCIO string, EMPRESA string")
+    before = spark.conf.get(advisory)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    try:
+        silver_jobs.build_silver_one_pass(bronze, registry, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert spark.conf.get(advisory) == before
+    written = silver_jobs.read_positions(spark, silver_jobs.table_root(out, "vehicle_positions"))
+    per_file = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 16_200 and max(per_file) < 8_000
+    assert normalise(written.collect()) == normalise(silver.vehicle_positions(bronze, registry).collect())

@@ -10,6 +10,7 @@ several evenly sized files instead of one huge task.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -118,13 +119,36 @@ def _empty_partitions(spark: SparkSession, silver_root: str, partitions) -> None
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root}/service_date={date}")
 
 
+PART_BYTES = 16 << 20           # of shuffled rows that one task sorts; in memory they take about ten times as much
+LINE_GROUPS = 8
+
+
+@contextmanager
+def parts_of(spark: SparkSession, size: int):
+    """Let rebalanced tasks get `size` bytes of shuffled rows, or fewer if the session says so."""
+    conf, name = spark.conf, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = conf.get(name)
+    conf.set(name, str(min(size, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before))))
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def write_tables(rows: DataFrame, silver_root: str, mode: str = "overwrite") -> None:
     """Write rows of both silver tables as `table=<name>/service_date=<date>`,
-    replacing only the partitions present or, with mode "append", adding to them."""
-    (rows.hint("rebalance", silver.SILVER_TABLE_COLUMN, "service_date")
-     .sortWithinPartitions(silver.SILVER_TABLE_COLUMN, "service_date", "line_code", "vehicle_id", "polled_at")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(silver.SILVER_TABLE_COLUMN, "service_date").parquet(silver_root))
+    replacing only the partitions present or, with mode "append", adding to them.
+
+    Spark splits a busy date between input tasks, but never what one of them
+    gives it. Landed files hold a single day, so that can be a whole file's
+    rows; the lines of a date are therefore dealt out in groups."""
+    table = silver.SILVER_TABLE_COLUMN
+    sorted_rows = (rows.withColumn("_lines", F.pmod(F.hash("line_code"), F.lit(LINE_GROUPS)))
+                   .hint("rebalance", table, "service_date", "_lines")
+                   .sortWithinPartitions(table, "service_date", "line_code", "vehicle_id", "polled_at").drop("_lines"))
+    with parts_of(rows.sparkSession, PART_BYTES):
+        (sorted_rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(table, "service_date").parquet(silver_root))
 
 
 def build_silver_one_pass(bronze: DataFrame, registry: DataFrame, silver_root: str, dates=None) -> SilverRun:
