@@ -3,8 +3,10 @@ against brute-force answers on the same rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,42 @@ def test_near_points_of_different_cells_meet_once(spark):
     pairs = [tuple(sorted(m)) for m in met]
     near = {(a[0], b[0]) for a in places for b in places if a[0] < b[0] and math.hypot((a[1] - b[1]) * 111.2, (a[2] - b[2]) * 102) < 0.199}
     assert len(pairs) == len(set(pairs)) and near <= set(pairs)
+
+
+def test_larger_cells_need_fewer_copies(spark):
+    places = [(n, -23.5 + (n % 20) * 0.0011, -46.6 + (n // 20) * 0.0013) for n in range(400)]
+    points = spark.createDataFrame(places, "id long, latitude double, longitude double")
+    ahead = spatial.grid_forward(points, 0.2, 0.8).cache()
+    assert ahead.count() < 2 * len(places)
+    home = ahead.where("_own").select(F.col("id").alias("other"), "_band", "_cell")
+    met = [tuple(sorted((r["id"], r["other"]))) for r in ahead.join(home, ["_band", "_cell"]).where("not _own or id < other").collect()]
+    near = {(a[0], b[0]) for a in places for b in places if a[0] < b[0] and math.hypot((a[1] - b[1]) * 111.2, (a[2] - b[2]) * 102) < 0.199}
+    assert home.count() == len(places) and len(met) == len(set(met)) and near <= set(met)
+
+
+def test_bus_bunching_on_odd_rows(spark):
+    """Repeated reports, missing values, signed zeros, coordinates off the map and places near the poles; the join's two sides are one shuffle."""
+    at, random = dt.datetime(2024, 4, 10, 10), Random(7)
+    rows = [(at, "L", 1, n % 40, lat + random.random() * 0.02, random.choice([0.0, -46.6, 179.99]) + random.random() * 0.02 / math.cos(math.radians(lat)))
+            for lat in (-23.5, 0.0, -0.01, 60.0, 89.0, -89.97, 89.98) for n in range(60)]
+    rows += [(at, "L", 1, 100, 0.0, 0.0), (at, "L", 1, 101, -0.0, -0.0), (at, "L", 1, 102, 200.0, 500.0), (at, "L", 1, 103, 200.0, 500.0)]
+    rows += [r[:i] + (None,) + r[i + 1:] for r in rows[:3] for i in range(6)] + rows[::3]
+    points = spark.createDataFrame(rows, "polled_at timestamp_ntz, line_code string, direction long, vehicle_id long, latitude double, longitude double")
+    result = spatial.bus_bunching(points, 0.2)
+    want = {}
+    for a in rows:
+        for b in rows:
+            if None not in a + b and a[3] < b[3]:
+                want[a[3], b[3]] = min(_hav(*a[4:], *b[4:]), want.get((a[3], b[3]), 1.0))
+    want = {pair: km for pair, km in want.items() if km < 0.2}
+    assert len(want) > 100
+    assert {(r.vehicle_a, r.vehicle_b): r.distance_km for r in result.collect()} == pytest.approx(want, abs=1e-9)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = spatial.bus_bunching(points, 0.2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert plan.count("- Exchange hashpartitioning") == 3 and plan.count("- ReusedExchange") == 1     # distinct reports, cells, pairs

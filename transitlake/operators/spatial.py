@@ -75,38 +75,52 @@ def grid_neighbours(df: DataFrame, radius_km: float, lat: str = "latitude", lon:
     return out.withColumn("_cell", F.explode(F.array(k - 1, k, k + 1)))
 
 
-def grid_forward(df: DataFrame, radius_km: float) -> DataFrame:
-    """One copy of each point for its own cell, the next cell of its band and the three neighbours in the next band;
-    `_own` tells the first. Of two near points in different cells, just one has a copy in the other's cell."""
-    h = _band_height(radius_km)
-    own = F.floor(F.col("latitude") / h).cast("bigint")
-    out = df.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_band", own + F.col("_ahead"))
-    k = F.floor(F.col("longitude") / _lon_width(F.col("_band"), h, radius_km)).cast("bigint")
-    cells = F.when(F.col("_ahead") == 0, F.array(k, k + 1)).otherwise(F.array(k - 1, k, k + 1))
-    return (out.withColumn("_cell", F.explode(cells)).withColumn("_own", (F.col("_ahead") == 0) & (F.col("_cell") == k))
-            .drop("_ahead"))
+def grid_forward(df: DataFrame, radius_km: float, cell_km: float | None = None) -> DataFrame:
+    """One copy of each point for its own cell, and for each later cell that its radius reaches (later in its band, or in
+    the next band); `_own` tells the first. Of two near points in different cells, just one has a copy in the other's
+    cell. Cells are made for `cell_km`, by default the radius; the larger they are, the fewer points are so near an edge
+    that they need copies."""
+    cell_km = cell_km or radius_km
+    h = _band_height(cell_km)
+    reached = F.floor((F.col("latitude") + _band_height(radius_km)) / h).cast("bigint")
+    out = (grid_home(df, cell_km).withColumnsRenamed({"_band": "_home_band", "_cell": "_home_cell"})
+           .withColumn("_band", F.explode(F.sequence("_home_band", reached))))
+    at_home = F.col("_band") == F.col("_home_band")
+    reach, width = _lon_width(F.col("_band"), h, radius_km), _lon_width(F.col("_band"), h, cell_km)
+    first = F.when(at_home, F.col("_home_cell")).otherwise(F.floor((F.col("longitude") - reach) / width).cast("bigint"))
+    last = F.floor((F.col("longitude") + reach) / width).cast("bigint")
+    return (out.withColumn("_cell", F.explode(F.sequence(first, last)))
+            .withColumn("_own", at_home & (F.col("_cell") == F.col("_home_cell"))).drop("_home_band", "_home_cell"))
+
+
+CELL_RADII = 4                  # side of a cell of bunched buses, in search radii
 
 
 def bus_bunching(positions: DataFrame, max_km: float = 0.2) -> DataFrame:
     """Pairs of vehicles of one line and direction closer than `max_km` in one
-    poll, with the smallest distance between their reports there."""
+    poll, with the smallest distance between their reports there.
+
+    Both sides of the join are the same rows, which Spark shuffles only once;
+    so the join's conditions must concern both sides, or one would be filtered
+    before the shuffle."""
     keys = ["polled_at", "line_code", "direction"]
+    cell = [*keys, "_band", "_cell"]
     pts = (positions.select(*keys, "vehicle_id", "latitude", "longitude")
            .where(F.col("vehicle_id").isNotNull() & F.col("polled_at").isNotNull()
                   & F.col("line_code").isNotNull() & F.col("direction").isNotNull()
                   & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .distinct())
-    a = grid_forward(pts, max_km).select(*keys, "_band", "_cell", "_own", F.col("vehicle_id").alias("vehicle"),
-                                         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
-    b = grid_home(pts, max_km).select(*keys, "_band", "_cell", F.col("vehicle_id").alias("other"),
-                                      F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    # two points of one cell meet twice, all others once
-    once = (F.col("vehicle") < F.col("other")) | (~F.col("_own") & (F.col("vehicle") > F.col("other")))
-    pairs = (a.join(b, keys + ["_band", "_cell"]).where(once)
-             .select(*keys, F.least("vehicle", "other").alias("vehicle_a"), F.greatest("vehicle", "other").alias("vehicle_b"),
-                     haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("d")))
-    return (pairs.groupBy(*keys, "vehicle_a", "vehicle_b").agg(F.min("d").alias("distance_km"))
-            .where(F.col("distance_km") < F.lit(max_km)))
+    near = grid_forward(pts, max_km, CELL_RADII * max_km)
+
+    def side(name: str) -> DataFrame:
+        return near.select(*cell, F.col("vehicle_id").alias(f"vehicle_{name}"), F.col("latitude").alias(f"lat_{name}"),
+                           F.col("longitude").alias(f"lon_{name}"), F.col("_own").alias(f"own_{name}"))
+
+    pairs = (side("a").join(side("b"), cell)
+             .where((F.col("vehicle_a") < F.col("vehicle_b")) & (F.col("own_a") | F.col("own_b")))
+             .select(*keys, "vehicle_a", "vehicle_b", haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("d"))
+             .where(F.col("d") < F.lit(max_km)))
+    return pairs.groupBy(*keys, "vehicle_a", "vehicle_b").agg(F.min("d").alias("distance_km"))
 
 
 def nearest_vertex_km(points: DataFrame, vertices: DataFrame, radius_km: float,
