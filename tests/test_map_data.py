@@ -8,10 +8,11 @@ import math
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from transitlake.operators.simplify import simplify_shapes
-from transitlake.plans.map_store import read_window, store_for_map
+from transitlake.plans.map_store import hilbert_cell, read_window, store_for_map
 from transitlake.schemas import VEHICLE_POSITIONS
 
 
@@ -69,3 +70,22 @@ def test_a_window_skips_the_rest_of_the_map(spark, tmp_path):
             lat, lon = (meta.row_group(g).column(names.index(n)).statistics for n in ("latitude", "longitude"))
             groups.append(lat.has_min_max and lat.max >= inside[0] and lat.min <= inside[1] and lon.has_min_max and lon.max >= inside[2] and lon.min <= inside[3])
     assert len(groups) > 20 and sum(groups) < len(groups) / 3, (sum(groups), len(groups))
+
+
+def test_the_curve_visits_each_cell_once_and_moves_to_a_neighbour(spark):
+    for levels in (1, 4, 6):
+        side = 1 << levels
+        centres = [(x, y, (y + 0.5) * 180 / side - 90, (x + 0.5) * 360 / side - 180) for x in range(side) for y in range(side)]
+        cells = spark.createDataFrame(centres, "x int, y int, latitude double, longitude double")
+        path = cells.select(hilbert_cell(F.col("latitude"), F.col("longitude"), levels).alias("n"), "x", "y").orderBy("n").collect()
+        assert [r.n for r in path] == list(range(side * side))
+        assert {abs(a.x - b.x) + abs(a.y - b.y) for a, b in zip(path, path[1:])} == {1}
+
+
+def test_numbers_of_map_cells_are_compiled_and_unchanged(spark):
+    """Places off the map get the nearest cell, places without a coordinate none."""
+    known = [(-23.55, -46.63, 148857142495), (0.0, 0.0, 549755813888), (-0.0, 179.99, 824633719812), (200.0, 500.0, 733007751850), (None, 1.0, None), (1.0, None, None), (None, None, None)]
+    places = spark.createDataFrame(known, "latitude double, longitude double, known long")
+    found = places.select("latitude", "longitude", hilbert_cell(F.col("latitude"), F.col("longitude")).alias("cell"))
+    assert [r.cell for r in found.collect()] == [k[2] for k in known]
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()

map_window: look up map cells in compiled code

Symptom: Storing positions for the map took more than twice the CPU time that reading them takes.
Evidence: The number of a position's map cell came from a function applied to an array of 20 levels, which Spark interprets row by row. It was computed twice for each row, as Spark samples the rows before it sorts them.
Fix: The number is looked up four levels at a time, in expressions that Spark compiles. Cell numbers, and so the stored order, are unchanged.
Effect: at 1 GB of input CPU 1058 -> 802 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7274 -> 3771 s, shuffle 6.39 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.75 GB, longest task 143 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1258 -> 791 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,31 +7,57 @@ patches outside a window."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.schemas import VEHICLE_POSITIONS
 
 LEVELS = 20                     # cells of about 20 by 40 metres
+STEP_LEVELS = 4
 ROW_GROUP_BYTES = 16 << 20
 
 
+def curve_steps(levels: int) -> tuple[list[int], list[int]]:
+    """How the curve runs through a square of 2^levels cells a side, entered in each of its four turns: the number of
+    each cell, and the turn in which the curve enters it. Cells come by turn, then from west to east, then northwards."""
+    numbers, turns = [], []
+    for entered, x, y in product(range(4), range(1 << levels), range(1 << levels)):
+        number, turn = 0, entered
+        for level in reversed(range(levels)):
+            east, north = x >> level & 1, y >> level & 1
+            if turn & 1:        # mirrored
+                east, north = north, east
+            if turn & 2:        # upside down
+                east, north = 1 - east, 1 - north
+            number = 4 * number + ((0, 1), (3, 2))[east][north]
+            turn ^= 0 if north else 3 if east else 1
+        numbers.append(number)
+        turns.append(turn)
+    return numbers, turns
+
+
 def hilbert_cell(latitude: Column, longitude: Column, levels: int = LEVELS) -> Column:
-    """Number of the cell that holds a coordinate along a Hilbert curve over the whole map; null without a coordinate."""
+    """Number of the cell that holds a coordinate along a Hilbert curve over the whole map; null without a coordinate.
+
+    Looks up several levels at a time. Spark compiles that, unlike a function over an array of the levels."""
     side = 1 << levels
-    cell = lambda share: F.greatest(F.lit(0), F.least(F.lit(side - 1), F.floor(share * side))).cast("long")
-
-    def descend(at: Column, half: Column) -> Column:
-        """Enter one quarter of a square, turned so that the curve runs through it as through the whole."""
-        east, north = at["x"].bitwiseAND(half) > 0, at["y"].bitwiseAND(half) > 0
-        quarter = F.when(east & north, 2).when(east, 3).when(north, 1).otherwise(0)
-        turned = lambda v: F.when(~north & east, F.lit(side - 1) - v).otherwise(v)
-        return F.struct(F.when(north, at["x"]).otherwise(turned(at["y"])).alias("x"), F.when(north, at["y"]).otherwise(turned(at["x"])).alias("y"),
-                        (at["d"] + half * half * quarter).alias("d"))
-
-    start = F.struct(cell((longitude + 180) / 360).alias("x"), cell((latitude + 90) / 180).alias("y"), F.lit(0).cast("long").alias("d"))
-    halves = F.array(*[F.lit(1 << level).cast("long") for level in reversed(range(levels))])
-    return F.when(latitude.isNotNull() & longitude.isNotNull(), F.aggregate(halves, start, descend)["d"])
+
+    def cell(coordinate: Column, share: Column) -> Column:
+        return F.when(coordinate.isNotNull(), F.greatest(F.lit(0), F.least(F.lit(side - 1), F.floor(share * side))).cast("long"))
+
+    x, y = cell(longitude, (longitude + 180) / 360), cell(latitude, (latitude + 90) / 180)
+    number, turn, left = F.lit(0).cast("long"), F.lit(0), levels
+    while left:
+        step = left % STEP_LEVELS or STEP_LEVELS
+        left -= step
+        numbers, turns = [F.expr(f"array({', '.join(map(str, values))})") for values in curve_steps(step)]
+        part = lambda v: F.shiftright(v, left).bitwiseAND((1 << step) - 1)
+        # looked up with get(), as [] can fail on a missing coordinate
+        at = ((turn * (1 << step) + part(x)) * (1 << step) + part(y)).cast("int")
+        number, turn = number * (1 << 2 * step) + F.get(numbers, at), F.get(turns, at)
+    return number
 
 
 def store_for_map(positions: DataFrame, root: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
